@@ -9,6 +9,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -24,6 +25,11 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str
     )
 
 
+def no_rows(spark: SparkSession, fields: Iterable[StructField]) -> DataFrame:
+    """An empty frame with these columns."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors for the length of a block. Lost parts are recomputed."""

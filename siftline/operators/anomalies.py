@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftline.functions.columns import all_named
+from siftline.storage import WorkFolder
 
 MIN_PEERS = 30
 
@@ -69,6 +70,14 @@ class Signal:
         return F.rint(self.finite_value / width) * width
 
 
+def rank_anomalies(rows: DataFrame, peers: Sequence[str], signals: Sequence[Signal]) -> DataFrame:
+    """Learn from the rows themselves, and add `anomaly_score`, `main_signal` and `anomaly_rank`."""
+    work = WorkFolder(rows.sparkSession).until_exit()
+    rows = work.store(rows)
+    norms = work.store(learn_norms(rows, peers, signals))
+    return rank_by_score(score_rows(rows, norms, peers, signals))
+
+
 def learn_norms(rows: DataFrame, peers: Sequence[str], signals: Sequence[Signal]) -> DataFrame:
     """What is normal in each group of `peers`, in each wider group and in the whole table.
 
@@ -106,18 +115,13 @@ def score_rows(
     Each row is held against the narrowest of its groups that has norms.
     """
     matched, choices = rows, []
-    for depth in reversed(range(len(peers) + 1)):
-        level = norms.where(F.col("depth") == depth).select(
-            *all_named(peers[:depth]),
-            F.col("depth").alias("_depth"),
-            F.col("norms").alias(f"_norms{depth}"),
-        )
-        if depth:
-            matched = matched.join(F.broadcast(level.drop("_depth")), list(peers[:depth]), "left")
-            choices.append(F.col(f"_norms{depth}"))
-        else:
-            choices.append(level.drop("_depth").scalar())
-    chosen = F.coalesce(*choices)
+    for depth in range(len(peers), 0, -1):
+        group, choice = list(peers[:depth]), f"_norms{depth}"
+        level = norms.where(F.col("depth") == depth)
+        level = level.select(*all_named(group), F.col("norms").alias(choice))
+        matched = matched.join(F.broadcast(level), group, "left")
+        choices.append(choice)
+    chosen = F.coalesce(*choices, norms.where(F.col("depth") == 0).select("norms").scalar())
     deviations = F.array(*[signal.deviation(chosen[i]) for i, signal in enumerate(signals)])
 
     found = F.col("_deviations")

@@ -1,14 +1,23 @@
 """Totals of a published table along its calendar columns."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftline.functions.columns import named
+from siftline.functions.columns import all_named, named
 from siftline.functions.numbers import money_total
 
 _PERIODS = ("Year", "Quarter", "Month")
 
 
+def totals_by(published: DataFrame, groups: Sequence[str], money: str) -> DataFrame:
+    """Each group's `row_count` and exact `<money>_sum`."""
+    return published.groupBy(*all_named(groups)).agg(
+        F.count("*").alias("row_count"), money_total(named(money)).alias(f"{money}_sum")
+    )
+
+
 def calendar_totals(published: DataFrame, per: str, money: str, customer: str) -> DataFrame:
     """For each value of `per`, totals by month, quarter, year and overall.
 

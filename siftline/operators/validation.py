@@ -12,6 +12,9 @@ from siftline.operators.roles import DEFAULT_ROLES, Roles
 from siftline.operators.rules import Rules
 
 ERRORS = "validation_errors"
+COUNTS_SCHEMA = (
+    "total_records bigint, valid_records bigint, invalid_records bigint, duplicates_removed bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -34,6 +37,11 @@ def failing_rows(rows: DataFrame, rules: Rules) -> DataFrame:
     return rows.where(rules.broken).withColumn(ERRORS, rules.reasons)
 
 
+def with_verdict(rows: DataFrame, rules: Rules) -> DataFrame:
+    """All rows, with `is_valid` and `validation_errors`. Neither is ever null."""
+    return rows.withColumns({"is_valid": rules.reasons == "", ERRORS: rules.reasons})
+
+
 @dataclass(frozen=True, eq=False)
 class Validation:
     """Lazy views of one validated table. Each costs one scan and at most one shuffle of rows.
@@ -62,8 +70,7 @@ class Validation:
     @property
     def annotated(self) -> DataFrame:
         """All distinct rows, with `is_valid` and `validation_errors`."""
-        verdict = {"is_valid": self.rules.reasons == "", ERRORS: self.rules.reasons}
-        return self.distinct.drop(self.copies).withColumns(verdict)
+        return with_verdict(self.distinct.drop(self.copies), self.rules)
 
     def summary(self, *groups: Column) -> DataFrame:
         """The fields of `Counts` as columns: one row in all, or one for each group."""

@@ -1,14 +1,16 @@
 """Running several publishing jobs so that one failure does not stop the rest."""
 
 import logging
+import posixpath
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from siftline.frames import side_by_side
+from siftline.frames import literal_rows, side_by_side
+from siftline.operators.validation import COUNTS_SCHEMA, Counts
 from siftline.plans.job import Job
 from siftline.plans.publishing import Run, Source, run_job
 
@@ -60,3 +62,22 @@ def run_requests(
     if shared:
         raise ValueError(f"Several jobs would write to {', '.join(shared)}")
     return side_by_side(spark, [partial(_attempt, spark, request) for request in requests], at_once)
+
+
+def outcome_table(spark: SparkSession, outcomes: Sequence[Outcome]) -> DataFrame:
+    """One row for each outcome, with its counts and the `exported_rows` found in its folder."""
+
+    def describe(outcome: Outcome) -> tuple[str | int, ...]:
+        request, run = outcome.request, outcome.run
+        asked = request.source.name, outcome.status, request.job.output_format.upper()
+        if run is None:
+            return *asked, "", *astuple(Counts()), 0
+        folder = posixpath.basename(run.export.path)
+        return *asked, folder, *astuple(run.counts), run.export.read(spark).count()
+
+    schema = (
+        "source_table string, job_status string, output_format string, output_folder string,"
+        f" {COUNTS_SCHEMA}, exported_rows bigint"
+    )
+    rows = side_by_side(spark, [partial(describe, outcome) for outcome in outcomes])
+    return literal_rows(spark, rows, schema)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from siftline import storage
 from siftline.formats import file_format
+from siftline.frames import no_rows
 from siftline.functions.columns import all_named, any_of, named, quoted
 from siftline.operators.skew import find_hot_keys, spread_join
 from siftline.sinks.tables import replace_partitions, write_table
@@ -105,13 +106,10 @@ def _stage_and_replace(rows: DataFrame, table: FileTable) -> None:
 def _overwrite_with_no_rows(spark: SparkSession, table: FileTable, partition: Partition) -> None:
     """A dynamic overwrite skips a partition that gets no rows, so this one is named outright."""
     files = file_format(table.format)
-    target = spark.read.load(
-        table.path, files.provider, files.stored_schema(table.schema), partitionOverwriteMode="static"
-    )
+    schema = files.stored_schema(table.schema)
+    target = spark.read.load(table.path, files.provider, schema, partitionOverwriteMode="static")
     values = {f"value{index}": value for index, value in enumerate(partition)}
     spec = ", ".join(f"{quoted(name)} = :{mark}" for name, mark in zip(table.partition_by, values))
-    no_rows = spark.range(0).select(
-        *[F.lit(None).cast(f.dataType) for f in target.schema if f.name not in table.partition_by]
-    )
-    statement = f"INSERT OVERWRITE {{target}} PARTITION ({spec}) SELECT * FROM {{no_rows}}"
-    spark.sql(statement, values, target=target, no_rows=no_rows)
+    nothing = no_rows(spark, [field for field in schema if field.name not in table.partition_by])
+    statement = f"INSERT OVERWRITE {{target}} PARTITION ({spec}) SELECT * FROM {{nothing}}"
+    spark.sql(statement, values, target=target, nothing=nothing)

@@ -1,7 +1,10 @@
 """Keeping a published table current while corrections arrive in any order."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from siftline.functions.columns import named
 from siftline.operators.corrections import CorrectionLayout, is_usable, screen_corrections
@@ -11,15 +14,13 @@ from siftline.sinks.reports import write_error_report
 from siftline.sinks.tables import Increment
 from siftline.sources.files import FileTable
 from siftline.storage import WorkFolder
-from siftline.streaming.publishing import BATCH_COLUMN, StreamRun
-from siftline.streaming.runtime import Schedule
+from siftline.streaming.runtime import BATCH_COLUMN, Schedule
 from siftline.streaming.state import new_leaders
 
 
-def merge_stream(
-    table: FileTable, stream: DataFrame, layout: CorrectionLayout, job: Job, schedule: Schedule
-) -> StreamRun:
-    """Merge a stream of corrections into the partitioned table that `job` published.
+@dataclass(frozen=True)
+class CorrectionStream:
+    """Merges a feed of corrections into the partitioned `table` that `job` published.
 
     The stream's state holds each key's winner so far, voids included, and a batch applies only
     the corrections that take the lead. An older one that arrives later therefore neither
@@ -27,18 +28,24 @@ def merge_stream(
 
     Every batch rewrites the partitions that it touches, so prefer few, large batches.
     """
-    screened = screen_corrections(stream, layout, job.roles)
-    # Usable corrections compete for their key; an unusable one only with its own redeliveries.
-    contest = [named(layout.key), F.when(~is_usable(), named(layout.correction_id))]
-    quarantine = FileTable(quarantine_path(job), "csv", screened.schema)
-
-    def write(batch: DataFrame, number: int) -> None:
-        # Read through the caller's session, since a batch's own has adaptive execution off.
-        with WorkFolder(stream.sparkSession) as work:
-            leaders = work.store(batch)
-            unusable_folder = Increment(BATCH_COLUMN, number).folder_in(quarantine.path)
-            write_error_report(leaders.where(~is_usable()), unusable_folder)
-            apply_winners(table, leaders.where(is_usable()), layout, job)
-
-    query = schedule.start(new_leaders(screened, contest, layout.precedence), write)
-    return StreamRun(query, table, quarantine)
+
+    table: FileTable
+    layout: CorrectionLayout
+    job: Job
+
+    def start(self, stream: DataFrame, schedule: Schedule) -> StreamingQuery:
+        """Start or resume merging."""
+        layout, job = self.layout, self.job
+        screened = screen_corrections(stream, layout, job.roles)
+        # Usable corrections compete for their key; an unusable one only with its redeliveries.
+        contest = [named(layout.key), F.when(~is_usable(), named(layout.correction_id))]
+
+        def write(batch: DataFrame, number: int) -> None:
+            # This uses the caller's session, since a batch's own has adaptive execution off.
+            with WorkFolder(stream.sparkSession) as work:
+                leaders = work.store(batch)
+                quarantine = Increment(BATCH_COLUMN, number).folder_in(quarantine_path(job))
+                write_error_report(leaders.where(~is_usable()), quarantine)
+                apply_winners(self.table, leaders.where(is_usable()), layout, job)
+
+        return schedule.start(new_leaders(screened, contest, layout.precedence), write)

@@ -1,65 +1,83 @@
-"""Publishing a feed continuously, so that every row is written exactly once."""
+"""Publishing a feed continuously, so that every row is written exactly once.
+
+Each micro-batch writes its own `batch_no=<n>` subfolders, which a replay overwrites. No batch
+reads what earlier ones wrote, so its cost does not grow with the table.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from siftline.frames import cached
+from siftline import storage
+from siftline.frames import cached, no_rows
 from siftline.functions.columns import all_named, as_names, unused_name
 from siftline.operators.duplicates import COPIES
 from siftline.operators.rules import Rules
-from siftline.operators.validation import Validation, failing_rows
+from siftline.operators.validation import Validation, validate
 from siftline.plans.job import Job
 from siftline.plans.publishing import Publication
 from siftline.sinks.tables import Increment, write_table
 from siftline.sources.files import FileTable
-from siftline.streaming.runtime import Schedule
+from siftline.streaming.runtime import BATCH_COLUMN, Schedule
 from siftline.streaming.state import new_distinct_rows, new_leaders
 
-BATCH_COLUMN = "batch_no"
+
+def _written_so_far(spark: SparkSession, table: FileTable) -> DataFrame:
+    return table.read(spark) if storage.exists(spark, table.path) else no_rows(spark, table.schema)
 
 
 @dataclass(frozen=True)
-class StreamRun:
-    """A started stream, the table that it keeps, and where it puts the rows it cannot use."""
+class PublishingStream:
+    """The whole job on a feed of raw rows with this `schema`. It ends as one batch run would."""
+
+    job: Job
+    schema: StructType
 
-    query: StreamingQuery
-    table: FileTable
-    quarantine: FileTable | None = None
+    def start(self, stream: DataFrame, schedule: Schedule) -> StreamingQuery:
+        """Start or resume publishing the valid rows and quarantining the others."""
+        copies = unused_name(COPIES, self.schema.names)
+        rules = Rules.for_schema(self.schema, self.job.roles)
 
+        def write(batch: DataFrame, number: int) -> None:
+            with cached(batch):
+                # Filling the cache first updates the state once, not once for each output.
+                batch.count()
+                validation = Validation(batch, copies, rules)
+                Publication(validation, self.job, Increment(BATCH_COLUMN, number)).write()
 
-def publish_stream(stream: DataFrame, job: Job, schedule: Schedule) -> StreamRun:
-    """Run the whole job on a stream, with the result that one batch run would have.
+        return schedule.start(new_distinct_rows(stream, copies), write)
 
-    Each micro-batch writes its own `batch_no=<n>` subfolders of the export and the error report,
-    which a replay overwrites. No batch reads what earlier ones wrote.
-    """
-    copies = unused_name(COPIES, stream.columns)
-    rules = Rules.for_schema(stream.schema, job.roles)
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows published so far."""
+        cleansed = self.job.cleanse(no_rows(spark, self.schema)).schema
+        export = FileTable(self.job.export_path, self.job.output_format, cleansed)
+        return _written_so_far(spark, export)
 
-    def write(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            # Filling the cache first makes the state update run once, not once for each output.
-            batch.count()
-            validation = Validation(batch, copies, rules)
-            Publication(validation, job, Increment(BATCH_COLUMN, number)).write()
+    def read_quarantine(self, spark: SparkSession) -> DataFrame:
+        """The rows rejected so far, with their reasons."""
+        annotated = validate(no_rows(spark, self.schema), self.job.roles).invalid.schema
+        return _written_so_far(spark, FileTable(self.job.error_report_path, "csv", annotated))
+
+
+@dataclass(frozen=True)
+class DeduplicatingStream:
+    """A Parquet table at `path` that holds the first delivery of each `key`, unchanged."""
 
-    layout = (*as_names(job.partition_by), BATCH_COLUMN)
-    export = FileTable(job.export_path, job.output_format, job.cleanse(stream).schema, layout)
-    quarantine = FileTable(job.error_report_path, "csv", failing_rows(stream, rules).schema)
-    return StreamRun(schedule.start(new_distinct_rows(stream, copies), write), export, quarantine)
+    path: str
+    schema: StructType
+    key: str | Sequence[str]
 
+    def start(self, stream: DataFrame, schedule: Schedule) -> StreamingQuery:
+        """Start or resume adding first deliveries and dropping later ones."""
 
-def deduplicate_stream(
-    stream: DataFrame, key: str | Sequence[str], path: str, schedule: Schedule
-) -> StreamRun:
-    """Add the first delivery of each key to a Parquet table, unchanged, and drop later ones."""
+        def write(batch: DataFrame, number: int) -> None:
+            write_table(batch, Increment(BATCH_COLUMN, number).folder_in(self.path))
 
-    def write(batch: DataFrame, number: int) -> None:
-        write_table(batch, Increment(BATCH_COLUMN, number).folder_in(path))
+        return schedule.start(new_leaders(stream, all_named(as_names(self.key))), write)
 
-    first_deliveries = new_leaders(stream, all_named(as_names(key)))
-    table = FileTable(path, "parquet", stream.schema, (BATCH_COLUMN,))
-    return StreamRun(schedule.start(first_deliveries, write), table)
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows added so far."""
+        return _written_so_far(spark, FileTable(self.path, "parquet", self.schema))

@@ -12,18 +12,16 @@ from siftline.frames import literal_rows
 from siftline.functions.columns import all_named
 from siftline.operators.roles import DEFAULT_ROLES, Roles
 from siftline.operators.rules import Rules
+from siftline.operators.validation import COUNTS_SCHEMA
 from siftline.sinks.tables import write_table
 from siftline.streaming.runtime import Schedule
 from siftline.streaming.state import batch_stamp, is_first_seen
 
-_SCHEMA = (
-    "day date, total_records bigint, valid_records bigint, invalid_records bigint,"
-    " duplicates_removed bigint"
-)
+_SCHEMA = f"day date, {COUNTS_SCHEMA}"
 _KEPT_VERSIONS = 3
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class DailySummary:
     """A stored summary that a stream keeps current.
 
@@ -32,15 +30,15 @@ class DailySummary:
     """
 
     path: str
+    day: Column
+    roles: Roles = DEFAULT_ROLES
 
-    def follow(
-        self, stream: DataFrame, day: Column, schedule: Schedule, roles: Roles = DEFAULT_ROLES
-    ) -> StreamingQuery:
-        """Count the stream's rows under their own `day`, however late they or their copies come."""
+    def start(self, stream: DataFrame, schedule: Schedule) -> StreamingQuery:
+        """Start or resume counting rows under their own `day`, however late they come."""
         stamped = stream.select(
-            day.alias("day"),
+            self.day.alias("day"),
             F.struct(*all_named(stream.columns)).alias("row"),
-            Rules.for_schema(stream.schema, roles).broken.alias("broken"),
+            Rules.for_schema(stream.schema, self.roles).broken.alias("broken"),
             batch_stamp().alias("stamp"),
         )
         # One state entry for each distinct row tells what is new; one for each day counts all rows.
