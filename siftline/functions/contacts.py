@@ -13,4 +13,4 @@ def email_key(email: Column) -> Column:
 
 def phone_key(phone: Column) -> Column:
     """The ASCII digits of a phone number."""
-    return F.regexp_replace(phone, "[^0-9]+", "")
+    return F.array_join(F.regexp_extract_all(phone, F.lit("[0-9]+"), 0), "")

@@ -40,7 +40,9 @@ def money_characters(text: Column, fold_case: bool = False) -> Column:
     Lower-case letters are deleted like anything else, so `usd` leaves nothing. With `fold_case`
     they are upper-cased first and `usd` gives `USD`.
     """
-    return F.regexp_replace(F.upper(text) if fold_case else text, NOT_MONEY_PATTERN, "")
+    stripped = F.regexp_replace(F.upper(text) if fold_case else text, NOT_MONEY_PATTERN, "")
+    # Searching is about ten times cheaper than replacing, and most values are clean already.
+    return F.when(text.rlike(NOT_MONEY_PATTERN), stripped).otherwise(text)
 
 
 def value_shape(text: Column) -> Column:

@@ -73,7 +73,8 @@ def date(text: str) -> str:
     year, month, day = (
         f"TRY_CAST(regexp_extract({text}, '{_DATE}', {group}) AS INTEGER)" for group in (1, 2, 3)
     )
-    return f"TRY(make_date({year}, coalesce({month}, 1), coalesce({day}, 1)))"
+    spelled = f"printf('%07d-%d-%d', {year}, coalesce({month}, 1), coalesce({day}, 1))"
+    return f"TRY_CAST({spelled} AS DATE)"
 
 
 def is_unreadable(text: str) -> str:
