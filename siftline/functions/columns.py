@@ -21,6 +21,15 @@ def all_named(names: Iterable[str]) -> list[Column]:
     return [named(name) for name in names]
 
 
+def whole_row(names: Iterable[str]) -> Column:
+    """These columns as one struct.
+
+    Grouping by it equals grouping by each of them, and is faster where nearly all rows differ,
+    because Spark then skips a first-level hash table that only pays for small sets of keys.
+    """
+    return F.struct(*all_named(names))
+
+
 def as_names(names: str | Iterable[str]) -> tuple[str, ...]:
     """One column name or several, always as a tuple."""
     return (names,) if isinstance(names, str) else tuple(names)

@@ -5,6 +5,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from siftline.functions.text import keep_only
+
 
 def email_key(email: Column) -> Column:
     """An address without outer spaces, with its ASCII letters in lower case."""
@@ -13,4 +15,4 @@ def email_key(email: Column) -> Column:
 
 def phone_key(phone: Column) -> Column:
     """The ASCII digits of a phone number."""
-    return F.array_join(F.regexp_extract_all(phone, F.lit("[0-9]+"), 0), "")
+    return keep_only(phone, "[0-9]")

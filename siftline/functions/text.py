@@ -6,8 +6,8 @@ from pyspark.sql.types import DataType, DoubleType, StringType
 
 from siftline.functions.numbers import double_text
 
-# What a currency code or amount may not contain: all but capitals, digits, point and minus.
-NOT_MONEY_PATTERN = r"[^A-Z0-9.\-]"
+# What a currency code or an amount may consist of: capitals, digits, point and minus.
+MONEY_CHARACTERS = r"[A-Z0-9.\-]"
 
 
 def as_text(value: Column, data_type: DataType) -> Column:
@@ -34,15 +34,23 @@ def upper_trimmed(text: Column) -> Column:
     return F.upper(F.trim(text))
 
 
+def keep_only(text: Column, characters: str) -> Column:
+    """A text reduced to the characters of a class such as `[0-9]`.
+
+    It gathers what stays, because Java 17 is several times slower at matching a negated class.
+    """
+    return F.array_join(F.regexp_extract_all(text, F.lit(f"{characters}+"), 0), "")
+
+
 def money_characters(text: Column, fold_case: bool = False) -> Column:
     """Only the capitals, digits, points and minus signs of a text.
 
     Lower-case letters are deleted like anything else, so `usd` leaves nothing. With `fold_case`
     they are upper-cased first and `usd` gives `USD`.
     """
-    stripped = F.regexp_replace(F.upper(text) if fold_case else text, NOT_MONEY_PATTERN, "")
-    # Searching is about ten times cheaper than replacing, and most values are clean already.
-    return F.when(text.rlike(NOT_MONEY_PATTERN), stripped).otherwise(text)
+    is_clean = text.rlike(rf"^{MONEY_CHARACTERS}*+\z")
+    stripped = keep_only(F.upper(text) if fold_case else text, MONEY_CHARACTERS)
+    return F.when(is_clean, text).otherwise(stripped)
 
 
 def value_shape(text: Column) -> Column:

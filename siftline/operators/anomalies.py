@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftline.functions.columns import all_named
-from siftline.storage import WorkFolder
+from siftline.storage import materialize
 
 MIN_PEERS = 30
 
@@ -72,9 +72,8 @@ class Signal:
 
 def rank_anomalies(rows: DataFrame, peers: Sequence[str], signals: Sequence[Signal]) -> DataFrame:
     """Learn from the rows themselves, and add `anomaly_score`, `main_signal` and `anomaly_rank`."""
-    work = WorkFolder(rows.sparkSession).until_exit()
-    rows = work.store(rows)
-    norms = work.store(learn_norms(rows, peers, signals))
+    rows = materialize(rows)
+    norms = materialize(learn_norms(rows, peers, signals))
     return rank_by_score(score_rows(rows, norms, peers, signals))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from siftline.frames import literal_rows
-from siftline.functions.columns import all_named, named, unused_name
+from siftline.functions.columns import named, unused_name, whole_row
 from siftline.functions.numbers import sum_or_zero
 from siftline.operators.cleansing import cleanse
 from siftline.operators.roles import DEFAULT_ROLES, Roles
@@ -22,7 +22,7 @@ def _cleanse_beside_raw(
 ) -> tuple[DataFrame, str]:
     """Cleansed rows with their raw form in a struct column, which cleansing does not enter."""
     raw = unused_name(RAW, rows.columns)
-    return cleanser(rows.withColumn(raw, F.struct(*all_named(rows.columns)))), raw
+    return cleanser(rows.withColumn(raw, whole_row(rows.columns))), raw
 
 
 def _text_columns(rows: DataFrame) -> list[str]:

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftline.functions.columns import all_named, named, unused_name
+from siftline.functions.columns import named, unused_name, whole_row
 from siftline.functions.numbers import sum_or_zero
 from siftline.operators.roles import DEFAULT_ROLES, Roles
 from siftline.operators.rules import Rules
 from siftline.operators.skew import spread_join
+from siftline.storage import materialize
 
 COPIES = "copies"
 
@@ -24,7 +25,14 @@ def count_copies(rows: DataFrame, copies: str = COPIES) -> DataFrame:
     NaNs and the two zeros. Copies collapse before the shuffle, so a row that makes up much of the
     table reaches its reducer only once from each map task.
     """
-    return rows.groupBy(*all_named(rows.columns)).agg(F.count("*").alias(copies))
+    counted = rows.groupBy(whole_row(rows.columns).alias("row")).count()
+    return counted.select("row.*", F.col("count").alias(copies))
+
+
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """Each distinct row once."""
+    copies = unused_name(COPIES, rows.columns)
+    return count_copies(rows, copies).drop(copies)
 
 
 def count_duplicates(rows: DataFrame) -> DataFrame:
@@ -52,7 +60,7 @@ def conflicting_keys(rows: DataFrame, key: str, roles: Roles = DEFAULT_ROLES) ->
     occur once are ruled out from the key column alone, before whole rows are compared.
     """
     copies = unused_name(COPIES, rows.columns)
-    repeated_keys = repeated_rows(rows.select(named(key))).select(named(key))
+    repeated_keys = materialize(repeated_rows(rows.select(named(key))).select(named(key)))
     versions = count_copies(spread_join(rows, repeated_keys, key, "left_semi"), copies)
     differing = [F.when(_varies(named(name)), name) for name in rows.columns if name != key]
     return (

@@ -9,6 +9,7 @@ from siftline.operators.roles import DEFAULT_ROLES, Roles
 from siftline.operators.rules import LABELS, NULL_VALUES, Rules
 from siftline.operators.skew import spread_join
 from siftline.operators.validation import ERRORS, Validation
+from siftline.storage import materialize
 
 ANY_LABEL = "Any"
 
@@ -100,6 +101,7 @@ def examples_per_reason(invalid: DataFrame, key: str, examples: int = 5) -> Data
     `example_no` is 1 for the largest key. Keys are ranked without their rows, and each task
     passes on only its own best few, so no reason's rows ever gather in one place.
     """
+    invalid = materialize(invalid)
     per_key = invalid.groupBy(ERRORS, named(key).alias("key")).count()
     sizes = per_key.groupBy(ERRORS).agg(F.sum("count").alias("reason_rows"))
     largest_first = Window.partitionBy(ERRORS).orderBy(F.desc("key"))

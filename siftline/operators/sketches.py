@@ -10,6 +10,7 @@ from pyspark.sql.types import DataType, DecimalType, IntegralType
 
 from siftline.formats import NESTED_TYPES, nested_as_json
 from siftline.functions.columns import all_named, named
+from siftline.functions.numbers import sum_or_zero
 
 # Sketches merge in two levels, so that no task receives one from every partition of the input.
 _MERGE_LANES = 256
@@ -25,25 +26,31 @@ def _lane() -> Column:
     return (F.spark_partition_id() % _MERGE_LANES).alias("_lane")
 
 
-def estimate_distinct(rows: DataFrame) -> DataFrame:
-    """Per `column_name`, and under `*` for whole rows, `filled_count` and `approx_distinct`."""
+def _hashes(rows: DataFrame) -> DataFrame:
+    """A 64-bit hash of each whole row, then one of each cell, which is null where the cell is."""
     cells = [
         nested_as_json(named(f.name)) if isinstance(f.dataType, NESTED_TYPES) else named(f.name)
         for f in rows.schema
     ]
-    # Spark's hash skips nulls. Hashing the cells' hashes keeps (null, x) apart from (x, null).
-    whole_row = F.xxhash64(*[F.xxhash64(cell) for cell in cells])
-    hashes = [whole_row, *[F.when(cell.isNotNull(), F.xxhash64(cell)) for cell in cells]]
+    names = [f"hash{position}" for position in range(len(cells))]
+    hashed = rows.select(*[F.when(cell.isNotNull(), F.xxhash64(cell)) for cell in cells])
+    # Spark's hash skips nulls, which would confuse (null, x) with (x, null).
+    row_hash = F.xxhash64(*[F.coalesce(name, F.lit(0)) for name in names])
+    return hashed.toDF(*names).select(row_hash.alias("row_hash"), *names)
+
 
+def estimate_distinct(rows: DataFrame) -> DataFrame:
+    """Per `column_name`, and under `*` for whole rows, `filled_count` and `approx_distinct`."""
+    hashes = _hashes(rows)
     per_lane, estimates = [], []
-    for index, (name, hashed) in enumerate(zip(["*", *rows.columns], hashes)):
-        per_lane.append(F.count(hashed).alias(f"filled{index}"))
-        per_lane.append(F.hll_sketch_agg(hashed, _REGISTER_BITS).alias(f"sketch{index}"))
-        filled = F.coalesce(F.sum(f"filled{index}"), F.lit(0))
-        distinct = F.least(F.hll_sketch_estimate(F.hll_union_agg(f"sketch{index}")), filled)
-        estimates.append(F.struct(F.lit(name), filled, distinct))
+    for name, hashed in zip(["*", *rows.columns], hashes.columns):
+        per_lane.append(F.count(hashed).alias(f"{hashed}_filled"))
+        per_lane.append(F.hll_sketch_agg(hashed, _REGISTER_BITS).alias(f"{hashed}_sketch"))
+        filled = sum_or_zero(f"{hashed}_filled")
+        distinct = F.hll_sketch_estimate(F.hll_union_agg(f"{hashed}_sketch"))
+        estimates.append(F.struct(F.lit(name), filled, F.least(distinct, filled)))
     return (
-        rows.groupBy(_lane())
+        hashes.groupBy(_lane())
         .agg(*per_lane)
         .agg(F.array(*estimates).alias("estimates"))
         .select(F.inline("estimates").alias("column_name", "filled_count", "approx_distinct"))

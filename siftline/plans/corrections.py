@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftline.frames import side_by_side
-from siftline.functions.columns import all_named, named
+from siftline.functions.columns import all_named, named, whole_row
 from siftline.operators.corrections import (
     REPLACE,
     VOID,
@@ -24,7 +24,7 @@ from siftline.sinks.reports import write_error_report
 from siftline.sinks.rewrites import replace_keys
 from siftline.sinks.tables import write_table
 from siftline.sources.files import FileTable
-from siftline.storage import snapshot
+from siftline.storage import materialize, snapshot
 
 RECOVERED = "recovered"
 VOIDED = "voided"
@@ -71,7 +71,8 @@ def with_corrections(
     published: DataFrame, corrections: DataFrame, layout: CorrectionLayout, job: Job
 ) -> DataFrame:
     """The rows that `merge_into` would leave, for writing as a new version beside the old one."""
-    winners = winning_corrections(screen_corrections(corrections, layout, job.roles), layout)
+    screened = screen_corrections(corrections, layout, job.roles)
+    winners = materialize(winning_corrections(screened, layout))
     staying = spread_join(published, winners.select(named(layout.key)), layout.key, "left_anti")
     merged = staying.unionByName(job.cleanse(layout.replacements(winners)))
     return merged.select(*all_named(published.columns))
@@ -118,9 +119,7 @@ def replay_report(
 def _outcomes(report: DataFrame, screened: DataFrame, layout: CorrectionLayout) -> DataFrame:
     key = named(layout.key)
     # Usable corrections outrank all others, so an unusable best means that there is no winner.
-    best = F.max_by(
-        F.struct(*all_named(screened.columns)), F.struct(is_usable(), *layout.precedence)
-    )
+    best = F.max_by(whole_row(screened.columns), F.struct(is_usable(), *layout.precedence))
     attempts = screened.where(layout.is_kind(VOID) | layout.is_kind(REPLACE))
     matched = (
         report.groupBy(key)

@@ -7,9 +7,11 @@ from siftline.functions.dates import utc_hour
 from siftline.functions.numbers import number_value
 from siftline.functions.text import money_characters, trimmed_or_null
 from siftline.operators.anomalies import Signal, rank_anomalies
+from siftline.operators.duplicates import distinct_rows
 from siftline.operators.imputation import CategoryModel, category_tokens, magnitude, word_tokens
 from siftline.operators.validation import validate
 from siftline.queries import tables
+from siftline.storage import materialize
 
 _HOLD_OUT_ONE_IN = 5
 
@@ -26,7 +28,7 @@ def _channel_clues() -> Column:
         in_banknotes=amount % 10 == 0,
         hour=utc_hour(F.col("created_at")),
     )
-    return F.concat(facts, word_tokens(F.col("note")))
+    return F.concat(facts, word_tokens(F.col("note"))).alias("tokens")
 
 
 def impute_missing_channel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,13 +37,13 @@ def impute_missing_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     Every fifth id is kept out of training and predicted too, so that comparing `known_channel`
     with `predicted_channel` on those rows tells how far the model can be trusted.
     """
-    transactions = tables.read(spark, data_dir, tables.TRANSACTIONS).distinct()
-    label = trimmed_or_null(F.col("channel"))
-    is_example = label.isNotNull() & (F.col("transaction_id") % _HOLD_OUT_ONE_IN != 0)
-    inputs = ["transaction_id", label.alias("label"), _channel_clues().alias("tokens")]
+    transactions = distinct_rows(tables.read(spark, data_dir, tables.TRANSACTIONS))
+    label = trimmed_or_null(F.col("channel")).alias("label")
+    rows = materialize(transactions.select("transaction_id", label, _channel_clues()))
+    is_example = F.col("label").isNotNull() & (F.col("transaction_id") % _HOLD_OUT_ONE_IN != 0)
 
-    model = CategoryModel.fit(transactions.where(is_example).select(inputs))
-    return model.predict(transactions.where(~is_example).select(inputs)).select(
+    model = CategoryModel.fit(rows.where(is_example))
+    return model.predict(rows.where(~is_example)).select(
         "transaction_id",
         F.col("label").alias("known_channel"),
         F.col("predicted").alias("predicted_channel"),

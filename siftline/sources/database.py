@@ -11,6 +11,8 @@ from siftline.sources.connections import Connection
 from siftline.sources.ranges import KeySpan, choose_split_column, even_cuts, range_conditions
 from siftline.storage import snapshot
 
+DEFAULT_RANGES = 8
+
 # A key span is divided while it holds more than this share of one range's rows.
 _CROWDED_SHARE = 0.25
 _STEPS_PER_RANGE = 64
@@ -33,7 +35,7 @@ class DatabaseTable:
 
     connection: Connection
     name: str
-    ranges: int = 8
+    ranges: int = DEFAULT_RANGES
     split_column: str | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:

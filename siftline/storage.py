@@ -129,6 +129,11 @@ class WorkFolder:
         return self._spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows exactly once and serve them from shared storage until the application ends."""
+    return WorkFolder(rows.sparkSession).until_exit().store(rows)
+
+
 @contextmanager
 def snapshot(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute rows exactly once and serve them from shared storage for the length of a block."""

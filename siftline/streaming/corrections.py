@@ -13,8 +13,7 @@ from siftline.plans.job import Job
 from siftline.sinks.reports import write_error_report
 from siftline.sinks.tables import Increment
 from siftline.sources.files import FileTable
-from siftline.storage import WorkFolder
-from siftline.streaming.runtime import BATCH_COLUMN, Schedule
+from siftline.streaming.runtime import BATCH_COLUMN, Schedule, settled
 from siftline.streaming.state import new_leaders
 
 
@@ -41,9 +40,7 @@ class CorrectionStream:
         contest = [named(layout.key), F.when(~is_usable(), named(layout.correction_id))]
 
         def write(batch: DataFrame, number: int) -> None:
-            # This uses the caller's session, since a batch's own has adaptive execution off.
-            with WorkFolder(stream.sparkSession) as work:
-                leaders = work.store(batch)
+            with settled(batch, stream.sparkSession) as leaders:
                 quarantine = Increment(BATCH_COLUMN, number).folder_in(quarantine_path(job))
                 write_error_report(leaders.where(~is_usable()), quarantine)
                 apply_winners(self.table, leaders.where(is_usable()), layout, job)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from siftline import storage
-from siftline.frames import cached, no_rows
+from siftline.frames import no_rows
 from siftline.functions.columns import all_named, as_names, unused_name
 from siftline.operators.duplicates import COPIES
 from siftline.operators.rules import Rules
@@ -21,7 +21,7 @@ from siftline.plans.job import Job
 from siftline.plans.publishing import Publication
 from siftline.sinks.tables import Increment, write_table
 from siftline.sources.files import FileTable
-from siftline.streaming.runtime import BATCH_COLUMN, Schedule
+from siftline.streaming.runtime import BATCH_COLUMN, Schedule, settled
 from siftline.streaming.state import new_distinct_rows, new_leaders
 
 
@@ -42,10 +42,8 @@ class PublishingStream:
         rules = Rules.for_schema(self.schema, self.job.roles)
 
         def write(batch: DataFrame, number: int) -> None:
-            with cached(batch):
-                # Filling the cache first updates the state once, not once for each output.
-                batch.count()
-                validation = Validation(batch, copies, rules)
+            with settled(batch, stream.sparkSession) as new_rows:
+                validation = Validation(new_rows, copies, rules)
                 Publication(validation, self.job, Increment(BATCH_COLUMN, number)).write()
 
         return schedule.start(new_distinct_rows(stream, copies), write)

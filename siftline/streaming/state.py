@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftline.functions.columns import all_named, unused_name
+from siftline.functions.columns import whole_row
 
 
 def batch_stamp() -> Column:
@@ -26,13 +26,12 @@ def is_first_seen(stamp: str) -> Column:
 
 def new_distinct_rows(stream: DataFrame, copies: str) -> DataFrame:
     """Each distinct row in the batch that first brings it, with its `copies` in that batch."""
-    stamp, is_new = (unused_name(name, stream.columns) for name in ("stamp", "is_new"))
     return (
-        stream.withColumn(stamp, batch_stamp())
-        .groupBy(*all_named(stream.columns))
-        .agg(F.count("*").alias(copies), is_first_seen(stamp).alias(is_new))
-        .where(F.col(is_new))
-        .drop(is_new)
+        stream.select(whole_row(stream.columns).alias("row"), batch_stamp().alias("stamp"))
+        .groupBy("row")
+        .agg(F.count("*").alias("count"), is_first_seen("stamp").alias("is_new"))
+        .where("is_new")
+        .select("row.*", F.col("count").alias(copies))
     )
 
 
@@ -47,7 +46,7 @@ def new_leaders(
     stamped = stream.select(
         *keys,
         F.struct(*precedence, -batch_stamp()).alias("rank"),
-        F.struct(*all_named(stream.columns)).alias("row"),
+        whole_row(stream.columns).alias("row"),
         batch_stamp().alias("stamp"),
     )
     return (

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from siftline import storage
 from siftline.frames import literal_rows
-from siftline.functions.columns import all_named
+from siftline.functions.columns import whole_row
 from siftline.operators.roles import DEFAULT_ROLES, Roles
 from siftline.operators.rules import Rules
 from siftline.operators.validation import COUNTS_SCHEMA
@@ -37,7 +37,7 @@ class DailySummary:
         """Start or resume counting rows under their own `day`, however late they come."""
         stamped = stream.select(
             self.day.alias("day"),
-            F.struct(*all_named(stream.columns)).alias("row"),
+            whole_row(stream.columns).alias("row"),
             Rules.for_schema(stream.schema, self.roles).broken.alias("broken"),
             batch_stamp().alias("stamp"),
         )
