@@ -22,14 +22,15 @@ _JSON_CELLS = {**_FULL_PRECISION_TIMES, "ignoreNullFields": "false"}
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
 # Spark reads an empty field as null, and also any text equal to `nullValue`, which is `""` unless
-# told otherwise. This stand-in is never written; it starts with a Unicode noncharacter.
-_UNWRITTEN_TEXT = "\uffff:siftline:null"
+# told otherwise. No real text equals this stand-in, since it starts with a Unicode noncharacter.
+_NULL_STAND_IN = "\uffff:siftline:null"
 
 
 def nested_as_json(value: Column) -> Column:
@@ -50,6 +51,12 @@ class FileFormat:
     read_options: Mapping[str, str] = field(default_factory=dict)
     flat: bool = False
 
+    def options_for_writing(self, stored_columns: int) -> Mapping[str, str]:
+        """The write options. A lone column's nulls are spelled out, as blank lines are skipped."""
+        if self.flat and stored_columns == 1:
+            return {**self.write_options, "nullValue": _NULL_STAND_IN}
+        return self.write_options
+
     def stored_schema(self, schema: StructType) -> StructType:
         """The schema of the files that hold a table with this schema."""
         as_text = self._held_as_text(schema)
@@ -87,7 +94,7 @@ FORMATS = {
             **_CSV_DIALECT,
             "timeZone": "UTC",
             "multiLine": "true",
-            "nullValue": _UNWRITTEN_TEXT,
+            "nullValue": _NULL_STAND_IN,
             "mode": "FAILFAST",
         },
         flat=True,

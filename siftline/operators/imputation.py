@@ -61,7 +61,7 @@ class CategoryModel:
         return cls(classes, NaiveBayes(smoothing=0.1).fit(_with_features(numbered)))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add `predicted` and its `confidence` to rows with `tokens`; nulls if nothing was learnt."""
+        """Add `predicted` and its `confidence` to rows with `tokens`; nulls without classes."""
         if self.classifier is None:
             predicted = F.lit(self.classes[0] if self.classes else None).cast("string")
             confidence = F.when(predicted.isNotNull(), 1.0)

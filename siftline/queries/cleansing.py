@@ -91,7 +91,7 @@ LOAN_DATES_SQL = f"""
 
 
 def calendar_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calendar columns for the card payments, whose source has to be named since it is no `date`."""
+    """Calendar columns for the card payments, from a timestamp that no default role would pick."""
     swipes = tables.read(spark, data_dir, tables.CARD_PAYMENTS).select("payment_id", "swiped_at")
     return add_calendar(convert_to_dates(swipes), Roles(calendar="swiped_at"))
 
@@ -167,7 +167,7 @@ CLEANSING_CHANGES_SQL = f"WITH valid AS {sql.VALID_TRANSACTIONS} " + sql.union(
 
 
 def duplicates_after_cleansing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that get published more than once, having differed only in what cleansing removes."""
+    """The rows published more than once because they differed only in what cleansing removes."""
     valid = validate(tables.read(spark, data_dir, tables.TRANSACTIONS)).valid
     return repeated_rows(cleanse(valid))
 

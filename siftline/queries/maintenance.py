@@ -1,4 +1,4 @@
-"""Looking after the published transactions: adding to them, correcting them, accounting for them."""
+"""Looking after the published transactions: additions, corrections and control totals."""
 
 from dataclasses import replace
 from datetime import datetime, timezone
@@ -68,7 +68,8 @@ _WINNERS = f"""(
     WHERE change_kind = 'void'
         OR (change_kind = 'replace' AND {sql.reasons(tables.TRANSACTIONS)} = '')
     QUALIFY row_number() OVER (
-        PARTITION BY transaction_id ORDER BY submitted_at DESC NULLS LAST, correction_id DESC) = 1)"""
+        PARTITION BY transaction_id
+        ORDER BY submitted_at DESC NULLS LAST, correction_id DESC) = 1)"""
 _WINNING_REPLACEMENTS = f"(SELECT * FROM {_WINNERS} WHERE change_kind = 'replace')"
 
 CORRECTED_TRANSACTIONS_SQL = f"""

@@ -35,7 +35,8 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _TEXT_MEASURES = """
     count(*) FILTER (regexp_full_match(cell, ' *')) AS blank_count,
-    count(*) FILTER (regexp_matches(cell, '^ | $') AND regexp_matches(cell, '[^ ]')) AS padded_count,
+    count(*) FILTER (regexp_matches(cell, '^ | $') AND regexp_matches(cell, '[^ ]'))
+        AS padded_count,
     CAST(max(length(cell)) AS INTEGER) AS max_length"""
 _NO_TEXT_MEASURES = """
     NULL::BIGINT AS blank_count, NULL::BIGINT AS padded_count, NULL::INTEGER AS max_length"""

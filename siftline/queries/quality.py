@@ -86,7 +86,8 @@ REJECT_SPIKES_SQL = f"""
             > 2 * distinct_rows * sum(invalid_rows) OVER earlier, false) AS is_spike
     FROM daily
     WINDOW earlier AS (
-        ORDER BY created_day RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING)"""
+        ORDER BY created_day
+        RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING)"""
 
 
 def top_rejected_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +106,8 @@ MOST_REJECTED_CUSTOMERS_SQL = f"""
             CAST(sum(n) FILTER (NOT is_valid) AS BIGINT) AS invalid_rows,
             first(validation_errors ORDER BY is_valid, n DESC, validation_errors) AS main_errors
         FROM per_reason GROUP BY ALL HAVING invalid_rows > 0)
-    SELECT CAST(row_number() OVER (ORDER BY invalid_rows DESC, customer_id) AS INTEGER) AS rank_no, *
+    SELECT CAST(row_number() OVER (ORDER BY invalid_rows DESC, customer_id) AS INTEGER) AS rank_no,
+        customer_id, distinct_rows, invalid_rows, main_errors
     FROM per_customer QUALIFY rank_no <= 100"""
 
 
@@ -140,7 +142,8 @@ def _unparsable_cells_sql(*table_names: str) -> str:
 
 BAD_VALUE_SHAPES_SQL = f"""
     SELECT column_name,
-        regexp_replace(regexp_replace(raw_value, '[0-9]+', '9', 'g'), '[A-Za-z]+', 'a', 'g') AS shape,
+        regexp_replace(regexp_replace(raw_value, '[0-9]+', '9', 'g'), '[A-Za-z]+', 'a', 'g')
+            AS shape,
         count(*) AS cell_count, count(DISTINCT raw_value) AS distinct_values,
         min(raw_value) AS example
     FROM ({_unparsable_cells_sql(*_TEXT_HEAVY_TABLES)}) GROUP BY ALL"""

@@ -11,6 +11,8 @@ from siftline.operators.roles import DEFAULT_ROLES, Roles
 from siftline.queries import sql, tables
 
 _NULL_CHECKED = (tables.TRANSACTIONS, tables.CARD_PAYMENTS, tables.LOANS, tables.ACCOUNTS)
+_SIGN_CHECKED = (tables.TRANSACTIONS, tables.LOANS, tables.CARD_PAYMENTS)
+_CUSTOMER_CHECKED = (tables.TRANSACTIONS, tables.LOANS, tables.ACCOUNTS)
 
 
 def _record_id(rows: DataFrame) -> Column:
@@ -91,15 +93,14 @@ def _negative_cells(spark: SparkSession, data_dir: str, roles: dict[str, Roles])
 
 def rule_negative_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amounts below zero, whether they are stored as numbers or as text."""
-    roles = _by_default(tables.TRANSACTIONS, tables.LOANS, tables.CARD_PAYMENTS)
+    roles = _by_default(*_SIGN_CHECKED)
     return _negative_cells(spark, data_dir, roles)
 
 
 NEGATIVE_AMOUNTS_SQL = f"""
     SELECT * EXCLUDE (raw_value), CAST(regexp_extract(raw_value, '^[!-~]+') AS DOUBLE)
         AS negative_value
-    FROM (
-        {_cells_sql("Negative amounts", tables.TRANSACTIONS, tables.LOANS, tables.CARD_PAYMENTS)})"""
+    FROM ({_cells_sql("Negative amounts", *_SIGN_CHECKED)})"""
 
 
 def rule_negative_text_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +119,7 @@ NEGATIVE_TEXT_AMOUNTS_SQL = f"""
 
 def rule_missing_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer ids that are missing, and whether each is `null`, `empty` or `spaces`."""
-    roles = _by_default(tables.TRANSACTIONS, tables.LOANS, tables.ACCOUNTS)
+    roles = _by_default(*_CUSTOMER_CHECKED)
     value = F.col("raw_value")
     kind = F.when(value.isNull(), "null").when(value == "", "empty").otherwise("spaces")
     cells = _cells(spark, data_dir, rules.MISSING_CUSTOMER, roles)
@@ -129,4 +130,4 @@ MISSING_CUSTOMERS_SQL = f"""
     SELECT * EXCLUDE (raw_value),
         CASE WHEN raw_value IS NULL THEN 'null' WHEN raw_value = '' THEN 'empty' ELSE 'spaces' END
             AS missing_kind
-    FROM ({_cells_sql("Missing customer id", tables.TRANSACTIONS, tables.LOANS, tables.ACCOUNTS)})"""
+    FROM ({_cells_sql("Missing customer id", *_CUSTOMER_CHECKED)})"""

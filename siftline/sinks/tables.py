@@ -73,10 +73,11 @@ def _lay_out(rows: DataFrame, partitions: tuple[str, ...], tally: Tally | None)
 
 def _save(rows: DataFrame, table: FileTable, options: Mapping[str, str]) -> None:
     files = file_format(table.format)
+    defaults = files.options_for_writing(len(rows.columns) - len(table.partition_by))
     (
         files.encode(rows)
         .write.format(files.provider)
-        .options(**{**files.write_options, **options})
+        .options(**{**defaults, **options})
         .partitionBy(*table.partition_by)
         .save(table.path, mode="overwrite")
     )

@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
+from pathlib import Path
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -76,14 +77,15 @@ def shared_folder(spark: SparkSession) -> str:
     Where it is unset, a session on one machine gets a temporary folder. A cluster gets an error,
     since its executors could not see such a folder.
     """
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if folder:
         return folder
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    folder = tempfile.mkdtemp(prefix="siftline-")
-    spark.conf.set(SHARED_FOLDER_SETTING, folder)
-    return folder
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="siftline-")).as_uri())
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> str:

@@ -10,7 +10,8 @@ from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
+    scratch = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master("local[4]")
         .appName("siftline-tests")
@@ -20,9 +21,12 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.checkpoint.dir", str(scratch / "shared"))
+        .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    session._jvm.System.setProperty("derby.stream.error.file", str(scratch / "derby.log"))
     return session
 
 

@@ -55,7 +55,8 @@ def _text(rng: random.Random, name: str) -> str:
     if name == "change_kind":
         return "Replace " if spoil else rng.choice(["replace", "replace", "void"])
     if name == "email":
-        return rng.choice(["none@x", f" A{rng.randrange(400)}@x", f"a{rng.randrange(400)}@X", "É@x"])
+        owner = rng.randrange(400)
+        return rng.choice(["none@x", f" A{owner}@x", f"a{owner}@X", f"É{owner}@x", f"é{owner}@x"])
     if name == "phone":
         return rng.choice(["n/a", "١٢٣", f"+1 {rng.randrange(500)}", f"(1){rng.randrange(500)}"])
     for word, values in [

@@ -8,7 +8,9 @@ SCHEMA = (
 )
 
 
-def payment(number, customer="C1", branch="west", currency="USD", amount="1", price="1", day="2024"):
+def payment(
+    number, customer="C1", branch="west", currency="USD", amount="1", price="1", day="2024"
+):
     return number, customer, branch, currency, amount, Decimal(price), day
 
 
