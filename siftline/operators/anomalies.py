@@ -15,8 +15,9 @@ MIN_PEERS = 30
 # Only this many of the largest groups get norms of their own, which bounds what is broadcast.
 MAX_PEER_GROUPS = 50_000
 
-# Scores have two decimals and stop here, so at most 100,001 different ones need ranking.
-MAX_SCORE = 1_000.0
+# Scores have two decimals and stop here, so only so many different ones need ranking.
+MAX_SCORE = 1_000
+_POSSIBLE_SCORES = 100 * MAX_SCORE + 1
 
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_SPAN = 1.349
@@ -74,7 +75,7 @@ def rank_anomalies(rows: DataFrame, peers: Sequence[str], signals: Sequence[Sign
     """Learn from the rows themselves, and add `anomaly_score`, `main_signal` and `anomaly_rank`."""
     rows = materialize(rows)
     norms = materialize(learn_norms(rows, peers, signals))
-    return rank_by_score(score_rows(rows, norms, peers, signals))
+    return _rank_by_score(score_rows(rows, norms, peers, signals))
 
 
 def learn_norms(rows: DataFrame, peers: Sequence[str], signals: Sequence[Signal]) -> DataFrame:
@@ -133,15 +134,15 @@ def score_rows(
     )
 
 
-def rank_by_score(scored: DataFrame) -> DataFrame:
+def _rank_by_score(scored: DataFrame) -> DataFrame:
     """Add `anomaly_rank`, from 1 for the oddest row; equal scores share a rank.
 
     Ranks come from a histogram of the scores, so the rows themselves are never sorted.
     """
     higher = Window.orderBy(F.desc("anomaly_score")).rowsBetween(Window.unboundedPreceding, -1)
     rank = F.coalesce(F.sum("count").over(higher), F.lit(0)) + 1
-    ranks = scored.groupBy("anomaly_score").count()
-    ranks = ranks.select("anomaly_score", rank.alias("anomaly_rank"))
+    histogram = scored.groupBy("anomaly_score").count().limit(_POSSIBLE_SCORES)
+    ranks = histogram.select("anomaly_score", rank.alias("anomaly_rank"))
     return scored.join(F.broadcast(ranks), "anomaly_score").select(
         *all_named(scored.columns), "anomaly_rank"
     )

@@ -1,5 +1,6 @@
 """Discovering the small sets of columns that identify a table's rows."""
 
+import json
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -78,18 +79,17 @@ def _next_sets(ruled_out: set[ColumnSet], width: int, max_size: int) -> set[Colu
 
 def _sets_with_repeats(rows: DataFrame, sets: list[ColumnSet]) -> set[ColumnSet]:
     """Those of the sets in which two rows agree, all tested by one aggregation."""
-    used = sorted({position for columns in sets for position in columns})
-    set_no = F.col("set_no")
+    listed = F.from_json(F.lit(json.dumps(sets)), "array<array<int>>")
     masked = [
-        F.when(F.lit([position in columns for columns in sets])[set_no], F.col(_name(position)))
-        for position in used
+        F.when(F.array_contains("members", position), F.col(_name(position)))
+        for position in sorted(set().union(*sets))
     ]
     repeating = (
-        rows.withColumn("set_no", F.explode(F.sequence(F.lit(0), F.lit(len(sets) - 1))))
-        .groupBy(set_no, *masked)
+        rows.select("*", F.posexplode(listed).alias("set_no", "members"))
+        .groupBy(F.struct("set_no", *masked).alias("values"))
         .count()
         .where(F.col("count") > 1)
-        .select(set_no)
+        .select("values.set_no")
         .distinct()
     )
     return {sets[row.set_no] for row in repeating.collect()}

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType, LongType
 
 from siftline.functions.columns import all_named, as_names, unused_name
 
@@ -12,9 +13,15 @@ MIN_HOT_ROWS = 20_000
 MAX_HOT_KEYS = 1_000
 
 
-def _fingerprint(key: str | Sequence[str]) -> Column:
-    # Hashing the text makes an int on one side of a join match a bigint on the other.
-    return F.xxhash64(*[column.cast("string") for column in all_named(as_names(key))])
+def _key_types(rows: DataFrame, key: str | Sequence[str]) -> list[DataType]:
+    """The types of a key's columns, with all integers counted as one type."""
+    types = [field.dataType for field in rows.select(*all_named(as_names(key))).schema]
+    return [LongType() if isinstance(kind, IntegralType) else kind for kind in types]
+
+
+def _fingerprint(rows: DataFrame, key: str | Sequence[str]) -> Column:
+    columns = all_named(as_names(key))
+    return F.xxhash64(*[column.cast(kind) for column, kind in zip(columns, _key_types(rows, key))])
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
@@ -29,7 +36,7 @@ def find_hot_keys(rows: DataFrame, key: str | Sequence[str]) -> list[int]:
     """
     largest = (
         rows.sample(SAMPLE_FRACTION, seed=0)
-        .select(_fingerprint(key).alias("fingerprint"))
+        .select(_fingerprint(rows, key).alias("fingerprint"))
         .rollup("fingerprint")
         .agg(F.count("*").alias("hits"))
         .orderBy(F.desc("hits"))
@@ -58,6 +65,8 @@ def spread_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the repeated rows of its right side")
     names = list(as_names(key))
+    if _key_types(left, names) != _key_types(right, names):
+        raise TypeError(f"Cast {names} to the same types on both sides of the join")
     if hot_keys is None:
         hot_keys = find_hot_keys(left, names)
     if not hot_keys:
@@ -65,7 +74,7 @@ def spread_join(
 
     salt = unused_name("salt", left.columns + right.columns)
     salt_count = 4 * _shuffle_partitions(left)
-    is_hot = _fingerprint(names).isin(list(hot_keys))
+    is_hot = _fingerprint(left, names).isin(list(hot_keys))
     one_salt = F.when(is_hot, F.spark_partition_id() % salt_count).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salt_count - 1).otherwise(0)))
     salted, repeated = left.withColumn(salt, one_salt), right.withColumn(salt, every_salt)

@@ -38,3 +38,8 @@ def test_no_task_gets_the_whole_hot_key(facts, master):
 def test_joins_that_would_repeat_rows_are_refused(facts, master):
     with pytest.raises(ValueError, match="full"):
         spread_join(facts, master, "key", "full")
+
+
+def test_keys_that_are_equal_but_hash_differently_are_refused(facts, master):
+    with pytest.raises(TypeError, match="same types"):
+        spread_join(facts, master.withColumn("key", F.col("key").cast("decimal(9,2)")), "key")
