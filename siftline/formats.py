@@ -1,6 +1,6 @@
 """The file formats, with the settings under which each reads back what it wrote."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -50,6 +50,13 @@ class FileFormat:
     write_options: Mapping[str, str] = field(default_factory=dict)
     read_options: Mapping[str, str] = field(default_factory=dict)
     flat: bool = False
+    plain_names_only: bool = False
+
+    def check_names(self, columns: Iterable[str]) -> None:
+        """Refuse column names now that the writer would refuse after clearing its folder."""
+        unfit = sorted(name for name in columns if not name.isidentifier())
+        if self.plain_names_only and unfit:
+            raise ValueError(f"This format allows only letters, digits and _ in names: {unfit}")
 
     def options_for_writing(self, stored_columns: int) -> Mapping[str, str]:
         """The write options. A lone column's nulls are spelled out, as blank lines are skipped."""
@@ -101,7 +108,7 @@ FORMATS = {
     ),
     "parquet": FileFormat("parquet", write_options={"compression": "snappy"}),
     # The class ships with Spark itself, whereas the short name `avro` needs an extra package.
-    "avro": FileFormat("org.apache.spark.sql.avro.AvroFileFormat"),
+    "avro": FileFormat("org.apache.spark.sql.avro.AvroFileFormat", plain_names_only=True),
 }
 
 

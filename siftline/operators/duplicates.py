@@ -7,7 +7,7 @@ from siftline.functions.columns import named, unused_name, whole_row
 from siftline.functions.numbers import sum_or_zero
 from siftline.operators.roles import DEFAULT_ROLES, Roles
 from siftline.operators.rules import Rules
-from siftline.operators.skew import spread_join
+from siftline.operators.skew import find_hot_keys, has_hot_key
 from siftline.storage import materialize
 
 COPIES = "copies"
@@ -53,6 +53,15 @@ def _varies(cell: Column) -> Column:
     return (F.min(cell) != F.max(cell)) | F.count(cell).between(1, F.count("*") - 1)
 
 
+def _rows_of_repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+    """A hot key is repeated for certain, so its rows skip the join and its shuffle."""
+    keyed = rows.where(named(key).isNotNull())
+    repeated_keys = materialize(repeated_rows(keyed.select(named(key))).select(named(key)))
+    is_hot = has_hot_key(keyed, key, find_hot_keys(keyed, key))
+    others = keyed.where(~is_hot).join(repeated_keys, key, "left_semi")
+    return keyed.where(is_hot).unionByName(others)
+
+
 def conflicting_keys(rows: DataFrame, key: str, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """The non-null keys that come in several versions, and the columns in which these differ.
 
@@ -60,8 +69,7 @@ def conflicting_keys(rows: DataFrame, key: str, roles: Roles = DEFAULT_ROLES) ->
     occur once are ruled out from the key column alone, before whole rows are compared.
     """
     copies = unused_name(COPIES, rows.columns)
-    repeated_keys = materialize(repeated_rows(rows.select(named(key))).select(named(key)))
-    versions = count_copies(spread_join(rows, repeated_keys, key, "left_semi"), copies)
+    versions = count_copies(_rows_of_repeated_keys(rows, key), copies)
     differing = [F.when(_varies(named(name)), name) for name in rows.columns if name != key]
     return (
         versions.groupBy(named(key))

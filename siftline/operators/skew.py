@@ -49,6 +49,11 @@ def find_hot_keys(rows: DataFrame, key: str | Sequence[str]) -> list[int]:
     ]
 
 
+def has_hot_key(rows: DataFrame, key: str | Sequence[str], hot_keys: Sequence[int]) -> Column:
+    """Whether a row's key is among those that `find_hot_keys` found."""
+    return _fingerprint(rows, key).isin(list(hot_keys)) if hot_keys else F.lit(False)
+
+
 def spread_join(
     left: DataFrame,
     right: DataFrame,
@@ -74,7 +79,7 @@ def spread_join(
 
     salt = unused_name("salt", left.columns + right.columns)
     salt_count = 4 * _shuffle_partitions(left)
-    is_hot = _fingerprint(left, names).isin(list(hot_keys))
+    is_hot = has_hot_key(left, names, hot_keys)
     one_salt = F.when(is_hot, F.spark_partition_id() % salt_count).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salt_count - 1).otherwise(0)))
     salted, repeated = left.withColumn(salt, one_salt), right.withColumn(salt, every_salt)

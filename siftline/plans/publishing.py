@@ -10,10 +10,11 @@ from siftline.formats import file_format
 from siftline.frames import cached, side_by_side
 from siftline.operators.validation import Counts, Validation, failing_rows, passing_rows, validate
 from siftline.plans.job import Job
-from siftline.sinks.reports import write_error_file, write_error_report, write_execution_report
+from siftline.sinks import reports
 from siftline.sinks.tables import Increment, Tally, partition_columns, write_increment, write_table
 from siftline.sources.database import DatabaseTable
 from siftline.sources.files import FileTable
+from siftline.storage import lies_within
 
 Source = FileTable | DatabaseTable
 
@@ -33,13 +34,12 @@ class Publication:
     """One job applied to one validated table, in steps that each replace their own output.
 
     A run that stopped after any step is therefore mended by running again. Creating the object
-    writes nothing, and refuses unknown formats, role columns and partition columns.
+    writes nothing, and refuses a format, role or partitioning that does not fit the table.
 
     With an `increment`, the rows are added to what earlier increments wrote.
     """
 
     def __init__(self, validation: Validation, job: Job, increment: Increment | None = None):
-        file_format(job.output_format)
         if increment and job.single_error_file:
             raise ValueError("A table that grows by increments cannot have a single error file")
         self._job = job
@@ -49,6 +49,7 @@ class Publication:
         self._rejected = failing_rows(validation.distinct, validation.rules)
         exported = [name for name in self._accepted.columns if name != self._copies]
         self._partition_by = partition_columns(job.partition_by, exported)
+        file_format(job.output_format).check_names(set(exported) - set(self._partition_by))
 
     def write_export(self) -> tuple[FileTable, Tally]:
         """Write the distinct valid rows, cleansed."""
@@ -63,8 +64,9 @@ class Publication:
         tally, path = Tally(self._copies), self._job.error_report_path
         if self._increment:
             path = self._increment.folder_in(path)
-        write = write_error_file if self._job.single_error_file else write_error_report
-        return write(self._rejected, path, tally), tally
+        if self._job.single_error_file:
+            return reports.write_error_file(self._rejected, path, tally), tally
+        return reports.write_error_report(self._rejected, path, tally), tally
 
     def write(self) -> Run:
         """Write the export and the error report side by side, counting rows on the way."""
@@ -92,12 +94,13 @@ def publish(rows: DataFrame, job: Job, table: str | None = None, *, scan_once: b
         scan_once: Cache the distinct rows instead of scanning twice. This pays when `rows` is
             costly to compute.
     """
+    spark, summary_path = rows.sparkSession, job.execution_report_path
     validation = validate(rows, job.roles)
+    publication = Publication(validation, job)
+    reports.retract_execution_report(spark, summary_path)
     with cached(validation.distinct) if scan_once else nullcontext():
-        run = Publication(validation, job).write()
-    write_execution_report(
-        rows.sparkSession, job.execution_report_path, table or job.name, run.counts, run.export
-    )
+        run = publication.write()
+    reports.write_execution_report(spark, summary_path, table or job.name, run.counts, run.export)
     _log.info("Published %s: %s", run.export.path, run.counts)
     return run
 
@@ -105,5 +108,9 @@ def publish(rows: DataFrame, job: Job, table: str | None = None, *, scan_once: b
 def run_job(spark: SparkSession, source: Source, job: Job) -> Run:
     """Publish a file table or a database table. A database is read exactly once."""
     file_format(job.output_format)
+    if isinstance(source, FileTable):
+        for output in (job.export_path, job.error_report_path):
+            if lies_within(spark, source.path, output):
+                raise ValueError(f"Writing {output} would destroy the source; rename the job")
     with source.open(spark) as rows:
         return publish(rows, job, source.name)

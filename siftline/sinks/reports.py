@@ -15,6 +15,8 @@ from siftline.sources.files import FileTable
 # The whole of a single-file error report when nothing was rejected.
 NO_ERRORS_NOTICE = "No validation errors detected.\n"
 
+UNFINISHED_NOTICE = "Status: A later run has started and not finished"
+
 
 def write_error_report(invalid: DataFrame, path: str, tally: Tally | None = None) -> FileTable:
     """Replace a folder with the rejected rows as CSV files, written in parallel.
@@ -67,6 +69,12 @@ def write_execution_report(
     storage.write_file(spark, path, "\n".join(f"{label}: {content}" for label, content in lines))
 
 
+def retract_execution_report(spark: SparkSession, path: str) -> None:
+    """Keep an earlier run's summary from vouching for outputs that are about to be replaced."""
+    if storage.exists(spark, path):
+        storage.write_file(spark, path, UNFINISHED_NOTICE)
+
+
 def read_execution_report(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a written summary, as `line_no`, `label` and `content`."""
     lines = spark.read.text(path, wholetext=True).select(

@@ -26,6 +26,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether a path is the folder itself or something inside it, however the two are spelled."""
+
+    def in_full(name: str) -> str:
+        file_system, location = _locate(spark, name)
+        return file_system.makeQualified(location).toString().rstrip("/") + "/"
+
+    return in_full(path).startswith(in_full(folder))
+
+
 def list_folder(spark: SparkSession, folder: str) -> dict[str, int]:
     """The size in bytes of each entry of a folder, by name. A missing folder is empty."""
     file_system, location = _locate(spark, folder)

@@ -23,10 +23,17 @@ _STATE_DEFAULTS = {
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Supply the settings that the session lacks, while a starting query takes its copy."""
-    missing = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    """Supply the settings that the session lacks, while a starting query takes its copy.
+
+    The state is split once and for all, into as many parts as there are shuffle partitions. If
+    that number was never chosen, a session on one machine gets one part for each core.
+    """
+    defaults, context = dict(_STATE_DEFAULTS), spark.sparkContext
+    if context.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    missing = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in missing:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from siftline import Counts, FileTable, Job, Request, cleanse, publish, run_requests
+from siftline import Counts, FileTable, Job, Request, cleanse, publish, run_job, run_requests
 from siftline.plans.reconciliation import reconcile
 from siftline.sinks.tables import write_table
 from siftline.storage import shared_folder
@@ -80,6 +80,36 @@ def test_a_bad_job_names_its_fault_and_writes_nothing(spark, tmp_path, fault):
     assert visible(tmp_path) == []
 
 
+def test_names_that_avro_cannot_hold_are_refused_before_writing(spark, tmp_path):
+    with pytest.raises(ValueError, match="Order No"):
+        publish(spark.range(1).toDF("Order No"), Job("pay", str(tmp_path), "avro"))
+    assert visible(tmp_path) == []
+
+
+def test_a_job_will_not_overwrite_its_own_source(spark, tmp_path):
+    source = write_table(samples.payments(spark), str(tmp_path / "pay_parquet" / "raw"))
+    with pytest.raises(ValueError, match="destroy the source"):
+        run_job(spark, source, Job("pay", tmp_path.as_uri(), "parquet"))
+    assert_rows(source.read(spark), samples.ROWS)
+
+
+def test_a_failed_run_does_not_leave_an_older_success_standing(spark, tmp_path):
+    job = Job("pay", str(tmp_path))
+    publish(samples.payments(spark), job)
+    failing = spark.range(1).select(F.raise_error("source lost").cast("string").alias("note"))
+    with pytest.raises(Exception, match="source lost"):
+        publish(failing, job)
+    assert "Success" not in Path(job.execution_report_path).read_text()
+
+
+def test_a_table_of_several_hundred_columns(spark, tmp_path):
+    cells = {"amount": "id - 1", "date": "2000 + id", "cust": "id"}
+    columns = [f"string({cell}) AS {role}{n}" for n in range(100) for role, cell in cells.items()]
+    run = publish(spark.range(3).selectExpr(columns), Job("wide", str(tmp_path), "parquet"))
+    assert run.counts == Counts(3, 2, 1, 0)
+    assert run.error_report.read(spark).first().validation_errors.count("Negative") == 100
+
+
 def test_single_error_file_then_the_notice_in_its_place(spark, tmp_path):
     shared = Path(shared_folder(spark))
     working_folders = visible(shared)
