@@ -1,8 +1,7 @@
 """Small conveniences for assembling and running DataFrames."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from functools import reduce
 from typing import Any
 
@@ -30,14 +29,9 @@ def no_rows(spark: SparkSession, fields: Iterable[StructField]) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame on the executors for the length of a block. Lost parts are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def reads_files(rows: DataFrame) -> bool:
+    """Whether a frame derives from files. Their names stay in the JVM, as there may be millions."""
+    return len(rows._jdf.inputFiles()) > 0
 
 
 def side_by_side(

@@ -2,8 +2,9 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 
 def quoted(name: str) -> str:
@@ -21,6 +22,12 @@ def all_named(names: Iterable[str]) -> list[Column]:
     return [named(name) for name in names]
 
 
+def type_of(rows: DataFrame, name: str) -> DataType:
+    """The type of a frame's column, whose name may be given in any case."""
+    (spelled,) = resolve_names(name, rows.columns)
+    return rows.schema[spelled].dataType
+
+
 def whole_row(names: Iterable[str]) -> Column:
     """These columns as one struct.
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType, IntegralType
 
 # A plain number: optional minus, ASCII digits, optional fraction. `$` admits one final line break.
 NUMBER_PATTERN = r"^-?\d+(\.\d+)?$"
@@ -9,7 +10,7 @@ NUMBER_PATTERN = r"^-?\d+(\.\d+)?$"
 # The line breaks that the pattern admits but a cast does not skip.
 _UNICODE_LINE_BREAKS = "\u0085\u2028\u2029"
 
-MONEY_TOTAL = "decimal(38,2)"
+_MAX_DIGITS = 38
 
 
 def is_number_text(text: Column) -> Column:
@@ -45,7 +46,11 @@ def sum_or_zero(values: Column | str) -> Column:
     return F.coalesce(F.sum(values), F.lit(0))
 
 
-def money_total(amounts: Column | str) -> Column:
-    """Aggregate: the exact sum of money, with room for any number of rows."""
-    values = F.col(amounts) if isinstance(amounts, str) else amounts
-    return sum_or_zero(values.cast(MONEY_TOTAL)).cast(MONEY_TOTAL)
+def money_total(amounts: Column, money_type: DataType) -> Column:
+    """Aggregate: the sum of money of this type, with its decimals and room for any row count."""
+    total_type = money_type
+    if isinstance(money_type, DecimalType):
+        total_type = DecimalType(_MAX_DIGITS, money_type.scale)
+    elif isinstance(money_type, IntegralType):
+        total_type = DecimalType(_MAX_DIGITS, 0)
+    return sum_or_zero(amounts.cast(total_type)).cast(total_type)

@@ -16,6 +16,8 @@ from siftline.operators.validation import ERRORS, passing_rows, validate
 
 RAW = "raw"
 
+_CELLS_TYPE = "array<struct<column_name string, after string, changed_from string>>"
+
 
 def _cleanse_beside_raw(
     rows: DataFrame, cleanser: Callable[[DataFrame], DataFrame]
@@ -49,7 +51,7 @@ def cleansing_changes(
         for name in names
     ]
     per_raw_value = (
-        both.select(F.inline(F.array(*cells)))
+        both.select(F.inline(F.array(*cells).cast(_CELLS_TYPE)))
         .groupBy("column_name", "after", "changed_from")
         .agg(F.count("*").alias("rows"))
     )

@@ -14,6 +14,7 @@ ColumnSet = tuple[int, ...]
 
 _SMALLEST_SAMPLE_ROWS = 1_000
 _SAMPLE_GROWTH = 16
+_FEW_ROWS = 2_000_000
 _SETS_PER_SCAN = 512
 
 
@@ -29,9 +30,8 @@ def minimal_keys(rows: DataFrame, max_size: int = 4) -> DataFrame:
     numbered = rows.toDF(*[_name(position) for position in range(len(rows.columns))])
     ruled_out: set[ColumnSet] = {()}
     with WorkFolder(rows.sparkSession) as work:
-        for sample in reversed(list(_shrinking_samples(numbered, work))):
-            ruled_out, _ = _search(sample, ruled_out, max_size)
-    _, keys = _search(numbered, ruled_out, max_size)
+        for part in reversed(list(_table_and_samples(numbered, work))):
+            ruled_out, keys = _search(part, ruled_out, max_size)
     found = [(",".join(rows.columns[position] for position in key), len(key)) for key in keys]
     return literal_rows(rows.sparkSession, sorted(found), "key_columns string, key_size int")
 
@@ -40,13 +40,16 @@ def _name(position: int) -> str:
     return f"column{position}"
 
 
-def _shrinking_samples(rows: DataFrame, work: WorkFolder) -> Iterator[DataFrame]:
-    """Ever smaller samples, each drawn from the one before so that the table is read once."""
-    size = rows.count() // _SAMPLE_GROWTH
-    while size >= _SMALLEST_SAMPLE_ROWS:
-        rows = work.store(rows.sample(1 / _SAMPLE_GROWTH, seed=size))
+def _table_and_samples(rows: DataFrame, work: WorkFolder) -> Iterator[DataFrame]:
+    """The table, then ever smaller samples, each drawn from the one before."""
+    size, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    while True:
+        # Each row is tested many times over, so even a table that fits one split is worth sharing.
+        yield rows.repartition(cores) if size < _FEW_ROWS else rows
         size //= _SAMPLE_GROWTH
-        yield rows
+        if size < _SMALLEST_SAMPLE_ROWS:
+            return
+        rows = work.store(rows.sample(1 / _SAMPLE_GROWTH, seed=size))
 
 
 def _search(

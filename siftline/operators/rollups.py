@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftline.functions.columns import all_named, named
+from siftline.functions.columns import all_named, named, type_of
 from siftline.functions.numbers import money_total
 
 _PERIODS = ("Year", "Quarter", "Month")
@@ -13,9 +13,8 @@ _PERIODS = ("Year", "Quarter", "Month")
 
 def totals_by(published: DataFrame, groups: Sequence[str], money: str) -> DataFrame:
     """Each group's `row_count` and exact `<money>_sum`."""
-    return published.groupBy(*all_named(groups)).agg(
-        F.count("*").alias("row_count"), money_total(named(money)).alias(f"{money}_sum")
-    )
+    total = money_total(named(money), type_of(published, money)).alias(f"{money}_sum")
+    return published.groupBy(*all_named(groups)).agg(F.count("*").alias("row_count"), total)
 
 
 def calendar_totals(published: DataFrame, per: str, money: str, customer: str) -> DataFrame:
@@ -39,7 +38,7 @@ def calendar_totals(published: DataFrame, per: str, money: str, customer: str) -
         .groupBy(group, "grain", *_PERIODS)
         .agg(
             F.sum("_rows").alias("row_count"),
-            money_total("_money").alias(f"{money}_sum"),
+            money_total(F.col("_money"), type_of(published, money)).alias(f"{money}_sum"),
             F.count(holder).alias("customer_count"),
         )
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType
 
 from siftline.formats import NESTED_TYPES, nested_as_json
-from siftline.functions.columns import all_named, named
+from siftline.functions.columns import all_named, named, type_of
 from siftline.functions.numbers import sum_or_zero
 
 # Sketches merge in two levels, so that no task receives one from every partition of the input.
@@ -78,7 +78,7 @@ def estimate_quantiles(
     Returns `by`, `part`, the exact `filled_count` and `quantile`. The sketch works on 64-bit
     integers rather than doubles, so every quantile is a value that occurs, even among huge ids.
     """
-    data_type = rows.schema[column].dataType
+    data_type = type_of(rows, column)
     step, groups = _smallest_step(data_type), all_named(by)
     size = math.ceil(_SIZE_TIMES_RANK_ERROR / rank_error)
     in_steps = (named(column) * int(1 / step)).cast("bigint")

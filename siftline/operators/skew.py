@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, LongType
 
-from siftline.functions.columns import all_named, as_names, unused_name
+from siftline.functions.columns import all_named, as_names, type_of, unused_name
 
 SAMPLE_FRACTION = 0.01
 MIN_HOT_ROWS = 20_000
@@ -15,7 +15,7 @@ MAX_HOT_KEYS = 1_000
 
 def _key_types(rows: DataFrame, key: str | Sequence[str]) -> list[DataType]:
     """The types of a key's columns, with all integers counted as one type."""
-    types = [field.dataType for field in rows.select(*all_named(as_names(key))).schema]
+    types = [type_of(rows, name) for name in as_names(key)]
     return [LongType() if isinstance(kind, IntegralType) else kind for kind in types]
 
 

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from siftline import storage
 from siftline.functions.columns import named
-from siftline.operators.validation import validate
 from siftline.plans.job import Job
-from siftline.plans.publishing import Publication, Run, Source
+from siftline.plans.publishing import Run, Source, prepare
 from siftline.sinks.tables import Increment
 
 RUN_COLUMN = "run_no"
@@ -83,9 +82,9 @@ class IncrementalLoad:
 
     def write(self, period: Period) -> Run:
         """Write the period's share of the export, and its own error report."""
-        increment = Increment(RUN_COLUMN, period.run_no)
-        with self.source.open(self.spark, period.holds(named(self.recorded_at))) as rows:
-            return Publication(validate(rows, self.job.roles), self.job, increment).write()
+        rows = self.source.read(self.spark).where(period.holds(named(self.recorded_at)))
+        with prepare(rows, self.job, Increment(RUN_COLUMN, period.run_no)) as publication:
+            return publication.write()
 
     def commit(self, period: Period) -> None:
         """Save the period's end as the cut-off that the next run starts from."""

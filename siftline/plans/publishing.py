@@ -1,20 +1,21 @@
 """The whole job: deduplicate, validate, cleanse, export and report."""
 
 import logging
-from contextlib import nullcontext
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from siftline.formats import file_format
-from siftline.frames import cached, side_by_side
+from siftline.frames import reads_files, side_by_side
 from siftline.operators.validation import Counts, Validation, failing_rows, passing_rows, validate
 from siftline.plans.job import Job
 from siftline.sinks import reports
 from siftline.sinks.tables import Increment, Tally, partition_columns, write_increment, write_table
 from siftline.sources.database import DatabaseTable
 from siftline.sources.files import FileTable
-from siftline.storage import lies_within
+from siftline.storage import lies_within, snapshot
 
 Source = FileTable | DatabaseTable
 
@@ -78,27 +79,39 @@ class Publication:
         return Run(Counts(total, accepted.rows, rejected.rows, duplicates), export, error_report)
 
 
+@contextmanager
+def prepare(
+    rows: DataFrame, job: Job, increment: Increment | None = None, scan_once: bool = False
+) -> Iterator[Publication]:
+    """A publication whose two outputs are certain to see the same rows.
+
+    Files stay as they were listed, so each output simply scans them. Any other source is copied
+    to shared storage once, after the job has been checked against its schema. Neither a change to
+    the source nor a lost executor can then set the outputs at odds.
+    """
+    publication = Publication(validate(rows, job.roles), job, increment)
+    if reads_files(rows) and not scan_once:
+        yield publication
+    else:
+        with snapshot(rows) as copy:
+            yield Publication(validate(copy, job.roles), job, increment)
+
+
 def publish(rows: DataFrame, job: Job, table: str | None = None, *, scan_once: bool = False) -> Run:
     """Publish a frame: write its export, its error report and, last, its execution report.
 
     The order is fixed: exact duplicates go first, then raw values are validated, and only valid
     rows are cleansed. So `$5` is rejected rather than repaired, and rows that differ only in
-    padding are all published.
-
-    The export and the error report each scan `rows` and shuffle only their own share, so every
-    row is deduplicated once and nothing is cached. `rows` must therefore read the same both
-    times, as files do. For a source that may change, use `run_job` or `snapshot`.
+    padding are all published. Each output shuffles only its own rows, and nothing is cached.
 
     Args:
         table: The source's name in the execution report. By default it is the job's name.
-        scan_once: Cache the distinct rows instead of scanning twice. This pays when `rows` is
-            costly to compute.
+        scan_once: Compute `rows` only once even if they derive from files. Set it if they are
+            costly, random, or joined to a source that may change.
     """
     spark, summary_path = rows.sparkSession, job.execution_report_path
-    validation = validate(rows, job.roles)
-    publication = Publication(validation, job)
-    reports.retract_execution_report(spark, summary_path)
-    with cached(validation.distinct) if scan_once else nullcontext():
+    with prepare(rows, job, scan_once=scan_once) as publication:
+        reports.retract_execution_report(spark, summary_path)
         run = publication.write()
     reports.write_execution_report(spark, summary_path, table or job.name, run.counts, run.export)
     _log.info("Published %s: %s", run.export.path, run.counts)
@@ -107,10 +120,8 @@ def publish(rows: DataFrame, job: Job, table: str | None = None, *, scan_once: b
 
 def run_job(spark: SparkSession, source: Source, job: Job) -> Run:
     """Publish a file table or a database table. A database is read exactly once."""
-    file_format(job.output_format)
     if isinstance(source, FileTable):
         for output in (job.export_path, job.error_report_path):
             if lies_within(spark, source.path, output):
                 raise ValueError(f"Writing {output} would destroy the source; rename the job")
-    with source.open(spark) as rows:
-        return publish(rows, job, source.name)
+    return publish(source.read(spark), job, source.name)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftline.functions.columns import named, unused_name
+from siftline.functions.columns import named, type_of, unused_name
 from siftline.functions.dates import as_date, month_start
 from siftline.functions.numbers import money_total, sum_or_zero
 from siftline.operators.duplicates import COPIES, count_copies
@@ -14,11 +14,11 @@ _DESTINATIONS = ("exported", "rejected", "duplicate")
 
 def _monthly_totals(rows: DataFrame, time: str, money: str, **weights: Column) -> DataFrame:
     """Per month, `<name>_rows` and `<name>_total` for each named way of weighting the rows."""
-    month = month_start(as_date(named(time), rows.schema[time].dataType))
-    totals = []
+    month = month_start(as_date(named(time), type_of(rows, time)))
+    totals, money_type = [], type_of(rows, money)
     for name, weight in weights.items():
         totals.append(F.sum(weight).alias(f"{name}_rows"))
-        totals.append(money_total(named(money) * weight).alias(f"{name}_total"))
+        totals.append(money_total(named(money) * weight, money_type).alias(f"{name}_total"))
     return rows.groupBy(month.alias("month")).agg(*totals)
 
 
@@ -37,13 +37,16 @@ def reconcile(source: DataFrame, run: Run, time: str, money: str) -> DataFrame:
     in_source = _monthly_totals(
         count_copies(source, copies), time, money, source=F.col(copies), duplicate=F.col(copies) - 1
     )
-    in_export = _monthly_totals(run.export.read(spark), time, money, exported=F.lit(1))
+    # Cleansing may have turned the money into text.
+    money_type = type_of(source, money)
+    exported = run.export.read(spark).withColumn(money, named(money).try_cast(money_type))
+    in_export = _monthly_totals(exported, time, money, exported=F.lit(1))
     in_report = _monthly_totals(run.error_report.read(spark), time, money, rejected=F.lit(1))
 
     totals = []
     for name in ("source", *_DESTINATIONS):
         totals.append(sum_or_zero(f"{name}_rows").alias(f"{name}_rows"))
-        totals.append(money_total(f"{name}_total").alias(f"{name}_total"))
+        totals.append(money_total(F.col(f"{name}_total"), money_type).alias(f"{name}_total"))
     return (
         in_source.unionByName(in_export, allowMissingColumns=True)
         .unionByName(in_report, allowMissingColumns=True)

@@ -1,15 +1,13 @@
 """Tables and queries read over JDBC."""
 
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType, StructType
 
 from siftline.functions.columns import resolve_names
 from siftline.sources.connections import Connection
 from siftline.sources.ranges import KeySpan, choose_split_column, even_cuts, range_conditions
-from siftline.storage import snapshot
 
 DEFAULT_RANGES = 8
 
@@ -29,7 +27,8 @@ class DatabaseTable:
     Attributes:
         name: `table`, `schema.table` or a query in parentheses. It goes to the database as it is
             written, so it must come from someone who may run SQL there.
-        ranges: The most connections to use. With 1 the table is read by a single statement.
+        ranges: The most connections to use. They share no transaction, so use 1 on a table whose
+            split column may be updated during the extraction.
         split_column: The integer column to split by. By default it is chosen from the schema.
     """
 
@@ -48,21 +47,9 @@ class DatabaseTable:
         if column is None:
             return whole
         key = self.connection.quoted(column)
-        cuts = even_cuts(self._histogram(spark, key), self.ranges)
+        cuts = self._find_cuts(spark, key)
         return self._load(spark, self._relation, range_conditions(key, cuts)) if cuts else whole
 
-    def open(
-        self, spark: SparkSession, where: Column | None = None
-    ) -> AbstractContextManager[DataFrame]:
-        """Extract the table once, to shared storage, and serve that copy throughout a block.
-
-        Everything made from the copy describes the same rows, even if the table changes or an
-        executor is lost. The connections do not share a transaction, so use `ranges=1` on a table
-        whose split column may be updated during the extraction.
-        """
-        rows = self.read(spark)
-        return snapshot(rows if where is None else rows.where(where))
-
     @property
     def _relation(self) -> str:
         name = self.name.strip()
@@ -82,15 +69,16 @@ class DatabaseTable:
         url, properties = self.connection.url, self.connection.properties()
         return spark.read.jdbc(url, relation, predicates=conditions, properties=properties)
 
-    def _histogram(self, spark: SparkSession, key: str) -> list[KeySpan]:
+    def _find_cuts(self, spark: SparkSession, key: str) -> list[int]:
         """Have the database find the key's bounds, then count rows wherever they are dense.
 
         Equal steps between the bounds would not do: after one large jump in the keys, nearly all
         rows would fall into the first range and the last.
         """
-        keys = f"SELECT {key} AS k FROM {self._relation} WHERE {key} IS NOT NULL"
+        keys = f"SELECT {key} AS k FROM {self._relation}"
         spans = self._fetch_spans(spark, f"SELECT {_SPAN_COLUMNS} FROM ({keys}) split_keys")
-        crowded_rows = _CROWDED_SHARE * sum(span.rows for span in spans) / self.ranges
+        all_rows = sum(span.rows for span in spans)
+        crowded_rows = _CROWDED_SHARE * all_rows / self.ranges
         for _ in range(_MAX_HISTOGRAM_QUERIES):
             crowded = [span for span in spans if span.rows > crowded_rows and span.low < span.high]
             if not crowded:
@@ -98,7 +86,8 @@ class DatabaseTable:
             fullest = max(crowded, key=lambda span: span.rows)
             spans.remove(fullest)
             spans += self._divide(spark, key, fullest)
-        return spans
+        null_rows = max(all_rows - sum(span.rows for span in spans), 0)
+        return even_cuts(spans, self.ranges, null_rows)
 
     def _divide(self, spark: SparkSession, key: str, span: KeySpan) -> list[KeySpan]:
         width = (span.high - span.low) // (_STEPS_PER_RANGE * self.ranges) + 1
@@ -110,5 +99,5 @@ class DatabaseTable:
         return self._fetch_spans(spark, query)
 
     def _fetch_spans(self, spark: SparkSession, query: str) -> list[KeySpan]:
-        found = self._load(spark, f"({query}) key_spans").collect()
-        return [KeySpan(int(low), int(high), int(rows)) for low, high, rows in found if rows]
+        found = map(tuple, self._load(spark, f"({query}) key_spans").collect())
+        return [KeySpan(*map(int, span)) for span in found if None not in span]

@@ -1,10 +1,9 @@
 """Tables stored as files."""
 
 import posixpath
-from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
@@ -43,13 +42,6 @@ class FileTable:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return self._load(reader)
 
-    def open(
-        self, spark: SparkSession, where: Column | None = None
-    ) -> AbstractContextManager[DataFrame]:
-        """Rows that stay the same throughout a block, since Spark lists the files only once."""
-        rows = self.read(spark)
-        return nullcontext(rows if where is None else rows.where(where))
-
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         files = file_format(self.format)
         reader = reader.format(files.provider).options(**files.read_options)

@@ -43,16 +43,20 @@ def split_bounds(rows: DataFrame) -> DataFrame:
     )
 
 
-def even_cuts(spans: Sequence[KeySpan], ranges: int) -> list[int]:
-    """The keys at which to start a new range, so that up to `ranges` get similar row counts."""
-    total = sum(span.rows for span in spans)
-    starts: dict[int, int] = {}
-    rows_before = 0
+def even_cuts(spans: Sequence[KeySpan], ranges: int, null_rows: int = 0) -> list[int]:
+    """The keys at which to start a new range, so that up to `ranges` get similar row counts.
+
+    The rows without a key belong to the first range. Each range aims at an equal share of what is
+    left, so the others stay even where one frequent key overfills its own.
+    """
+    cuts: list[int] = []
+    in_range, left = null_rows, null_rows + sum(span.rows for span in spans)
     for span in sorted(spans):
-        middle_row = rows_before + span.rows // 2
-        starts.setdefault(middle_row * ranges // total, span.low)
-        rows_before += span.rows
-    return list(starts.values())[1:]
+        if in_range and in_range + span.rows / 2 > left / (ranges - len(cuts)):
+            cuts.append(span.low)
+            in_range, left = 0, left - in_range
+        in_range += span.rows
+    return cuts
 
 
 def range_conditions(key: str, cuts: Sequence[int]) -> list[str]:

@@ -15,7 +15,10 @@ from siftline.functions.columns import whole_row
 
 
 def batch_stamp() -> Column:
-    """When the current micro-batch began. Spark logs it, so a replayed batch gets the same."""
+    """The current micro-batch's identity: its start time, which Spark logs and reuses on replay.
+
+    Results depend only on stamps being different, so a clock that is set back does no harm.
+    """
     return F.unix_micros(F.current_timestamp())
 
 
@@ -42,19 +45,21 @@ def new_leaders(
 
     A tie goes to the earlier batch. Without `precedence` that leaves each key's first arrival.
     """
-    keys = [column.alias(f"key{index}") for index, column in enumerate(key)]
+    keys = [f"key{index}" for index in range(len(key))]
     stamped = stream.select(
-        *keys,
-        F.struct(*precedence, -batch_stamp()).alias("rank"),
+        *[column.alias(name) for column, name in zip(key, keys)],
+        F.struct(*precedence or [F.lit(0)]).alias("rank"),
         whole_row(stream.columns).alias("row"),
         batch_stamp().alias("stamp"),
     )
+    # The best rank is new only if every row that has it came in the current batch.
+    earliest, latest = F.struct("rank", -F.col("stamp")), F.struct("rank", "stamp")
     return (
-        stamped.groupBy(*stamped.columns[: len(keys)])
+        stamped.groupBy(*keys)
         .agg(
-            F.max_by(F.struct("row", "stamp"), "rank").alias("leader"),
-            F.max("stamp").alias("latest"),
+            F.max_by(F.struct("row", "stamp"), earliest).alias("leader"),
+            F.max(latest)["stamp"].alias("last_seen"),
         )
-        .where(F.col("leader.stamp") == F.col("latest"))
+        .where((F.col("leader.stamp") == batch_stamp()) & (F.col("last_seen") == batch_stamp()))
         .select("leader.row.*")
     )

@@ -10,9 +10,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siftline import Connection, Counts, DatabaseTable, Job, postgres, publish, run_job, sql_server
+from siftline import Connection, Counts, DatabaseTable, Job, postgres, run_job, sql_server
+from siftline.plans.publishing import prepare
 from siftline.sources.connections import connection_to
-from siftline.sources.ranges import choose_split_column
+from siftline.sources.ranges import KeySpan, choose_split_column, even_cuts
 from tests import samples
 from tests.compare import assert_rows
 from tests.plans import largest_partition_share
@@ -60,6 +61,13 @@ def test_choice_of_split_column(spark, schema, expected):
     assert choose_split_column(StructType.fromDDL(schema)) == expected
 
 
+def test_frequent_keys_and_nulls_get_a_range_to_themselves():
+    rare = [KeySpan(key, key, 1) for key in range(1, 10)]
+    assert even_cuts(rare, ranges=4, null_rows=100) == [1, 4, 7]
+    assert even_cuts([KeySpan(0, 0, 100), *rare], ranges=4) == [1, 4, 7]
+    assert even_cuts(rare, ranges=1) == even_cuts([], ranges=4) == []
+
+
 def test_ranges_are_even_despite_nulls_and_a_jump_in_the_keys(spark, database):
     number = F.col("id")
     key = F.when(number % 50 == 0, None).when(number < 3_000, number - 99).otherwise(number + 2**62)
@@ -113,9 +121,9 @@ def test_a_bad_table_or_connection_fails_before_writing(spark, database, tmp_pat
 
 def test_rows_inserted_during_a_run_are_in_none_of_its_outputs(spark, database, tmp_path):
     table = insert(samples.payments(spark), database)
-    late = [samples.payment(20), samples.payment(21, amount="n/a")]
-    with table.open(spark) as rows:
-        insert(samples.payments(spark, late), database)
-        run = publish(rows, Job("pay", str(tmp_path)))
+    late = samples.payments(spark, [samples.payment(20), samples.payment(21, amount="n/a")])
+    with prepare(table.read(spark), Job("pay", str(tmp_path))) as publication:
+        insert(late, database)
+        run = publication.write()
     assert run.counts == Counts(14, 4, 8, 2)
     assert (run.export.read(spark).count(), run.error_report.read(spark).count()) == (4, 8)

@@ -51,7 +51,7 @@ def test_an_output_without_rows_counts_as_zero(spark, tmp_path, rows):
     assert run.counts == Counts(len(rows), valid, len(rows) - valid, 0)
 
 
-def test_scan_once_reads_each_row_once_and_releases_its_cache(spark, tmp_path):
+def test_a_source_other_than_files_is_read_once(spark, tmp_path):
     reads = spark.sparkContext.accumulator(0)
 
     def counted(row):
@@ -59,9 +59,16 @@ def test_scan_once_reads_each_row_once_and_releases_its_cache(spark, tmp_path):
         return row
 
     rows = samples.payments(spark, spark.sparkContext.parallelize(samples.ROWS).map(counted))
-    assert publish(rows, Job("pay", str(tmp_path)), scan_once=True).counts == SAMPLE_COUNTS
+    assert publish(rows, Job("pay", str(tmp_path))).counts == SAMPLE_COUNTS
     assert reads.value == len(samples.ROWS)
-    assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
+def test_scan_once_keeps_the_outputs_of_unrepeatable_rows_consistent(spark, tmp_path):
+    ids = write_table(spark.range(2_000), str(tmp_path / "raw")).read(spark)
+    random_price = F.expr("double(reflect('java.lang.Math', 'random')) - 0.5")
+    run = publish(ids.withColumn("price", random_price), Job("pay", str(tmp_path)), scan_once=True)
+    outputs = [table.read(spark).select("id") for table in (run.export, run.error_report)]
+    assert_rows(outputs[0].union(outputs[1]), ids)
 
 
 @pytest.mark.parametrize(
@@ -93,12 +100,25 @@ def test_a_job_will_not_overwrite_its_own_source(spark, tmp_path):
     assert_rows(source.read(spark), samples.ROWS)
 
 
-def test_a_failed_run_does_not_leave_an_older_success_standing(spark, tmp_path):
+def failing(rows):
+    return rows.withColumn("note", F.raise_error("source lost").cast("string"))
+
+
+def test_a_failed_extraction_leaves_the_earlier_run_whole(spark, tmp_path):
+    job = Job("pay", str(tmp_path))
+    earlier = publish(samples.payments(spark), job)
+    with pytest.raises(Exception, match="source lost"):
+        publish(failing(spark.range(1)), job)
+    assert earlier.export.read(spark).count() == SAMPLE_COUNTS.valid_records
+    assert "Success" in Path(job.execution_report_path).read_text()
+
+
+def test_a_failed_write_does_not_leave_an_older_success_standing(spark, tmp_path):
     job = Job("pay", str(tmp_path))
-    publish(samples.payments(spark), job)
-    failing = spark.range(1).select(F.raise_error("source lost").cast("string").alias("note"))
+    rows = write_table(samples.payments(spark), str(tmp_path / "raw")).read(spark)
+    publish(rows, job)
     with pytest.raises(Exception, match="source lost"):
-        publish(failing, job)
+        publish(failing(rows), job)
     assert "Success" not in Path(job.execution_report_path).read_text()
 
 
