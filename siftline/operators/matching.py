@@ -1,18 +1,20 @@
 """Finding the records whose names are a few edits apart, without comparing all pairs.
 
-Two exact filters propose the pairs to measure, so none is missed.
-
-* Segments (Li, Deng, Wang and Feng, "Pass-Join", 2011). Cut a name into one more piece than there
-  may be edits; a near name then contains one of the pieces, close to its old place. This needs a
-  dozen signatures for each name, but a piece such as a common first name can be shared by many.
-* Deletions (Bocek, Hunt and Stiller, "Fast Similarity Search", 2007). Near names have a common
-  remainder after at most that many deletions from each. This needs many more signatures, but each
-  spans almost the whole name. It takes over wherever a segment is crowded.
+Cut a name into one more piece than there may be edits. A near name then contains one of those
+pieces, close to its old place (Li, Deng, Wang and Feng, "Pass-Join", 2011), so joining on pieces
+misses no pair.
+
+A piece such as a common first name can be shared by a crowd. Two near names that share it are
+still near without it, so the crowd drops that piece and is cut up again by what is left. This goes
+on until no piece is crowded, or so little is left that the whole crowd really is near.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siftline.frames import union_all
 from siftline.operators.skew import find_hot_keys, spread_join
 from siftline.storage import WorkFolder
 
@@ -26,8 +28,8 @@ def near_pairs(
 
     Args:
         records: A unique `id`, a `block` and a `name`. Nulls match nothing.
-        crowded_names: How many names may share a segment before deletions take over from it.
-            It bounds the work that a signature causes and has no effect on the result.
+        crowded_names: How many different names may share a piece before they are cut up again.
+            It bounds the comparisons that a piece causes and has no effect on the result.
 
     Returns:
         `id_a`, the greater `id_b`, `block` and the Levenshtein `distance`.
@@ -38,78 +40,72 @@ def near_pairs(
     repeated = names.where(F.col("count") > 1).select(
         "block", "name", F.col("name").alias("other"), F.lit(0).alias("distance")
     )
-    near = _near_names(names.drop("count"), max_edits, crowded_names, work)
-    return _with_ids(near.unionByName(repeated), records)
+    candidates = union_all(_candidates(names, max_edits, crowded_names, work))
+    return _with_ids(_measure(candidates, max_edits).distinct().unionByName(repeated), records)
 
 
-def _near_names(names: DataFrame, edits: int, crowded_names: int, work: WorkFolder) -> DataFrame:
-    segments = names.withColumn("signature", F.explode(_own_segments(edits)))
-    probes = names.withColumn("signature", F.explode(_segments_of_shorter_names(edits)))
-    crowded = work.store(
-        segments.groupBy("signature").count().where(F.col("count") > crowded_names).drop("count")
+def _candidates(
+    names: DataFrame, edits: int, crowded_names: int, work: WorkFolder
+) -> Iterator[DataFrame]:
+    """The names that share an uncrowded piece, for each level of cutting."""
+    whole = names.select(
+        "block", "name", F.col("name").alias("rest"), F.xxhash64("block").alias("signature")
     )
-    if crowded.isEmpty():
-        return _measure(probes.join(_as_other(segments), "signature"), edits).distinct()
-
-    hot = find_hot_keys(segments, "signature")
-    sparse = spread_join(segments, crowded, "signature", "left_anti", hot)
-    by_segment = spread_join(probes, _as_other(sparse), "signature", "inner", hot)
-
-    # A name's probes include its own segments, so this finds both sides of every crowded pair.
-    crowd = spread_join(probes, crowded, "signature", "left_semi", hot).select("block", "name")
-    remainders = _remainders(crowd.distinct(), edits)
-    by_deletion = remainders.join(_as_other(remainders), "signature")
-    return _measure(by_segment.unionByName(by_deletion), edits).distinct()
-
-
-def _segment(length: Column, piece: int, pieces: int, shift: int = 0) -> Column:
-    """The signature of one piece of a name of this length, read `shift` places further on."""
-    start, end = ((length * boundary / pieces).cast("int") for boundary in (piece, piece + 1))
-    text = F.substring("name", start + (shift + 1), end - start)
-    return F.xxhash64("block", length, F.lit(piece), text)
-
-
-def _own_segments(edits: int) -> Column:
-    return F.array(*[_segment(F.length("name"), piece, edits + 1) for piece in range(edits + 1)])
-
-
-def _segments_of_shorter_names(edits: int) -> Column:
-    """The segments that a near name of the same or a smaller length could have.
-
-    Some untouched piece has no more edits before it than pieces before it, and likewise behind
-    it. That limits how far it can have moved, as seen from either end of the name.
+    sought = whole.withColumn("longer_by", F.lit(0))
+    seeking = whole.withColumn("longer_by", F.explode(F.sequence(F.lit(0), F.lit(edits))))
+    while True:
+        pieces, probes = _cut(sought, edits, shifted=False), _cut(seeking, edits, shifted=True)
+        sharers = pieces.where(F.length("rest") > edits).groupBy("signature").count()
+        crowded = work.store(sharers.where(F.col("count") > crowded_names).select("signature"))
+        if crowded.isEmpty():
+            yield probes.join(_as_other(pieces), "signature")
+            return
+        hot = find_hot_keys(probes, "signature")
+        uncrowded = spread_join(pieces, crowded, "signature", "left_anti", hot)
+        yield spread_join(probes, _as_other(uncrowded), "signature", "inner", hot)
+        sought = work.store(spread_join(pieces, crowded, "signature", "left_semi", hot))
+        seeking = work.store(spread_join(probes, crowded, "signature", "left_semi", hot))
+
+
+def _cut(names: DataFrame, edits: int, shifted: bool) -> DataFrame:
+    """One row for each piece of `rest`, which leaves `rest` and is hashed into `signature`.
+
+    The cuts are those of a partner that is shorter by `longer_by`. With `shifted`, a piece is also
+    read wherever edits may have moved it. Some untouched piece has no more edits before it than
+    pieces before it, and likewise behind it, which keeps those places few.
     """
-    signatures = [
-        _segment(F.length("name") - shorter_by, piece, edits + 1, shift)
-        for shorter_by in range(edits + 1)
-        for piece in range(edits + 1)
-        for shift in range(-piece, piece + 1)
-        if abs(shorter_by - shift) <= edits - piece
+    places = [
+        F.struct(F.lit(number).alias("piece"), F.lit(offset).alias("shift"))
+        for number in range(edits + 1)
+        for offset in (range(-number, number + 1) if shifted else [0])
     ]
-    return F.array(*signatures)
-
-
-def _remainders(names: DataFrame, edits: int) -> DataFrame:
-    """Each name with a signature for each way to delete up to `edits` of its characters."""
-    rests = names.withColumns({"rest": F.col("name"), "place": F.lit(1)})
-    for _ in range(edits):
-        # Places only move right, which avoids repeats. The place past the end deletes nothing.
-        rests = rests.withColumn("place", F.explode(F.sequence("place", F.length("rest") + 1)))
-        rests = rests.withColumn("rest", F.overlay("rest", F.lit(""), "place", 1))
-    return rests.select("block", "name", F.xxhash64("block", "rest").alias("signature"))
+    piece, shift, longer_by = F.col("piece"), F.col("shift"), F.col("longer_by")
+    length = F.length("rest") - longer_by
+    start, end = ((length * bound / (edits + 1)).cast("int") for bound in (piece, piece + 1))
+    position, size = start + shift + 1, end - start
+    signature = F.xxhash64("signature", length, piece, F.substring("rest", position, size))
+    return (
+        names.select("*", F.inline(F.array(*places)))
+        .where((F.abs(longer_by - shift) <= edits - piece) & (length >= 0) & (position >= 1))
+        .withColumns({"signature": signature, "rest": F.overlay("rest", F.lit(""), position, size)})
+        .drop("piece", "shift")
+    )
 
 
-def _as_other(signed: DataFrame) -> DataFrame:
-    return signed.withColumnsRenamed({"block": "other_block", "name": "other"})
+def _as_other(pieces: DataFrame) -> DataFrame:
+    # Spark's size estimate overlooks that each name has become many rows, and would broadcast them.
+    return pieces.select(
+        "signature", F.col("block").alias("other_block"), F.col("name").alias("other")
+    ).hint("merge")
 
 
 def _measure(candidates: DataFrame, edits: int) -> DataFrame:
     """Keep the candidates that are near, each in one direction: the longer or later name first."""
     name, other = F.col("name"), F.col("other")
-    longer_by = F.length(name) - F.length(other)
-    in_order = (longer_by > 0) | ((longer_by == 0) & (name > other))
+    in_order = (F.col("longer_by") > 0) | (name > other)
     return (
         candidates.where((F.col("block") == F.col("other_block")) & in_order)
+        .where(F.length(name) - F.length(other) == F.col("longer_by"))
         .select("block", name, other, F.levenshtein(name, other, edits).alias("distance"))
         .where(F.col("distance") >= 0)
     )

@@ -1,6 +1,7 @@
 """Joins that stay balanced when a few keys hold much of a table."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,10 @@ from siftline.functions.columns import all_named, as_names, type_of, unused_name
 SAMPLE_FRACTION = 0.01
 MIN_HOT_ROWS = 20_000
 MAX_HOT_KEYS = 1_000
+_SALTS_PER_PARTITION = 8
+
+# The number of salts for each hot key, by the key's fingerprint.
+HotKeys = Mapping[int, int]
 
 
 def _key_types(rows: DataFrame, key: str | Sequence[str]) -> list[DataType]:
@@ -24,16 +29,14 @@ def _fingerprint(rows: DataFrame, key: str | Sequence[str]) -> Column:
     return F.xxhash64(*[column.cast(kind) for column, kind in zip(columns, _key_types(rows, key))])
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def find_hot_keys(rows: DataFrame, key: str | Sequence[str]) -> list[int]:
-    """Fingerprints of the keys that would each fill over half of a shuffle partition.
+def find_hot_keys(rows: DataFrame, key: str | Sequence[str]) -> HotKeys:
+    """The keys that would each fill over half of a shuffle partition.
 
     They are estimated from a sample of the key columns. That only steers where rows go, so a miss
-    costs time and never changes a result.
+    costs time and never changes a result. Beyond the `MAX_HOT_KEYS` largest, the remaining skew is
+    slight and is left to adaptive execution.
     """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     largest = (
         rows.sample(SAMPLE_FRACTION, seed=0)
         .select(_fingerprint(rows, key).alias("fingerprint"))
@@ -42,14 +45,16 @@ def find_hot_keys(rows: DataFrame, key: str | Sequence[str]) -> list[int]:
         .orderBy(F.desc("hits"))
         .take(MAX_HOT_KEYS + 1)
     )
-    sampled = largest[0].hits if largest else 0
-    threshold = max(sampled / (2 * _shuffle_partitions(rows)), MIN_HOT_ROWS * SAMPLE_FRACTION)
-    return [
-        row.fingerprint for row in largest if row.fingerprint is not None and row.hits > threshold
-    ]
+    hits_per_partition = largest[0].hits / partitions if largest else 0
+    threshold = max(hits_per_partition / 2, MIN_HOT_ROWS * SAMPLE_FRACTION)
+    return {
+        row.fingerprint: math.ceil(_SALTS_PER_PARTITION * row.hits / hits_per_partition)
+        for row in largest
+        if row.fingerprint is not None and row.hits > threshold
+    }
 
 
-def has_hot_key(rows: DataFrame, key: str | Sequence[str], hot_keys: Sequence[int]) -> Column:
+def has_hot_key(rows: DataFrame, key: str | Sequence[str], hot_keys: HotKeys) -> Column:
     """Whether a row's key is among those that `find_hot_keys` found."""
     return _fingerprint(rows, key).isin(list(hot_keys)) if hot_keys else F.lit(False)
 
@@ -59,12 +64,14 @@ def spread_join(
     right: DataFrame,
     key: str | Sequence[str],
     how: str = "inner",
-    hot_keys: Sequence[int] | None = None,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """The result of `left.join(right, key, how)`, with the left side's hot keys spread out.
 
     Left rows of a hot key are salted with the partition they come from, which is the same when a
-    lost task runs again. Only the right rows of those keys are repeated, once for each salt.
+    lost task runs again. The right rows of that key are repeated for each of its salts. Keys get
+    salts in proportion to their rows, so all of them together have a few for each partition.
+
     Pass `hot_keys` if they are known, or cheaper to find in another frame than in `left`.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
@@ -77,10 +84,10 @@ def spread_join(
     if not hot_keys:
         return left.join(right, names, how)
 
-    salt = unused_name("salt", left.columns + right.columns)
-    salt_count = 4 * _shuffle_partitions(left)
+    salts_by_key = F.map_from_arrays(F.lit(list(hot_keys)), F.lit(list(hot_keys.values())))
     is_hot = has_hot_key(left, names, hot_keys)
-    one_salt = F.when(is_hot, F.spark_partition_id() % salt_count).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salt_count - 1).otherwise(0)))
-    salted, repeated = left.withColumn(salt, one_salt), right.withColumn(salt, every_salt)
+    salts = F.when(is_hot, salts_by_key[_fingerprint(left, names)]).otherwise(1)
+    salt = unused_name("salt", left.columns + right.columns)
+    salted = left.withColumn(salt, F.spark_partition_id() % salts)
+    repeated = right.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*names, salt], how).drop(salt)

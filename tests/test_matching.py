@@ -26,7 +26,7 @@ def edit_distance(a, b):
 @pytest.mark.parametrize(
     ("max_edits", "crowded_names"), [(2, 1_000), (2, 5), (2, 0), (1, 5), (3, 5), (0, 5)]
 )
-def test_no_near_pair_is_missed_by_either_filter(spark, max_edits, crowded_names):
+def test_no_near_pair_is_missed_however_often_names_are_cut(spark, max_edits, crowded_names):
     rng = random.Random(0)
     records = [
         (number, number % 2, "".join(rng.choices("ab🙂", k=rng.randrange(11))))
@@ -49,6 +49,15 @@ def test_long_names_are_compared_to_their_end(spark):
     assert_rows(near_pairs(frame), [(1, 2, 0, 2)])
 
 
+def test_a_crowd_with_one_long_prefix_is_not_compared_pair_by_pair(spark):
+    prefix = "THE TRUSTEES OF THE STAFF PENSION FUND OF "
+    crowd = spark.range(30_000).select(
+        "id", F.lit(0).alias("block"), F.concat(F.lit(prefix), F.md5(F.hex("id"))).alias("name")
+    )
+    misspelt = crowd.where("id = 7").selectExpr("-1L", "block", "replace(name, 'STAFF', 'STAF')")
+    assert_rows(near_pairs(crowd.union(misspelt)), [(-1, 7, 0, 1)])
+
+
 def test_components_of_a_long_chain_a_star_and_random_links(spark):
     rng = random.Random(0)
     links = [

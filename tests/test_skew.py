@@ -35,6 +35,12 @@ def test_no_task_gets_the_whole_hot_key(facts, master):
     assert largest_partition_share(spread_join(facts, master, "key", "left")) < 0.2
 
 
+def test_many_hot_keys_share_one_budget_of_salts(spark, set_conf):
+    set_conf("spark.sql.shuffle.partitions", "2000")
+    salts = find_hot_keys(spark.range(3_000_000).selectExpr("id % 50 AS key"), "key")
+    assert len(salts) == 50 and sum(salts.values()) < 9 * 2000
+
+
 def test_joins_that_would_repeat_rows_are_refused(facts, master):
     with pytest.raises(ValueError, match="full"):
         spread_join(facts, master, "key", "full")
