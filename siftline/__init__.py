@@ -1,32 +1,40 @@
 """Turn raw tables into datasets that are fit to publish, with Apache Spark."""
 
 from siftline.operators.cleansing import cleanse
+from siftline.operators.corrections import CorrectionLayout
 from siftline.operators.roles import Roles
 from siftline.operators.validation import Counts, Validation, validate
+from siftline.plans.corrections import merge_into
+from siftline.plans.incremental import IncrementalLoad
 from siftline.plans.job import Job
 from siftline.plans.publishing import Run, publish, run_job
 from siftline.plans.requests import Request, run_requests
 from siftline.sources.connections import Connection, postgres, sql_server
 from siftline.sources.database import DatabaseTable
 from siftline.sources.files import FileTable
-from siftline.storage import snapshot
+from siftline.streaming.publishing import PublishingStream
+from siftline.streaming.runtime import Schedule
 
 __all__ = [
     "Connection",
+    "CorrectionLayout",
     "Counts",
     "DatabaseTable",
     "FileTable",
+    "IncrementalLoad",
     "Job",
+    "PublishingStream",
     "Request",
     "Roles",
     "Run",
+    "Schedule",
     "Validation",
     "cleanse",
+    "merge_into",
     "postgres",
     "publish",
     "run_job",
     "run_requests",
-    "snapshot",
     "sql_server",
     "validate",
 ]

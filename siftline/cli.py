@@ -99,7 +99,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("siftline").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("siftline").getOrCreate()
+    spark = SparkSession.builder.appName("siftline").config("spark.ui.enabled", False).getOrCreate()
 
     source = source_from(arguments)
     roles = Roles(**{role: getattr(arguments, role) for role in _ROLE_NAMES})

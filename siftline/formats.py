@@ -18,12 +18,11 @@ _FULL_PRECISION_TIMES = {
 }
 _JSON_CELLS = {**_FULL_PRECISION_TIMES, "ignoreNullFields": "false"}
 
-# CSV as in RFC 4180, with padding kept. Null is an empty field and empty text is `""`.
+# CSV quoted as in RFC 4180, with padding kept. Null is an empty field and empty text is `""`.
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -96,7 +95,7 @@ class FileFormat:
 FORMATS = {
     "csv": FileFormat(
         "csv",
-        write_options={**_CSV_DIALECT, **_FULL_PRECISION_TIMES},
+        write_options={**_CSV_DIALECT, **_FULL_PRECISION_TIMES, "lineSep": "\n"},
         read_options={
             **_CSV_DIALECT,
             "timeZone": "UTC",

@@ -93,19 +93,22 @@ def _cut(names: DataFrame, edits: int, shifted: bool) -> DataFrame:
 
 
 def _as_other(pieces: DataFrame) -> DataFrame:
+    others = pieces.select("signature", "block", "name", "rest")
     # Spark's size estimate overlooks that each name has become many rows, and would broadcast them.
-    return pieces.select(
-        "signature", F.col("block").alias("other_block"), F.col("name").alias("other")
-    ).hint("merge")
+    return others.toDF("signature", "other_block", "other", "other_rest").hint("merge")
 
 
 def _measure(candidates: DataFrame, edits: int) -> DataFrame:
-    """Keep the candidates that are near, each in one direction: the longer or later name first."""
-    name, other = F.col("name"), F.col("other")
-    in_order = (F.col("longer_by") > 0) | (name > other)
+    """Keep the candidates that are near, each in one direction: the longer or later name first.
+
+    What is left of the names is measured first. It is short, and rules out most candidates.
+    """
+    name, other, longer_by = F.col("name"), F.col("other"), F.col("longer_by")
+    in_order = (longer_by > 0) | (name > other)
     return (
         candidates.where((F.col("block") == F.col("other_block")) & in_order)
-        .where(F.length(name) - F.length(other) == F.col("longer_by"))
+        .where(F.levenshtein("rest", "other_rest", edits) >= 0)
+        .where(F.length(name) - F.length(other) == longer_by)
         .select("block", name, other, F.levenshtein(name, other, edits).alias("distance"))
         .where(F.col("distance") >= 0)
     )

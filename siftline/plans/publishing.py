@@ -119,7 +119,7 @@ def publish(rows: DataFrame, job: Job, table: str | None = None, *, scan_once: b
 
 
 def run_job(spark: SparkSession, source: Source, job: Job) -> Run:
-    """Publish a file table or a database table. A database is read exactly once."""
+    """Publish a file table or a database table. A database table is extracted only once."""
     if isinstance(source, FileTable):
         for output in (job.export_path, job.error_report_path):
             if lies_within(spark, source.path, output):

@@ -46,30 +46,37 @@ COLUMNS = {
 
 
 def union(selects: Iterable[str]) -> str:
+    """The rows of all the statements."""
     return "\nUNION ALL\n".join(f"({select})" for select in selects)
 
 
 def trimmed(text: str) -> str:
+    """A text without outer spaces. DuckDB's default would strip no-break spaces too."""
     return f"trim({text}, ' ')"
 
 
 def upper(text: str) -> str:
+    """A text in upper case. DuckDB alone would turn `ß` into a capital sharp s."""
     return f"upper(replace({text}, 'ß', 'SS'))"
 
 
 def money_text(text: str) -> str:
+    """A value as text with only capitals, digits, points and minus signs."""
     return f"regexp_replace(CAST({text} AS VARCHAR), '[^A-Z0-9.-]', '', 'g')"
 
 
 def is_number(text: str) -> str:
+    """Whether a text is a plain number."""
     return f"regexp_matches({text}, '{_NUMBER}')"
 
 
 def number(text: str) -> str:
+    """The value of a plain number; null for any other text."""
     return f"TRY_CAST(regexp_extract({text}, '{_NUMBER}', 1) AS DOUBLE)"
 
 
 def date(text: str) -> str:
+    """The day that a text names; null if it is unreadable."""
     year, month, day = (
         f"TRY_CAST(regexp_extract({text}, '{_DATE}', {group}) AS INTEGER)" for group in (1, 2, 3)
     )
@@ -78,26 +85,32 @@ def date(text: str) -> str:
 
 
 def is_unreadable(text: str) -> str:
+    """Whether a text is there but names no day."""
     return f"({text} IS NOT NULL AND {date(text)} IS NULL)"
 
 
 def is_missing(text: str) -> str:
+    """Whether a value is null, empty or all spaces."""
     return f"coalesce({trimmed(f'CAST({text} AS VARCHAR)')}, '') = ''"
 
 
 def utc_day(instant: str) -> str:
+    """The UTC day of an instant."""
     return f"CAST(make_timestamp(epoch_us({instant})) AS DATE)"
 
 
 def utc_month(instant: str) -> str:
+    """The first day of an instant's UTC month."""
     return f"CAST(date_trunc('month', {utc_day(instant)}) AS DATE)"
 
 
 def total(money: str) -> str:
+    """Aggregate: a sum of money, zero if there is none."""
     return f"CAST(coalesce(sum({money}), 0) AS DECIMAL(38, 2))"
 
 
 def calendar(day: str) -> str:
+    """The five calendar columns of a date."""
     parts = ("Year", "Month", "Quarter", "Week", "Day")
     return ", ".join(f'CAST({part.lower()}({day}) AS INTEGER) AS "{part}"' for part in parts)
 
@@ -173,14 +186,17 @@ def checked(table: str) -> str:
 
 
 def valid(table: str) -> str:
+    """A table's distinct valid rows."""
     return f"(SELECT {', '.join(COLUMNS[table])} FROM {checked(table)} WHERE is_valid)"
 
 
 def invalid(table: str) -> str:
+    """A table's distinct invalid rows, with their reasons."""
     return f"(SELECT * EXCLUDE (copies, is_valid) FROM {checked(table)} WHERE NOT is_valid)"
 
 
 def cleansed_transactions(rows: str) -> str:
+    """Rows with the columns of a transaction, cleansed."""
     return f"""(
         SELECT *, {calendar("transaction_date")} FROM (
             SELECT transaction_id, account_id, {trimmed("customer_id")} AS customer_id,

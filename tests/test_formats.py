@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from siftline import FileTable
 from siftline.formats import FORMATS
 from siftline.sinks.tables import Increment, write_increment, write_table
 from tests import odd_tables
@@ -73,6 +74,12 @@ def test_other_programs_can_read_the_csv(spark, tmp_path):
         assert list(csv.reader(file)) == [["a", "b"], *rows]
 
 
+def test_csv_from_windows_programs_can_be_read(spark, tmp_path):
+    (tmp_path / "raw.csv").write_bytes(b'id,amount\r\n1,"2,5"\r\n2,7\r\n3,\r\n')
+    rows = FileTable(str(tmp_path / "raw.csv"), "csv").read(spark)
+    assert_rows(rows.select("id", "amount"), [("1", "2,5"), ("2", "7"), ("3", None)])
+
+
 def test_parquet_is_snappy_and_avro_is_avro(spark, tmp_path):
     for name in ("parquet", "avro"):
         write_table(spark.range(9).coalesce(1), str(tmp_path / name), name)
