@@ -122,7 +122,8 @@ def score_rows(
         matched = matched.join(F.broadcast(level), group, "left")
         choices.append(choice)
     chosen = F.coalesce(*choices, norms.where(F.col("depth") == 0).select("norms").scalar())
-    deviations = F.array(*[signal.deviation(chosen[i]) for i, signal in enumerate(signals)])
+    matched = matched.withColumn("_norms", chosen)
+    deviations = F.array(*[s.deviation(F.col("_norms")[i]) for i, s in enumerate(signals)])
 
     found = F.col("_deviations")
     distance = F.sqrt(sum(found[index] ** 2 for index in range(len(signals))))
@@ -143,6 +144,6 @@ def _rank_by_score(scored: DataFrame) -> DataFrame:
     rank = F.coalesce(F.sum("count").over(higher), F.lit(0)) + 1
     histogram = scored.groupBy("anomaly_score").count().limit(_POSSIBLE_SCORES)
     ranks = histogram.select("anomaly_score", rank.alias("anomaly_rank"))
-    return scored.join(F.broadcast(ranks), "anomaly_score").select(
+    return scored.join(F.broadcast(ranks), "anomaly_score", "left").select(
         *all_named(scored.columns), "anomaly_rank"
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from siftline.functions.columns import all_named, named, type_of
@@ -21,24 +21,63 @@ def calendar_totals(published: DataFrame, per: str, money: str, customer: str) -
     """For each value of `per`, totals by month, quarter, year and overall.
 
     Returns `per`, `grain`, the three calendar columns, `row_count`, `<money>_sum` and the exact
-    `customer_count`. Customers are part of the first grouping, so even the overall totals of the
-    largest group are spread over all tasks.
+    `customer_count`. Rows are condensed before they are repeated for each grain, and customers
+    stay in the grouping until they are counted, so even the largest group is spread over all tasks.
     """
-    group, holder = named(per), named(customer)
-    levels = [[group, holder, *_PERIODS[:depth]] for depth in range(len(_PERIODS) + 1)]
-    grain = (
+    rows = published.select(named(per), named(money), named(customer), *_PERIODS)
+    rows = rows.toDF("group", "money", "customer", *_PERIODS)
+    money_sum = money_total(F.col("money_sum"), type_of(published, money))
+    sums = _at_each_grain(totals_by(rows, ["group", *_PERIODS], "money"), ["group"]).agg(
+        _grain(), F.sum("row_count").alias("row_count"), money_sum.alias("money_sum")
+    )
+    return (
+        sums.unionByName(_customer_counts(rows), allowMissingColumns=True)
+        .groupBy(F.col("group").alias(per), "grain", *_PERIODS)
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            money_sum.alias(f"{money}_sum"),
+            F.sum("customers").alias("customer_count"),
+        )
+    )
+
+
+def _at_each_grain(rows: DataFrame, keys: list[str]) -> GroupedData:
+    levels = [[*keys, *_PERIODS[:depth]] for depth in range(len(_PERIODS) + 1)]
+    return rows.groupingSets(levels, *keys, *_PERIODS)
+
+
+def _grain() -> Column:
+    return (
         F.when(F.grouping("Year") == 1, "all")
         .when(F.grouping("Quarter") == 1, "year")
         .when(F.grouping("Month") == 1, "quarter")
         .otherwise("month")
+        .alias("grain")
+    )
+
+
+def _customer_counts(rows: DataFrame) -> DataFrame:
+    """Numbers of `customers` that add up to the different customers of each period.
+
+    A customer's year shrinks to a bit for each active month, with bit 0 for an unknown one. There
+    are only a few thousand such patterns, so it is these that get repeated for each period.
+    """
+    month_bit = F.expr("shiftleft(1, coalesce(Month, 0))")
+    activity = rows.groupBy("group", "customer", "Year").agg(F.bit_or(month_bit).alias("pattern"))
+    # Asking for the pattern here too lets both uses of `activity` share one scan and shuffle.
+    active = F.count_distinct(F.when(F.col("pattern") != 0, F.col("customer")))
+    overall = activity.groupBy("group").agg(F.lit("all").alias("grain"), active.alias("customers"))
+    month = F.nullif("bit", F.lit(0))
+    active_months = (
+        activity.groupBy("group", "Year", "pattern")
+        .agg(F.count("customer").alias("customers"))
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(12))))
+        .where(F.getbit("pattern", "bit") == 1)
+        .withColumns({"Month": month, "Quarter": F.ceil(month / 3).cast("int")})
     )
     return (
-        published.groupingSets(levels, group, holder, *_PERIODS)
-        .agg(grain.alias("grain"), F.count("*").alias("_rows"), F.sum(named(money)).alias("_money"))
-        .groupBy(group, "grain", *_PERIODS)
-        .agg(
-            F.sum("_rows").alias("row_count"),
-            money_total(F.col("_money"), type_of(published, money)).alias(f"{money}_sum"),
-            F.count(holder).alias("customer_count"),
-        )
+        _at_each_grain(active_months, ["group", "pattern"])
+        .agg(_grain(), F.max("customers").alias("customers"))
+        .where(F.col("grain") != "all")
+        .unionByName(overall, allowMissingColumns=True)
     )
