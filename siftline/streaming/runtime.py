@@ -11,12 +11,11 @@ from siftline.storage import WorkFolder
 
 BATCH_COLUMN = "batch_no"
 
-# The state outgrows the heap, so it lives on disk and each batch uploads only its changes.
+# The state outgrows the heap, so it lives on disk. Counting its rows would cost a read per write.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
