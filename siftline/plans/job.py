@@ -7,8 +7,10 @@ from dataclasses import KW_ONLY, dataclass
 
 from pyspark.sql import DataFrame
 
+from siftline.functions.columns import resolve_names
 from siftline.operators.cleansing import cleanse
 from siftline.operators.roles import DEFAULT_ROLES, Roles
+from siftline.sources.files import FileTable
 
 # Runs of the characters that may not appear in the name of an output.
 _UNSAFE_IN_NAMES = re.compile(r"[^a-zA-Z0-9_-]+")
@@ -62,6 +64,12 @@ class Job:
         """Cleanse rows with this job's roles and options."""
         return cleanse(rows, self.roles, fold_case=self.fold_case, keep_numeric=self.keep_numeric)
 
+    def export_of(self, rows: DataFrame) -> FileTable:
+        """The table that earlier runs of this job made of raw rows like these. Nothing is read."""
+        schema = self.cleanse(rows).schema
+        partitions = resolve_names(self.partition_by, schema.names)
+        return FileTable(self.export_path, self.output_format, schema, partitions)
+
     @property
     def _stem(self) -> str:
         return _UNSAFE_IN_NAMES.sub("_", self.name).strip("_") or _FALLBACK_NAME

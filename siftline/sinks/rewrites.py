@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from siftline import storage
 from siftline.formats import file_format
-from siftline.frames import no_rows
+from siftline.frames import no_rows, reads_files
 from siftline.functions.columns import all_named, any_of, named, quoted
 from siftline.operators.skew import find_hot_keys, spread_join
 from siftline.sinks.tables import replace_partitions, write_table
@@ -34,13 +34,16 @@ def replace_keys(table: FileTable, key: str, keys: DataFrame, new_rows: DataFram
     The new content of the partitions concerned is staged in full before any of them is replaced,
     and the next call completes a replacement that was cut short. No stop can therefore lose rows,
     and if `keys` covers the new rows, repeating a call changes nothing. Only one caller at a time
-    may rewrite a table.
+    may rewrite a table. New rows get null for a partition column they lack, such as `run_no`.
     """
-    if not table.partition_by:
-        raise ValueError(f"{table.path} must be partitioned to be rewritten in parts")
+    if not table.partition_by or table.schema is None:
+        raise ValueError(f"{table.path} must be partitioned and have its schema to be rewritten")
     spark = keys.sparkSession
     finish_stopped_rewrite(spark, table)
+    _check_layout(spark, table)
 
+    unset = [name for name in table.partition_by if name not in new_rows.columns]
+    new_rows = new_rows.withColumns({n: F.lit(None).cast(table.schema[n].dataType) for n in unset})
     current, keys = table.read(spark), keys.select(named(key))
     hot_keys = find_hot_keys(current, key)
     marked = spread_join(current, keys.withColumn("_leaves", F.lit(True)), key, "left", hot_keys)
@@ -65,6 +68,21 @@ def finish_stopped_rewrite(spark: SparkSession, table: FileTable) -> None:
         _log.warning("Completed a stopped rewrite; %s is no longer needed", staged.path)
 
 
+def _as_stored(spark: SparkSession, table: FileTable) -> DataFrame:
+    """The table as Spark finds it: the columns in its files, then those named by its subfolders."""
+    files = file_format(table.format)
+    schema = files.stored_schema(table.schema)
+    return spark.read.load(table.path, files.provider, schema, partitionOverwriteMode="static")
+
+
+def _check_layout(spark: SparkSession, table: FileTable) -> None:
+    """Refuse subfolders other than the declared ones, which a rewrite would mix with its own."""
+    stored, declared = _as_stored(spark, table), list(table.partition_by)
+    expected = [name for name in table.schema.names if name not in declared] + declared
+    if reads_files(stored) and stored.columns != expected:
+        raise ValueError(f"The subfolders of {table.path} are not those of {declared}")
+
+
 def _partitions_concerned(
     marked: DataFrame, new_rows: DataFrame, partition_by: Sequence[str]
 ) -> tuple[list[Partition], list[Partition]]:
@@ -105,11 +123,9 @@ def _stage_and_replace(rows: DataFrame, table: FileTable) -> None:
 
 def _overwrite_with_no_rows(spark: SparkSession, table: FileTable, partition: Partition) -> None:
     """A dynamic overwrite skips a partition that gets no rows, so this one is named outright."""
-    files = file_format(table.format)
-    schema = files.stored_schema(table.schema)
-    target = spark.read.load(table.path, files.provider, schema, partitionOverwriteMode="static")
+    target = _as_stored(spark, table)
     values = {f"value{index}": value for index, value in enumerate(partition)}
     spec = ", ".join(f"{quoted(name)} = :{mark}" for name, mark in zip(table.partition_by, values))
-    nothing = no_rows(spark, [field for field in schema if field.name not in table.partition_by])
+    nothing = no_rows(spark, [f for f in target.schema if f.name not in table.partition_by])
     statement = f"INSERT OVERWRITE {{target}} PARTITION ({spec}) SELECT * FROM {{nothing}}"
     spark.sql(statement, values, target=target, nothing=nothing)

@@ -50,9 +50,7 @@ class PublishingStream:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows published so far."""
-        cleansed = self.job.cleanse(no_rows(spark, self.schema)).schema
-        export = FileTable(self.job.export_path, self.job.output_format, cleansed)
-        return _written_so_far(spark, export)
+        return _written_so_far(spark, self.job.export_of(no_rows(spark, self.schema)))
 
     def read_quarantine(self, spark: SparkSession) -> DataFrame:
         """The rows rejected so far, with their reasons."""

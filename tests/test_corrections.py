@@ -1,6 +1,7 @@
 """Merging corrections into a stored table, and working off an error report."""
 
 import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,9 @@ import pytest
 from siftline import Job, publish, validate
 from siftline.operators.corrections import CorrectionLayout
 from siftline.plans.corrections import merge_into, replay_report
+from siftline.plans.publishing import Publication
 from siftline.sinks import rewrites
+from siftline.sinks.tables import Increment
 from tests import samples
 from tests.compare import assert_rows
 from tests.samples import payment, replacement, void
@@ -88,6 +91,23 @@ def test_a_table_can_be_emptied_and_filled_again(spark, tmp_path):
     assert_rows(essentials(spark, table), [(1, "1", 2024)])
 
 
+def test_a_table_can_be_found_again_from_its_job_but_not_under_another_layout(spark, job):
+    raw, corrections = samples.payments(spark, PUBLISHED), samples.corrections(spark, CORRECTIONS)
+    publish(raw, job)
+    with pytest.raises(ValueError, match="subfolders"):
+        merge_into(replace(job, partition_by="Month").export_of(raw), corrections, LAYOUT, job)
+    merge_into(job.export_of(raw), corrections, LAYOUT, job)
+    assert_rows(essentials(spark, job.export_of(raw)), MERGED)
+
+
+def test_a_table_that_grew_by_runs_can_be_corrected(spark, job):
+    validation = validate(samples.payments(spark, PUBLISHED))
+    table = Publication(validation, job, Increment("run_no", 1)).write().export
+    merge_into(table, samples.corrections(spark, CORRECTIONS), LAYOUT, job)
+    assert_rows(essentials(spark, table), MERGED)
+    assert_rows(table.read(spark).where("run_no IS NULL").select("transaction_id"), [(2,), (5,)])
+
+
 def test_an_unpartitioned_table_is_refused(spark, tmp_path):
     job = Job("pay", str(tmp_path), "parquet")
     table = publish(samples.payments(spark, PUBLISHED), job).export

@@ -87,6 +87,15 @@ def test_a_bad_job_names_its_fault_and_writes_nothing(spark, tmp_path, fault):
     assert visible(tmp_path) == []
 
 
+@pytest.mark.parametrize("output_format", ["csv", "parquet"])
+def test_awkward_names_and_maps_pass_through_the_whole_job(spark, tmp_path, output_format):
+    schema = "`Acct.ID` int, `Limit, AMOUNT` int, copies int, row map<string,int>"
+    rows = spark.createDataFrame([(1, 5, 7, {"a": 1})] * 2 + [(2, -5, 7, {})], schema)
+    run = publish(rows, Job("pay", str(tmp_path), output_format, "acct.id"))
+    assert_rows(run.export.read(spark), [(1, "5", 7, {"a": 1})])
+    assert_rows(run.error_report.read(spark), [(2, -5, 7, {}, "Negative amounts")])
+
+
 def test_names_that_avro_cannot_hold_are_refused_before_writing(spark, tmp_path):
     with pytest.raises(ValueError, match="Order No"):
         publish(spark.range(1).toDF("Order No"), Job("pay", str(tmp_path), "avro"))
