@@ -3,11 +3,13 @@
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from siftline import Counts, Job
-from siftline.plans.incremental import IncrementalLoad
+from siftline.plans.incremental import IncrementalLoad, Period
 from siftline.sinks.tables import write_table
 from tests.compare import assert_rows
+from tests.plans import physical_plan
 
 JANUARY, FEBRUARY, MARCH = (datetime(2024, month, 1, tzinfo=timezone.utc) for month in (1, 2, 3))
 
@@ -32,6 +34,11 @@ def test_each_row_is_loaded_by_exactly_one_run(spark, load):
     assert_rows(last.error_report.read(spark), [(4, "2024", None, "Null values")])
 
 
+def test_the_source_itself_filters_by_the_cut_offs(spark, load):
+    rows = load.source.read(spark).where(Period(2, JANUARY, MARCH).holds(F.col("recorded")))
+    assert "GreaterThanOrEqual(recorded" in physical_plan(rows)
+
+
 def test_a_stopped_run_may_restart_with_a_later_cut_off_but_not_an_earlier(spark, load):
     load.write(load.begin(MARCH))
     with pytest.raises(ValueError, match="stopped run"):

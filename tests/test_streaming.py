@@ -35,6 +35,7 @@ def deliver(spark, tmp_path):
             number = query.lastProgress["batchId"]
             for name in (str(number), f".{number}.crc"):
                 (checkpoint / "commits" / name).unlink()
+        return query
 
     return run
 
@@ -61,6 +62,14 @@ def test_only_the_first_delivery_of_a_key_is_kept(spark, tmp_path, deliver):
     assert_rows(table.read(spark), [("a", [None]), ("A", None)])
 
 
+def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, tmp_path, deliver):
+    rows, settings = samples.payments(spark), spark.conf.getAll
+    query = deliver(DeduplicatingStream(str(tmp_path / "out"), rows.schema, rows.columns), rows)
+    (state,) = query.lastProgress["stateOperators"]
+    assert any(metric.startswith("rocksdb") for metric in state["customMetrics"])
+    assert spark.conf.getAll == settings
+
+
 def test_summary_is_current_after_each_batch_and_counts_none_twice(spark, tmp_path, deliver):
     summary = DailySummary(str(tmp_path / "out"), parse_date(F.col("transaction_date")))
     good, bad, undated = payment(1), payment(2, amount="?"), payment(3, day=None)
