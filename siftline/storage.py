@@ -26,14 +26,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def in_full(spark: SparkSession, path: str) -> str:
+    """A path with its file system and all its folders, so that it means the same everywhere."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString().rstrip("/")
+
+
 def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether a path is the folder itself or something inside it, however the two are spelled."""
+    return f"{in_full(spark, path)}/".startswith(f"{in_full(spark, folder)}/")
 
-    def in_full(name: str) -> str:
-        file_system, location = _locate(spark, name)
-        return file_system.makeQualified(location).toString().rstrip("/") + "/"
 
-    return in_full(path).startswith(in_full(folder))
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder and its parents, unless they exist."""
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
 
 
 def list_folder(spark: SparkSession, folder: str) -> dict[str, int]:
@@ -58,8 +65,10 @@ def read_first_line(spark: SparkSession, path: str) -> str | None:
         return java_io.BufferedReader(java_io.InputStreamReader(stream, "UTF-8")).readLine()
 
 
-def write_file(spark: SparkSession, path: str, text: str, followed_by: Iterable[str] = ()) -> None:
-    """Write one UTF-8 file that holds the text and then the bytes of the files `followed_by`.
+def write_file(
+    spark: SparkSession, path: str, content: str | bytes, followed_by: Iterable[str] = ()
+) -> None:
+    """Write one file that holds the content, a text in UTF-8, and then the files `followed_by`.
 
     The file takes its name only when it is complete, so a reader never sees half of it.
     """
@@ -68,7 +77,7 @@ def write_file(spark: SparkSession, path: str, text: str, followed_by: Iterable[
     file_system, draft = _locate(spark, posixpath.join(folder, f"_{name}.{uuid.uuid4().hex}"))
     try:
         with closing(file_system.create(draft, False)) as target:
-            target.write(text.encode("utf-8"))
+            target.write(content.encode("utf-8") if isinstance(content, str) else content)
             for part in followed_by:
                 part_system, location = _locate(spark, part)
                 with closing(part_system.open(location)) as source:
