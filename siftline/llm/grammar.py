@@ -4,6 +4,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from siftline.llm.buffers import mix
+
 # A rule takes about four symbols' room, so rarer pairs are not worth one.
 _MIN_USES = 5
 _FIRST_BATCH = 512
@@ -56,8 +58,8 @@ def compress(ids: np.ndarray) -> Grammar:
     symbol_type, pair_type = ("<u2", "<u4") if len(terminals) < 3 << 14 else ("<u4", "<u8")
     symbols = (np.cumsum(is_used) - 1).astype(symbol_type).take(ids)
     rules, lengths = np.empty((0, 2), symbol_type), np.ones(len(terminals), "<u4")
-    batch, saving = _FIRST_BATCH, 1.0
-    while len(symbols) > 1 and saving >= _MIN_SAVING:
+    batch, pays = _FIRST_BATCH, True
+    while len(symbols) > 1 and pays:
         pairs = np.ndarray(len(symbols) - 1, pair_type, symbols, strides=symbols.strides).copy()
         room = np.iinfo(symbol_type).max - len(lengths)
         frequent = _most_frequent(pairs, min(batch, room))
@@ -68,7 +70,8 @@ def compress(ids: np.ndarray) -> Grammar:
         symbols[places] = (len(lengths) - 1 + np.cumsum(is_rule)).take(ranks)
         stays = np.ones(len(symbols), bool)
         stays[places + 1] = False
-        symbols, saving = symbols.compress(stays), len(places) / len(symbols)
+        pays = len(frequent) == batch or len(places) >= _MIN_SAVING * len(symbols)
+        symbols = symbols.compress(stays)
         new_rules = frequent[is_rule].view(symbol_type).reshape(-1, 2)
         rules = np.concatenate([rules, new_rules])
         lengths = np.concatenate([lengths, lengths[new_rules].sum(axis=1, dtype="<u4")])
@@ -77,16 +80,23 @@ def compress(ids: np.ndarray) -> Grammar:
 
 
 def _most_frequent(pairs: np.ndarray, limit: int) -> np.ndarray:
+    """The most frequent pairs, by falling powers of two of their counts and then by hash.
+
+    In any steadier order, each pair of a long repeated phrase would lose to its neighbour.
+    """
     values, counts = np.unique(pairs, return_counts=True)
     worthwhile = np.flatnonzero(counts >= _MIN_USES)
-    return values[worthwhile[np.argsort(-counts[worthwhile], kind="stable")[:limit]]]
+    values, counts = values[worthwhile], counts[worthwhile]
+    draws = mix(values.astype(np.uint64))
+    chosen = np.lexsort([draws, -counts])[:limit]
+    return values[chosen[np.lexsort([draws[chosen], -np.log2(counts[chosen]).astype(int)])]]
 
 
 def _occurrences(pairs: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where frequent pairs stand without overlapping, and which of them stands there.
 
-    Of two that overlap the more frequent wins, and of two equal ones that at an even place. A
-    pair that shares its hash slot with a more frequent one waits for the next pass.
+    Of two that overlap the one listed first wins, and of two equal ones that at an even place. A
+    pair that shares its hash slot with an earlier one waits for the next pass.
     """
     width = 8 * pairs.itemsize
 
