@@ -103,7 +103,7 @@ def _opening(word: Column) -> Column:
 
 
 def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Each different window: its `hash`, `wording`, `width`, `opening` word's bucket and `items`."""
+    """Each different window: its `hash`, `wording`, `width`, `opening` bucket and `items`."""
     count = F.size("words")
     starts = positions(F.greatest(count - window_words + 1, F.least(count, F.lit(1))))
     return (

@@ -52,11 +52,10 @@ def find_near_duplicates(
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", row_key().alias(ROW_KEY), text_or_empty().alias("text"))
-    sketch = partial(minhash.sketch, similarity)
+    sketch = map_values(spark, texts.text, partial(minhash.sketch, similarity), minhash.SKETCH_TYPE)
     with WorkFolder(spark) as work, releasing_shuffles(spark):
         sketches = work.store(
-            texts.withColumn("sketch", map_values(spark, F.col("text"), sketch, minhash.SKETCH_TYPE))
-            .select("doc_id", ROW_KEY, "sketch.*")
+            texts.withColumn("sketch", sketch).select("doc_id", ROW_KEY, "sketch.*")
         )
         nodes = work.store(_distinct_sets(sketches))
         links = _InvertedJoin(work, similarity, cell_nodes).links(nodes, texts)
@@ -140,12 +139,9 @@ class _InvertedJoin:
         anchored = self._store(
             self._compare(_anchor_seats(cells), contents).where(F.col("side") == 0).select("node")
         )
+        label = F.when(F.col("linked") | (F.col("node") == F.col("anchor")), F.col("anchor"))
         labelled = probes.join(anchored.withColumn("linked", F.lit(True)), "node", "left").select(
-            *listed.columns,
-            "n_shingles",
-            F.when(F.col("linked") | (F.col("node") == F.col("anchor")), F.col("anchor")).alias(
-                "label"
-            ),
+            *listed.columns, "n_shingles", label.alias("label")
         )
         cells = self._cells(labelled, ["anchor", "label"])
         others = self._compare(self._merged_seats(cells), contents).drop("side")
@@ -198,7 +194,7 @@ class _InvertedJoin:
         )
 
     def _cells(self, nodes: DataFrame, kinship: list[str]) -> DataFrame:
-        """Nodes with a `cell`. Its members agree in `kinship`, and are fewer the longer they are."""
+        """Nodes with a `cell`. Its members agree in `kinship`, and long ones are fewer."""
         size_class = F.pow(4, F.ceil(F.log(4.0, "n_shingles")))
         fitting = F.least(F.floor(_CELL_SHINGLES / size_class), F.lit(self._cell_nodes))
         sized = nodes.withColumn("capacity", F.greatest(fitting, F.lit(1)))
@@ -207,7 +203,7 @@ class _InvertedJoin:
         return stored.withColumn("cell", F.xxhash64(*kinship, "capacity", run))
 
     def _merged_seats(self, cells: DataFrame) -> DataFrame:
-        """Merge the prefix lists, and seat a node in a tile if it collides enough with the far cell.
+        """Merge the prefix lists, and seat a node in each tile where it collides often enough.
 
         A cell's `label` is the anchor that all of its members are linked to, if any. In the lists
         which that anchor heads the cell is settled, and two settled cells are never paired.

@@ -13,6 +13,7 @@ from siftline.llm.buffers import find_words, ngram_hashes, sorted_distinct
 from siftline.llm.corpus import let, text_or_empty
 from siftline.llm.pu_learning import LogisticModel, fit_positive_unlabelled
 from siftline.llm.workers import map_values
+from siftline.operators.skew import spread_join
 from siftline.storage import WorkFolder
 
 RIDGE = 0.01
@@ -27,7 +28,7 @@ _CHARACTER_KINDS = (
     " \t",
     "\n",
 )
-_IS_KIND = np.array([[chr(byte) in kind for byte in range(256)] for kind in _CHARACTER_KINDS], float)
+_IS_KIND = np.float64([[chr(byte) in kind for byte in range(256)] for kind in _CHARACTER_KINDS])
 _TRAITS = len(_CHARACTER_KINDS) + 5
 # Added to denominators, so that a text of a few words does not get extreme shares.
 _SPARE_BYTES, _SPARE_WORDS = 30, 5
@@ -66,18 +67,18 @@ def train_quality_classifier(
     """
     known = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True))
     with WorkFolder(docs.sparkSession) as work:
-        described = work.store(
-            docs.select("doc_id", _traits(docs).alias("traits"))
-            .join(known, "doc_id", "left")
-            .select("traits", F.col("trusted").isNotNull().alias("trusted"))
-        )
+        described = work.store(docs.select("doc_id", _traits(docs).alias("traits")))
         traits = [F.col("traits")[number] for number in range(_TRAITS)]
         means, spreads = described.agg(
             F.array(*[F.zeroifnull(F.avg(trait)) for trait in traits]),
             F.array(*[F.greatest(F.stddev_pop(trait), F.lit(1e-3)) for trait in traits]),
         ).first()
         features = _features(F.col("traits"), means, spreads).cast("array<float>")
-        examples = work.store(described.select(features.alias("features"), "trusted"))
+        examples = work.store(
+            spread_join(described, known, "doc_id", "left").select(
+                features.alias("features"), F.col("trusted").isNotNull().alias("trusted")
+            )
+        )
         model = fit_positive_unlabelled(examples, 1 + 2 * _TRAITS, ridge, prior)
     return QualityClassifier(tuple(means), tuple(spreads), model)
 

@@ -52,7 +52,7 @@ class ShardTree:
         return points.select("row.*", "shard")
 
     def _at_root(self, docs: DataFrame, carried: Column) -> DataFrame:
-        """Documents as points, in the node that starts at `shard` 0 and has all shards as `span`."""
+        """Documents as points in the root, which starts at `shard` 0 and has all as its `span`."""
         points = docs.select(
             carried,
             "doc_id",

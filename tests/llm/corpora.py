@@ -47,7 +47,8 @@ def table_rows(data_dir, table, *columns):
 def made_up_words(seed, count):
     """Random words that hardly ever repeat."""
     draw = random.Random(seed)
-    return ["".join(draw.choices(string.ascii_lowercase, k=draw.randint(3, 9))) for _ in range(count)]
+    lengths = (draw.randint(3, 9) for _ in range(count))
+    return ["".join(draw.choices(string.ascii_lowercase, k=length)) for length in lengths]
 
 
 def prose(seed, count=80):

@@ -44,9 +44,10 @@ def test_the_prior_is_estimated_and_the_non_negative_risk_is_minimised(spark):
 def test_odd_rows_get_scores_that_depend_on_the_text_alone(spark):
     rows = [(i, prose(i) if i % 5 else "$$$ " * (50 + i)) for i in range(100)] + odd_documents()
     docs = with_clashing_columns(frame(spark, rows), "score", "trusted", "traits")
-    trusted = frame(spark, [(i,) for i in [None, 1, *range(1, 60)] if not i or i % 5], "doc_id long")
+    trusted = frame(spark, zip([None, 1, *(i for i in range(60) if i % 5)]), "doc_id long")
     scored = train_quality_classifier(docs, trusted).score(docs).collect()
-    assert len(scored) == len(rows) and all(0 <= r.score <= 1 and r.traits == "mine" for r in scored)
+    assert len(scored) == len(rows)
+    assert all(0 <= r.score <= 1 and r.traits == "mine" for r in scored)
     assert len({(r.text or "", r.score) for r in scored}) == len({r.text or "" for r in scored})
     assert all(r.score < 0.3 for r in scored if "$$$" in (r.text or ""))
 

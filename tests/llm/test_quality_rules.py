@@ -91,7 +91,8 @@ def test_the_first_rule_that_holds_is_named_and_a_tie_is_not_above(spark):
 
 def test_nothing_is_learned_from_null_conflicting_or_missing_labels(spark):
     docs = frame(spark, [(i, prose(i)) for i in range(4)])
-    labels = frame(spark, [(None, 0), (0, None), (1, 0), (1, 1), (2, 1)], "doc_id long, quality int")
+    marks = [(None, 0), (0, None), (1, 0), (1, 1), (2, 1)]
+    labels = frame(spark, marks, "doc_id long, quality int")
     assert learn_quality_rules(docs, labels) == DecisionList()
     assert learn_quality_rules(frame(spark, []), labels.limit(0)) == DecisionList()
     assert apply_quality_rules(frame(spark, []), DecisionList()).collect() == []

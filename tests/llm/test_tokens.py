@@ -154,15 +154,15 @@ def test_odd_rows_and_ranges_read_back_from_many_shards(spark, tmp_path, set_con
     store = write_tokens(docs, folder, encoder, shard_tokens=2000)
     stored = sorted(store.documents().collect(), key=lambda row: row.start)
     assert store.index().count() > 8
-    assert [row.doc_id for row in stored] == [None] * 2 + sorted(i for i, _ in rows if i is not None)
+    ascending = sorted(doc_id for doc_id, _ in rows if doc_id is not None)
+    assert [row.doc_id for row in stored] == [None, None, *ascending]
     assert Counter((row.doc_id, bytes(row.ids)) for row in stored) == Counter(
         (doc_id, as_bytes(ids_of(BYTES, text, 2))) for doc_id, text in rows
     )
     whole = b"".join(row.ids for row in stored)
     assert all(whole[4 * row.start :].startswith(row.ids) for row in stored)
-    assert b"".join(row.ids for row in sorted(store.between(777, 9001).collect())) == whole[
-        4 * 777 : 4 * 9001
-    ]
+    parts = sorted(store.between(777, 9001).collect())
+    assert b"".join(part.ids for part in parts) == whole[4 * 777 : 4 * 9001]
     with pytest.raises(FileExistsError):
         write_tokens(docs, folder, encoder)
 
