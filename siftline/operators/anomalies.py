@@ -4,20 +4,16 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftline.functions.columns import all_named
-from siftline.storage import materialize
+from siftline.operators.ordering import with_weight_before
+from siftline.operators.skew import spread_join
+from siftline.storage import WorkFolder, materialize
 
-MIN_PEERS = 30
-
-# Only this many of the largest groups get norms of their own, which bounds what is broadcast.
-MAX_PEER_GROUPS = 50_000
-
-# Scores have two decimals and stop here, so only so many different ones need ranking.
-MAX_SCORE = 1_000
-_POSSIBLE_SCORES = 100 * MAX_SCORE + 1
+# In a group's norm, that of the next wider group weighs as much as this many of its own rows.
+WIDER_GROUP_ROWS = 10
 
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_SPAN = 1.349
@@ -30,7 +26,8 @@ class Signal:
 
     Attributes:
         name: Reported for the rows in which this signal stands out most.
-        value: The number, on a scale with a modest range, such as a logarithm. Null is not odd.
+        value: The number, on a scale with a modest range, such as a logarithm. Null and NaN are
+            not odd, and an infinite value is infinitely so.
         min_spread: The least deviation to count as one standard deviation.
         period: Where the scale wraps around, such as 24 for hours.
     """
@@ -54,12 +51,22 @@ class Signal:
         spread = F.greatest(spread, F.lit(self.min_spread))
         return F.struct(F.round(centre, 6).alias("centre"), F.round(spread, 6).alias("spread"))
 
+    def blend(self, own: Column, wider: Column, own_share: Column) -> Column:
+        """A norm between a group's own and that of the wider group."""
+        centre = wider["centre"] + own_share * self._gap(own["centre"], wider["centre"])
+        spread = wider["spread"] + own_share * (own["spread"] - wider["spread"])
+        blended = F.struct(centre.alias("centre"), spread.alias("spread"))
+        return F.when(centre.isNull(), wider).otherwise(blended)
+
     def deviation(self, norm: Column) -> Column:
         """How many spreads a row's value lies from the centre."""
-        gap = self.finite_value - norm["centre"]
-        if self.period is not None:
-            gap = F.pmod(gap + self.period / 2, self.period) - self.period / 2
-        return F.coalesce(F.abs(gap) / norm["spread"], F.lit(0.0))
+        spreads = F.abs(self._gap(self.finite_value, norm["centre"])) / norm["spread"]
+        return F.when(F.abs(self.value) == math.inf, math.inf).otherwise(F.zeroifnull(spreads))
+
+    def _gap(self, value: Column, centre: Column) -> Column:
+        if self.period is None:
+            return value - centre
+        return F.pmod(value - centre + self.period / 2, self.period) - self.period / 2
 
     @property
     def finite_value(self) -> Column:
@@ -73,16 +80,40 @@ class Signal:
 
 def rank_anomalies(rows: DataFrame, peers: Sequence[str], signals: Sequence[Signal]) -> DataFrame:
     """Learn from the rows themselves, and add `anomaly_score`, `main_signal` and `anomaly_rank`."""
-    rows = materialize(rows)
-    norms = materialize(learn_norms(rows, peers, signals))
-    return _rank_by_score(score_rows(rows, norms, peers, signals))
+    with WorkFolder(rows.sparkSession) as work:
+        rows = work.store(rows)
+        norms = work.store(learn_norms(rows, peers, signals))
+        return _rank_by_score(materialize(score_rows(rows, norms, peers, signals)))
 
 
 def learn_norms(rows: DataFrame, peers: Sequence[str], signals: Sequence[Signal]) -> DataFrame:
-    """What is normal in each group of `peers`, in each wider group and in the whole table.
+    """What is normal in each group of `peers`: their values, and `_norms` with one for each signal.
+
+    Every group has norms of its own. They lean on those of the group without its last peer column,
+    and so on up to the whole table, the more the fewer rows the group has.
+    """
+    measured = materialize(_measure_groups(rows, peers, signals))
+    own, wider = F.col("_own"), F.col("_norms")
+    own_share = F.col("_rows") / (F.col("_rows") + WIDER_GROUP_ROWS)
+    blended = F.array(*[s.blend(own[i], wider[i], own_share) for i, s in enumerate(signals)])
+    level = measured.where(F.col("_depth") == 0).withColumn("_norms", own)
+    for depth in range(len(peers)):
+        narrower = measured.where(F.col("_depth") == depth + 1)
+        level = _with_norms(narrower, level, peers[:depth]).withColumn("_norms", blended)
+    return level.select(*all_named(peers), "_norms")
 
-    Returns `peers`, `depth` (how many of them define the group) and one entry of `norms` for each
-    signal. Rows are reduced to histograms before the shuffle, so no group is large.
+
+def _with_norms(rows: DataFrame, norms: DataFrame, peers: Sequence[str]) -> DataFrame:
+    """Rows with the `_norms` of their group. Null is a value like any other."""
+    group = F.struct(F.lit(0), *all_named(peers)).alias("_group")
+    joined = spread_join(rows.select("*", group), norms.select(group, "_norms"), "_group", "left")
+    return joined.drop("_group")
+
+
+def _measure_groups(rows: DataFrame, peers: Sequence[str], signals: Sequence[Signal]) -> DataFrame:
+    """The `_rows` and `_own` norms of the groups that the first `_depth` peer columns define.
+
+    Rows are reduced to histograms before the shuffle, so no group is large.
     """
     groups, signal_no, weight = all_named(peers), F.col("_signal"), F.col("count")
     values = F.posexplode(F.array(*[signal.binned_value for signal in signals]))
@@ -96,33 +127,18 @@ def learn_norms(rows: DataFrame, peers: Sequence[str], signals: Sequence[Signal]
         .count()
         .rollup(*groups)
         .agg(
-            (len(peers) - F.bit_count(F.grouping_id())).alias("depth"),
+            (len(peers) - F.bit_count(F.grouping_id())).alias("_depth"),
             (F.sum(weight) / len(signals)).alias("_rows"),
-            F.array(*norms).alias("norms"),
+            F.array(*norms).alias("_own"),
         )
-        .where((F.col("_rows") >= MIN_PEERS) | (F.col("depth") == 0))
-        .orderBy(F.desc("_rows"), "depth", *groups)
-        .limit(MAX_PEER_GROUPS)
-        .drop("_rows")
     )
 
 
 def score_rows(
     rows: DataFrame, norms: DataFrame, peers: Sequence[str], signals: Sequence[Signal]
 ) -> DataFrame:
-    """Add `anomaly_score`, the distance from normal in standard deviations, and `main_signal`.
-
-    Each row is held against the narrowest of its groups that has norms.
-    """
-    matched, choices = rows, []
-    for depth in range(len(peers), 0, -1):
-        group, choice = list(peers[:depth]), f"_norms{depth}"
-        level = norms.where(F.col("depth") == depth)
-        level = level.select(*all_named(group), F.col("norms").alias(choice))
-        matched = matched.join(F.broadcast(level), group, "left")
-        choices.append(choice)
-    chosen = F.coalesce(*choices, norms.where(F.col("depth") == 0).select("norms").scalar())
-    matched = matched.withColumn("_norms", chosen)
+    """Add `anomaly_score`, the distance from normal in standard deviations, and `main_signal`."""
+    matched = _with_norms(rows, norms, peers)
     deviations = F.array(*[s.deviation(F.col("_norms")[i]) for i, s in enumerate(signals)])
 
     found = F.col("_deviations")
@@ -130,7 +146,7 @@ def score_rows(
     largest = F.array_position(found, F.array_max(found)).cast("int")
     return matched.withColumn("_deviations", deviations).select(
         *all_named(rows.columns),
-        (F.rint(F.least(distance, F.lit(MAX_SCORE)) * 100) / 100).alias("anomaly_score"),
+        (F.rint(distance * 100) / 100).alias("anomaly_score"),
         F.element_at(F.lit([signal.name for signal in signals]), largest).alias("main_signal"),
     )
 
@@ -140,10 +156,8 @@ def _rank_by_score(scored: DataFrame) -> DataFrame:
 
     Ranks come from a histogram of the scores, so the rows themselves are never sorted.
     """
-    higher = Window.orderBy(F.desc("anomaly_score")).rowsBetween(Window.unboundedPreceding, -1)
-    rank = F.coalesce(F.sum("count").over(higher), F.lit(0)) + 1
-    histogram = scored.groupBy("anomaly_score").count().limit(_POSSIBLE_SCORES)
-    ranks = histogram.select("anomaly_score", rank.alias("anomaly_rank"))
-    return scored.join(F.broadcast(ranks), "anomaly_score", "left").select(
-        *all_named(scored.columns), "anomaly_rank"
-    )
+    histogram = scored.groupBy("anomaly_score").count()
+    ranks = with_weight_before(histogram, [F.desc("anomaly_score")], F.col("count"), "higher")
+    ranks = ranks.select("anomaly_score", (F.col("higher") + 1).alias("anomaly_rank"))
+    ranked = spread_join(scored, ranks, "anomaly_score")
+    return ranked.select(*all_named(scored.columns), "anomaly_rank")

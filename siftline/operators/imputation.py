@@ -2,15 +2,16 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# The model holds one weight for each class and hashed token, whatever the size of the table.
-MAX_CLASSES = 100
-_HASHED_TOKENS = 1 << 15
+from siftline.operators.skew import spread_join
+from siftline.storage import materialize, snapshot
+
+_SMOOTHING = 0.1
+
+# Every row has this token, so it counts a label's examples and brings each label to each row.
+_EVERY_ROW = ""
 
 
 def category_tokens(**values: Column) -> Column:
@@ -29,45 +30,53 @@ def magnitude(value: Column, steps_per_decade: int) -> Column:
     return F.floor(F.log10(F.when(value.between(1e-300, 1e300), value)) * steps_per_decade)
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_HASHED_TOKENS)
-    return hashing.transform(rows)
+def _each_token() -> Column:
+    return F.explode(F.array_append(F.array_remove("tokens", _EVERY_ROW), _EVERY_ROW))
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class CategoryModel:
-    """A naive Bayes classifier over token arrays, which is trained in a single pass."""
+    """A naive Bayes classifier over token arrays, which is trained in a single pass.
+
+    The model is a table, so it can hold any number of labels and tokens. A label's log-likelihood
+    is its `unseen` value for each of a row's tokens, plus the `weight` of those it was seen with.
+    """
 
-    classes: list[str]
-    classifier: NaiveBayesModel | None
+    weights: DataFrame
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "CategoryModel":
-        """Learn from rows with `tokens` and a non-null `label`.
-
-        Labels too rare to be among the `MAX_CLASSES` commonest are taken for typing errors and
-        are never predicted.
-        """
-        commonest = examples.groupBy("label").count().orderBy(F.desc("count"), "label")
-        classes = [row.label for row in commonest.take(MAX_CLASSES)]
-        if len(classes) < 2:
-            return cls(classes, None)
-        class_no = (F.array_position(F.lit(classes), F.col("label")) - 1).cast("double")
-        # Stating the number of classes spares the trainer a pass to count them.
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
-        numbered = examples.where(F.col("label").isin(classes)).select(
-            class_no.alias("label", metadata=nominal), "tokens"
-        )
-        return cls(classes, NaiveBayes(smoothing=0.1).fit(_with_features(numbered)))
+        """Learn from rows with `tokens` and a non-null `label`."""
+        is_prior, count = F.col("token") == _EVERY_ROW, F.col("count")
+        seen = examples.select("label", _each_token().alias("token"))
+        with snapshot(seen.groupBy("label", "token").count()) as counts:
+            vocabulary = counts.select("token").distinct().count()
+            tokens = F.sum(F.when(is_prior, 0).otherwise(count))
+            unseen = F.log(_SMOOTHING / (tokens + _SMOOTHING * vocabulary)).alias("unseen")
+            weight = F.when(is_prior, F.log(count)).otherwise(F.log1p(count / _SMOOTHING))
+            weights = spread_join(counts, counts.groupBy("label").agg(unseen), "label")
+            return cls(materialize(weights.withColumn("weight", weight).drop("count")))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add `predicted` and its `confidence` to rows with `tokens`; nulls without classes."""
-        if self.classifier is None:
-            predicted = F.lit(self.classes[0] if self.classes else None).cast("string")
-            confidence = F.when(predicted.isNotNull(), 1.0)
-            return rows.withColumns({"predicted": predicted, "confidence": confidence})
-        return self.classifier.transform(_with_features(rows)).select(
-            *rows.columns,
-            F.lit(self.classes)[F.col("prediction").cast("int")].alias("predicted"),
-            F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+        """Add `predicted` and its `confidence` to rows with `tokens`; nulls without examples."""
+        numbered = materialize(
+            rows.select(F.monotonically_increasing_id().alias("row_no"), F.struct("*").alias("row"))
+        )
+        asked = numbered.select("row_no", "row.tokens").select(
+            "row_no", F.size("tokens").alias("length"), _each_token().alias("token")
+        )
+        # Decimals add up to the same in any order, so ties fall alike in every run.
+        evidence = F.sum(F.col("weight").cast("decimal(8, 6)"))
+        likelihood, rivals = F.col("likelihood"), Window.partitionBy("row_no")
+        verdicts = (
+            spread_join(asked, self.weights, "token")
+            .groupBy("row_no", "label")
+            .agg((evidence + F.first(F.col("length") * F.col("unseen"))).alias("likelihood"))
+            .withColumn("odds", F.exp(likelihood - F.max(likelihood).over(rivals)))
+            .groupBy("row_no")
+            .agg(
+                F.max(F.struct(likelihood, "label"))["label"].alias("predicted"),
+                F.round(1 / F.sum("odds"), 6).alias("confidence"),
+            )
         )
+        return numbered.join(verdicts, "row_no", "left").select("row.*", "predicted", "confidence")

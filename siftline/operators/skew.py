@@ -5,36 +5,35 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, LongType
+from pyspark.sql.types import IntegralType
 
 from siftline.functions.columns import all_named, as_names, type_of, unused_name
 
 SAMPLE_FRACTION = 0.01
 MIN_HOT_ROWS = 20_000
-MAX_HOT_KEYS = 1_000
 _SALTS_PER_PARTITION = 8
 
 # The number of salts for each hot key, by the key's fingerprint.
 HotKeys = Mapping[int, int]
 
 
-def _key_types(rows: DataFrame, key: str | Sequence[str]) -> list[DataType]:
-    """The types of a key's columns, with all integers counted as one type."""
+def _key_types(rows: DataFrame, key: str | Sequence[str]) -> list[str]:
+    """The types of a key's columns, with all integers as one and regardless of nullability."""
     types = [type_of(rows, name) for name in as_names(key)]
-    return [LongType() if isinstance(kind, IntegralType) else kind for kind in types]
+    return ["bigint" if isinstance(kind, IntegralType) else kind.simpleString() for kind in types]
 
 
 def _fingerprint(rows: DataFrame, key: str | Sequence[str]) -> Column:
-    columns = all_named(as_names(key))
-    return F.xxhash64(*[column.cast(kind) for column, kind in zip(columns, _key_types(rows, key))])
+    typed = zip(all_named(as_names(key)), _key_types(rows, key))
+    return F.xxhash64(*[value.cast(kind) if kind == "bigint" else value for value, kind in typed])
 
 
 def find_hot_keys(rows: DataFrame, key: str | Sequence[str]) -> HotKeys:
     """The keys that would each fill over half of a shuffle partition.
 
     They are estimated from a sample of the key columns. That only steers where rows go, so a miss
-    costs time and never changes a result. Beyond the `MAX_HOT_KEYS` largest, the remaining skew is
-    slight and is left to adaptive execution.
+    costs time and never changes a result. There can be at most two such keys for each partition.
+    One with under `MIN_HOT_ROWS` rows is no burden to a task, and is left out.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     largest = (
@@ -43,7 +42,7 @@ def find_hot_keys(rows: DataFrame, key: str | Sequence[str]) -> HotKeys:
         .rollup("fingerprint")
         .agg(F.count("*").alias("hits"))
         .orderBy(F.desc("hits"))
-        .take(MAX_HOT_KEYS + 1)
+        .take(2 * partitions + 1)
     )
     hits_per_partition = largest[0].hits / partitions if largest else 0
     threshold = max(hits_per_partition / 2, MIN_HOT_ROWS * SAMPLE_FRACTION)

@@ -1,5 +1,7 @@
 """Models learnt from the transactions: one fills in a missing value, one spots recording errors."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +53,13 @@ def impute_missing_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _decades(money: Column) -> Column:
+    """The logarithm of a number text plus one cent. Beyond a double's range, digits are counted."""
+    value = number_value(money)
+    digits = F.length(F.regexp_extract(money, r"^0*(\d+)", 1))
+    return F.when(value < math.inf, F.log10(value + 0.01)).otherwise(digits)
+
+
 def row_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and rank every valid transaction by how odd it is for its currency and channel.
 
@@ -65,11 +74,10 @@ def row_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "total_price",
         "created_at",
     )
-    amount, price = number_value(F.col("amount")), F.col("total_price").cast("double")
-    larger = F.greatest(amount, price)
+    amount, price = (_decades(F.col(name).cast("string")) for name in ("amount", "total_price"))
     signals = [
-        Signal("size", F.log10(larger + 0.01), min_spread=0.1),
-        Signal("fee", F.try_divide(price - amount, larger), min_spread=0.25),
+        Signal("size", F.greatest(amount, price), min_spread=0.1),
+        Signal("fee", amount - price, min_spread=0.05),
         Signal("hour", utc_hour(F.col("created_at")), min_spread=2.0, period=24),
     ]
     return rank_anomalies(valid, ["currency", "channel"], signals)

@@ -8,6 +8,9 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from siftline import validate
+from siftline.frames import union_all
+from siftline.operators.anomalies import Signal, rank_anomalies
 from siftline.operators.imputation import CategoryModel
 from siftline.queries import sql, tables
 from siftline.queries.learning import impute_missing_channel, row_anomaly_scores
@@ -101,3 +104,41 @@ def test_planted_recording_errors_rank_first(spark, small_dir, tmp_path):
         oddest.select("transaction_id", "main_signal"),
         [(-1, "size"), (-2, "size"), (-3, "hour"), (-4, "fee")],
     )
+
+
+def test_every_one_of_many_labels_is_predicted(spark):
+    label = F.concat(F.lit("label"), F.col("id") % 150)
+    examples = spark.range(600).select(label.alias("label"), F.array(label).alias("tokens"))
+    assert CategoryModel.fit(examples).predict(examples).where("predicted = label").count() == 600
+
+
+def test_each_of_very_many_groups_keeps_its_norm_and_extreme_scores_stay_apart(spark):
+    usual = spark.range(52_000 * 10).selectExpr("id div 10 AS peer", "double(peer % 2) AS value")
+    extreme = spark.createDataFrame([(0, 1e6), (0, 1e9), (0, math.inf)], usual.schema)
+    signals = [Signal("value", F.col("value"), min_spread=0.5)]
+    ranked = rank_anomalies(usual.union(extreme), ["peer"], signals)
+    assert_rows(
+        ranked.where("anomaly_rank <= 3").select("anomaly_rank", "value"),
+        [(1, math.inf), (2, 1e9), (3, 1e6)],
+    )
+    assert ranked.where("peer > 0").select("value", "anomaly_score").distinct().count() == 2
+
+
+def test_shifted_decimal_points_fill_the_top_ranks(spark, medium_dir, tmp_path):
+    valid = validate(tables.read(spark, medium_dir, tables.TRANSACTIONS)).valid
+    # The table's own recording errors are left out, so that only the planted ones compete.
+    sound = valid.where("try_divide(try_cast(amount AS double), total_price) BETWEEN 0.5 AND 1")
+    factors = ["100", "10", "0.1"]
+    kind = F.pmod(F.xxhash64("transaction_id"), 200)
+    factor = F.get(F.lit(factors), kind).cast("decimal(4,1)")
+    shifted = F.col("amount").cast("decimal(14,2)") * factor
+    planted = sound.withColumn("amount", F.coalesce(shifted.cast("string"), "amount"))
+    huge = [sound.limit(1).withColumn("amount", F.lit("9" * digits)) for digits in (400, 300)]
+    ranked = row_anomaly_scores(spark, store_transactions(union_all([planted, *huge]), tmp_path))
+
+    rows = ranked.select("anomaly_rank", F.length("amount"), kind.alias("kind")).collect()
+    assert [row[1] for row in sorted(rows)[:2]] == [400, 300]
+    top = len(huge) + sum(row.kind < len(factors) for row in rows)
+    for number in range(len(factors)):
+        found = [row.anomaly_rank <= top for row in rows if row.kind == number]
+        assert sum(found) >= 0.9 * len(found) > 30
