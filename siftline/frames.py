@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from siftline.storage import in_full
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, with columns matched by name."""
@@ -35,6 +37,20 @@ def reads_files(rows: DataFrame) -> bool:
     return len(rows._jdf.inputFiles()) > 0
 
 
+def reads_from(rows: DataFrame, path: str) -> bool:
+    """Whether a frame derives from this file, or from any file inside this folder."""
+    spark, jvm = rows.sparkSession, rows.sparkSession._jvm
+    names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    converters = jvm.scala.jdk.javaapi.CollectionConverters
+    files = jvm.java.util.TreeSet(converters.asJavaCollection(names))
+    uri = jvm.org.apache.hadoop.fs.Path(in_full(spark, path)).toUri()
+    with_authority = f"{uri.getScheme()}://{uri.getRawAuthority() or ''}{uri.getRawPath()}"
+    return any(
+        files.contains(name) or (files.ceiling(f"{name}/") or "").startswith(f"{name}/")
+        for name in (uri.toString(), with_authority)
+    )
+
+
 def side_by_side(
     spark: SparkSession, actions: Iterable[Callable[[], Any]], at_once: int = 4
 ) -> list[Any]:

@@ -8,14 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from siftline.formats import file_format
-from siftline.frames import reads_files, side_by_side
+from siftline.frames import reads_files, reads_from, side_by_side
 from siftline.operators.validation import Counts, Validation, failing_rows, passing_rows, validate
 from siftline.plans.job import Job
 from siftline.sinks import reports
 from siftline.sinks.tables import Increment, Tally, partition_columns, write_increment, write_table
 from siftline.sources.database import DatabaseTable
 from siftline.sources.files import FileTable
-from siftline.storage import lies_within, snapshot
+from siftline.storage import snapshot
 
 Source = FileTable | DatabaseTable
 
@@ -79,6 +79,13 @@ class Publication:
         return Run(Counts(total, accepted.rows, rejected.rows, duplicates), export, error_report)
 
 
+def refuse_to_overwrite_source(rows: DataFrame, *outputs: str) -> None:
+    """Raise if the rows are read from one of the paths that are about to be replaced."""
+    for output in outputs:
+        if reads_from(rows, output):
+            raise ValueError(f"Writing {output} would destroy the source; rename the job")
+
+
 @contextmanager
 def prepare(
     rows: DataFrame, job: Job, increment: Increment | None = None, scan_once: bool = False
@@ -87,8 +94,10 @@ def prepare(
 
     Files stay as they were listed, so each output simply scans them. Any other source is copied
     to shared storage once, after the job has been checked against its schema. Neither a change to
-    the source nor a lost executor can then set the outputs at odds.
+    the source nor a lost executor can then set the outputs at odds. Rows that are read from one
+    of the outputs are refused.
     """
+    refuse_to_overwrite_source(rows, job.export_path, job.error_report_path)
     publication = Publication(validate(rows, job.roles), job, increment)
     if reads_files(rows) and not scan_once:
         yield publication
@@ -119,9 +128,6 @@ def publish(rows: DataFrame, job: Job, table: str | None = None, *, scan_once: b
 
 
 def run_job(spark: SparkSession, source: Source, job: Job) -> Run:
-    """Publish a file table or a database table. A database table is extracted only once."""
-    if isinstance(source, FileTable):
-        for output in (job.export_path, job.error_report_path):
-            if lies_within(spark, source.path, output):
-                raise ValueError(f"Writing {output} would destroy the source; rename the job")
-    return publish(source.read(spark), job, source.name)
+    """Publish a file table or a database table. A database or CSV table is read only once."""
+    is_text = isinstance(source, FileTable) and file_format(source.format).flat
+    return publish(source.read(spark), job, source.name, scan_once=is_text)

@@ -1,71 +1,106 @@
-"""Changing some keys of a stored table by rewriting only the partitions concerned."""
+"""Changing some keys of a stored table by rewriting only the files that hold them."""
 
+import json
 import logging
 import posixpath
-from collections.abc import Sequence
+from collections import defaultdict
 from dataclasses import replace
-from functools import reduce
-from operator import and_
-from typing import Any
+from functools import partial
+from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from siftline import storage
 from siftline.formats import file_format
-from siftline.frames import no_rows, reads_files
-from siftline.functions.columns import all_named, any_of, named, quoted
+from siftline.frames import no_rows, reads_files, side_by_side
+from siftline.functions.columns import all_named, named, quoted, whole_row
 from siftline.operators.skew import find_hot_keys, spread_join
-from siftline.sinks.tables import replace_partitions, write_table
+from siftline.sinks.tables import write_no_rows, write_table
 from siftline.sources.files import FileTable
 
-Partition = tuple[Any, ...]
-
 # Both lie inside the table, where readers skip them and a fresh export discards them.
 _STAGING_FOLDER = "_staged"
 _PENDING_NOTE = "_pending_rewrite"
 
+# While this note is filled, some of the table's rows may exist only in a compaction's copy.
+COMPACTION_NOTE = "_pending_compaction"
+
+_FILE_TAG = "rewritten_file"
+
 _log = logging.getLogger(__name__)
 
 
+class _TouchedFile(NamedTuple):
+    path: str
+    tag: str
+    partition: tuple[Any, ...]
+
+
 def replace_keys(table: FileTable, key: str, keys: DataFrame, new_rows: DataFrame) -> None:
     """Delete the table's rows that have one of the distinct `keys`, and insert `new_rows`.
 
-    The new content of the partitions concerned is staged in full before any of them is replaced,
-    and the next call completes a replacement that was cut short. No stop can therefore lose rows,
-    and if `keys` covers the new rows, repeating a call changes nothing. Only one caller at a time
-    may rewrite a table. New rows get null for a partition column they lack, such as `run_no`.
+    One scan of the key column, limited to the range of the keys, finds the files that hold them.
+    Each of these is written once more without those rows and then takes the old file's name. New
+    rows go into new files, and get null for a partition column they lack, such as `run_no`.
+
+    All files are staged and listed in a note before the first one is moved, and the next call
+    completes a list that was cut short. No stop can therefore lose rows, and if `keys` covers the
+    new rows, repeating a call changes nothing. Only one caller at a time may rewrite a table.
     """
     if not table.partition_by or table.schema is None:
         raise ValueError(f"{table.path} must be partitioned and have its schema to be rewritten")
-    spark = keys.sparkSession
+    spark, keys = keys.sparkSession, keys.select(named(key))
     finish_stopped_rewrite(spark, table)
-    _check_layout(spark, table)
-
+    table = with_stored_layout(spark, table)
     unset = [name for name in table.partition_by if name not in new_rows.columns]
     new_rows = new_rows.withColumns({n: F.lit(None).cast(table.schema[n].dataType) for n in unset})
-    current, keys = table.read(spark), keys.select(named(key))
-    hot_keys = find_hot_keys(current, key)
-    marked = spread_join(current, keys.withColumn("_leaves", F.lit(True)), key, "left", hot_keys)
-    rewritten, emptied = _partitions_concerned(marked, new_rows, table.partition_by)
-
-    if rewritten:
-        affected = current.where(_lies_in(rewritten, table.partition_by))
-        staying = spread_join(affected, keys, key, "left_anti", hot_keys)
-        _stage_and_replace(staying.unionByName(new_rows).select(*all_named(current.columns)), table)
-    for partition in emptied:
+
+    touched = _files_holding(table, key, keys)
+    work = storage.WorkFolder(spark, posixpath.join(table.path, _STAGING_FOLDER))
+    stagings = [
+        partial(_stage_remainders, table, key, keys, touched, posixpath.join(work.path, "kept")),
+        partial(_stage_additions, table, new_rows, posixpath.join(work.path, "added")),
+    ]
+    remainders, additions = side_by_side(spark, stagings)
+    emptied = [file for file in touched if file.path not in remainders]
+    blanks = _stage_blanks(spark, table, emptied, posixpath.join(work.path, "blank"))
+
+    moves = {
+        source.removeprefix(table.path): target.removeprefix(table.path)
+        for target, source in (remainders | blanks | additions).items()
+    }
+    storage.write_file(spark, posixpath.join(table.path, _PENDING_NOTE), json.dumps(moves))
+    _move_into_place(spark, table, moves)
+    work.remove()
+    for partition in _partitions_without_rows(spark, emptied):
         _overwrite_with_no_rows(spark, table, partition)
 
 
 def finish_stopped_rewrite(spark: SparkSession, table: FileTable) -> None:
-    """Complete a rewrite that stopped while it was replacing partitions, if there is one."""
-    note = posixpath.join(table.path, _PENDING_NOTE)
-    pending = storage.read_text(spark, note) if storage.exists(spark, note) else ""
-    if pending:
-        staged = replace(table, path=posixpath.join(table.path, _STAGING_FOLDER, pending))
-        replace_partitions(staged.read(spark), table)
-        storage.write_file(spark, note, "")
-        _log.warning("Completed a stopped rewrite; %s is no longer needed", staged.path)
+    """Complete a rewrite that stopped while it was moving its files, if there is one."""
+    if storage.read_note(spark, posixpath.join(table.path, COMPACTION_NOTE)):
+        raise RuntimeError(f"A compaction of {table.path} has stopped; run it again first")
+    if pending := storage.read_note(spark, posixpath.join(table.path, _PENDING_NOTE)):
+        _move_into_place(spark, table, json.loads(pending))
+        _log.warning("Completed a stopped rewrite of %s", table.path)
+
+
+def with_stored_layout(spark: SparkSession, table: FileTable) -> FileTable:
+    """The table under its full path, with any subfolders below the declared ones, as of runs.
+
+    Subfolders in place of the declared ones are refused, since a rewrite would mix the two.
+    """
+    table = replace(table, path=storage.in_full(spark, table.path))
+    stored, declared = _as_stored(spark, table), list(table.partition_by)
+    expected = [name for name in table.schema.names if name not in declared] + declared
+    if reads_files(stored) and stored.columns[: len(expected)] != expected:
+        raise ValueError(f"The subfolders of {table.path} are not those of {declared}")
+    further = stored.schema[len(expected) :]
+    schema = StructType([*table.schema, *further])
+    return replace(table, schema=schema, partition_by=(*declared, *further.names))
 
 
 def _as_stored(spark: SparkSession, table: FileTable) -> DataFrame:
@@ -75,53 +110,86 @@ def _as_stored(spark: SparkSession, table: FileTable) -> DataFrame:
     return spark.read.load(table.path, files.provider, schema, partitionOverwriteMode="static")
 
 
-def _check_layout(spark: SparkSession, table: FileTable) -> None:
-    """Refuse subfolders other than the declared ones, which a rewrite would mix with its own."""
-    stored, declared = _as_stored(spark, table), list(table.partition_by)
-    expected = [name for name in table.schema.names if name not in declared] + declared
-    if reads_files(stored) and stored.columns != expected:
-        raise ValueError(f"The subfolders of {table.path} are not those of {declared}")
-
+def _file_tag() -> Column:
+    return F.sha2("_metadata.file_path", 256).alias(_FILE_TAG)
 
-def _partitions_concerned(
-    marked: DataFrame, new_rows: DataFrame, partition_by: Sequence[str]
-) -> tuple[list[Partition], list[Partition]]:
-    """The partitions that lose or gain a row: those that then have rows, and those that don't."""
-    partition = F.struct(*all_named(partition_by)).alias("partition")
-    leaves = F.col("_leaves").isNotNull()
-    old = marked.select(partition, leaves.alias("changes"), (~leaves).alias("stays"))
-    concerned = (
-        old.union(new_rows.select(partition, F.lit(True), F.lit(True)))
-        .groupBy("partition")
-        .agg(F.bool_or("changes").alias("changes"), F.bool_or("stays").alias("has_rows"))
-        .where("changes")
-        .collect()
-    )
-    return (
-        [tuple(row.partition) for row in concerned if row.has_rows],
-        [tuple(row.partition) for row in concerned if not row.has_rows],
-    )
-
-
-def _lies_in(partitions: list[Partition], partition_by: Sequence[str]) -> Column:
-    columns = all_named(partition_by)
-    return any_of(
-        reduce(and_, [column.eqNullSafe(value) for column, value in zip(columns, partition)])
-        for partition in partitions
-    )
-
-
-def _stage_and_replace(rows: DataFrame, table: FileTable) -> None:
-    spark, note = rows.sparkSession, posixpath.join(table.path, _PENDING_NOTE)
-    work = storage.WorkFolder(spark, posixpath.join(table.path, _STAGING_FOLDER))
-    staged = write_table(rows, work.path, table.format, table.partition_by)
-    storage.write_file(spark, note, posixpath.basename(work.path))
-    replace_partitions(staged.read(spark), table)
-    storage.write_file(spark, note, "")
-    work.remove()
 
+def _files_holding(table: FileTable, key: str, keys: DataFrame) -> list[_TouchedFile]:
+    """One entry is collected for each such file, so no more than Spark's own listing holds.
 
-def _overwrite_with_no_rows(spark: SparkSession, table: FileTable, partition: Partition) -> None:
+    Looking for hot keys would take a second scan, so splitting them is left to adaptive execution.
+    """
+    low, high = keys.agg(F.min(named(key)), F.max(named(key))).first()
+    file = F.struct("_metadata.file_path", _file_tag(), whole_row(table.partition_by))
+    in_range = table.read(keys.sparkSession).where(named(key).between(low, high))
+    held = in_range.select(named(key).alias("key"), file.alias("file"))
+    hits = held.join(keys.toDF("key"), "key", "left_semi")
+    files = hits.select("file.*").distinct().collect()
+    return [_TouchedFile(unquote(uri), tag, tuple(partition)) for uri, tag, partition in files]
+
+
+def _stage_remainders(
+    table: FileTable, key: str, keys: DataFrame, touched: list[_TouchedFile], folder: str
+) -> dict[str, str]:
+    """For each touched file in which some rows stay, a staged file of these rows."""
+    if not touched:
+        return {}
+    spark = keys.sparkSession
+    rows = table.read_files(spark, [file.path for file in touched])
+    tagged = rows.select("*", _file_tag())
+    staying = spread_join(tagged, keys, key, "left_anti", find_hot_keys(rows, key))
+    stored = staying.select(*all_named(tagged.columns)).drop(*table.partition_by)
+    one_file_each = stored.repartition(len(touched), _FILE_TAG)
+    write_table(one_file_each, folder, table.format, _FILE_TAG, options={"maxRecordsPerFile": "0"})
+    by_folder = {posixpath.join(folder, f"{_FILE_TAG}={file.tag}"): file.path for file in touched}
+    return {by_folder[posixpath.dirname(new)]: new for new in storage.data_files(spark, folder)}
+
+
+def _stage_additions(table: FileTable, new_rows: DataFrame, folder: str) -> dict[str, str]:
+    """The staged files of the new rows, by their future paths."""
+    rows = new_rows.select(*all_named(table.schema.names))
+    gathered = rows.hint("rebalance", *all_named(table.partition_by))
+    write_table(gathered, folder, table.format, table.partition_by)
+    staged = storage.data_files(rows.sparkSession, folder)
+    return {table.path + path.removeprefix(folder): path for path in staged}
+
+
+def _stage_blanks(
+    spark: SparkSession, table: FileTable, emptied: list[_TouchedFile], folder: str
+) -> dict[str, str]:
+    """A staged file without rows for each file that loses all of its own."""
+    blanks = {file.path: posixpath.join(folder, file.tag) for file in emptied}
+    if blanks:
+        write_no_rows(spark, table, folder)
+        model = storage.data_files(spark, folder)
+        for path in blanks.values():
+            storage.write_file(spark, path, "", followed_by=model)
+    return blanks
+
+
+def _move_into_place(spark: SparkSession, table: FileTable, moves: dict[str, str]) -> None:
+    for source, target in moves.items():
+        if storage.exists(spark, table.path + source):
+            storage.move(spark, table.path + source, table.path + target)
+    storage.write_file(spark, posixpath.join(table.path, _PENDING_NOTE), "")
+
+
+def _partitions_without_rows(
+    spark: SparkSession, emptied: list[_TouchedFile]
+) -> list[tuple[Any, ...]]:
+    by_folder = defaultdict(list)
+    for file in emptied:
+        by_folder[posixpath.dirname(file.path)].append(file)
+    return [
+        files[0].partition
+        for folder, files in by_folder.items()
+        if len(files) == len(storage.data_files(spark, folder))
+    ]
+
+
+def _overwrite_with_no_rows(
+    spark: SparkSession, table: FileTable, partition: tuple[Any, ...]
+) -> None:
     """A dynamic overwrite skips a partition that gets no rows, so this one is named outright."""
     target = _as_stored(spark, table)
     values = {f"value{index}": value for index, value in enumerate(partition)}

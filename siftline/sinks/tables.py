@@ -2,12 +2,15 @@
 
 import posixpath
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from siftline import storage
 from siftline.formats import file_format
+from siftline.frames import no_rows, side_by_side
 from siftline.functions.columns import all_named, resolve_names
 from siftline.functions.numbers import sum_or_zero
 from siftline.sources.files import FileTable
@@ -100,9 +103,15 @@ def write_table(
     return table
 
 
-def replace_partitions(rows: DataFrame, table: FileTable) -> None:
+def replace_partitions(rows: DataFrame, table: FileTable, **options: str) -> None:
     """Replace those partitions of a table that the rows belong to, and leave the others."""
-    _save(rows, table, {"partitionOverwriteMode": "dynamic"})
+    _save(rows, table, {"partitionOverwriteMode": "dynamic", **options})
+
+
+def write_no_rows(spark: SparkSession, table: FileTable, folder: str) -> None:
+    """Replace a folder with one file like those of the table, but without rows."""
+    in_files = [field for field in table.schema if field.name not in table.partition_by]
+    write_table(no_rows(spark, in_files), folder, table.format)
 
 
 def write_increment(
@@ -116,12 +125,17 @@ def write_increment(
 ) -> FileTable:
     """Add rows to a table under the increment's number; the result reads the whole table.
 
-    Writing the same increment again replaces it, so a retry never doubles rows.
+    Writing the same increment again replaces all of it, also in subfolders that get no rows this
+    time, so a retry never doubles rows even if they have changed.
     """
     if increment.column.lower() in map(str.lower, rows.columns):
         raise ValueError(f"The table already has a column named {increment.column}")
     partitions = partition_columns(partition_by, rows.columns)
     rows = _lay_out(rows, partitions, tally).withColumn(increment.column, F.lit(increment.number))
     table = FileTable(path, output_format, rows.schema, (*partitions, increment.column))
+    subfolders = posixpath.join(storage.as_pattern(path), *["*=*"] * len(partitions))
+    spark = rows.sparkSession
+    attempted = storage.matching(spark, increment.folder_in(subfolders))
+    side_by_side(spark, [partial(write_no_rows, spark, table, folder) for folder in attempted])
     replace_partitions(rows, table)
     return table

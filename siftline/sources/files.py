@@ -1,6 +1,7 @@
 """Tables stored as files."""
 
 import posixpath
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from siftline.formats import file_format
+from siftline.storage import as_pattern
 
 
 @dataclass(frozen=True)
@@ -17,12 +19,16 @@ class FileTable:
     With a `schema`, the columns come back in its order and types. That keeps a partition value
     such as `007` from being taken for a number. Without one, Parquet and Avro describe
     themselves and every CSV column is text.
+
+    A CSV value may hold line breaks, so each file is parsed by one task. Set `one_line_records`
+    if none does; a large file is then split over many tasks.
     """
 
     path: str
     format: str = "parquet"
     schema: StructType | None = None
     partition_by: tuple[str, ...] = ()
+    one_line_records: bool = False
 
     @property
     def name(self) -> str:
@@ -31,7 +37,11 @@ class FileTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of the files that are there now."""
-        return self._load(spark.read)
+        return self._load(spark.read, self.path)
+
+    def read_files(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        """The rows of some of the table's files, with the values that their subfolders name."""
+        return self._load(spark.read.option("basePath", self.path), list(map(as_pattern, paths)))
 
     def read_stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
         """The rows of present and future files, as a stream. This needs a schema."""
@@ -40,12 +50,14 @@ class FileTable:
         reader = spark.readStream
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._load(reader)
+        return self._load(reader, self.path)
 
-    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
         files = file_format(self.format)
         reader = reader.format(files.provider).options(**files.read_options)
+        if self.one_line_records:
+            reader = reader.option("multiLine", False)
         if self.schema is None:
-            return reader.load(self.path)
-        stored = reader.schema(files.stored_schema(self.schema)).load(self.path)
+            return reader.load(path)
+        stored = reader.schema(files.stored_schema(self.schema)).load(path)
         return files.decode(stored, self.schema)

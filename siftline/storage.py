@@ -1,6 +1,7 @@
 """Small files and working folders, on whichever Hadoop file system a path names."""
 
 import posixpath
+import re
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
@@ -32,11 +33,6 @@ def in_full(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString().rstrip("/")
 
 
-def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
-    """Whether a path is the folder itself or something inside it, however the two are spelled."""
-    return f"{in_full(spark, path)}/".startswith(f"{in_full(spark, folder)}/")
-
-
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Make a folder and its parents, unless they exist."""
     file_system, location = _locate(spark, folder)
@@ -50,6 +46,45 @@ def list_folder(spark: SparkSession, folder: str) -> dict[str, int]:
     return dict(sorted((entry.getPath().getName(), entry.getLen()) for entry in entries))
 
 
+def as_pattern(path: str) -> str:
+    """A path written so that readers, which take patterns, find exactly it."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The full paths that a pattern with wildcards stands for."""
+    file_system, location = _locate(spark, pattern)
+    return [entry.getPath().toString() for entry in file_system.globStatus(location) or []]
+
+
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of the files in a folder and its subfolders, without those that readers skip."""
+    file_system, location = _locate(spark, folder)
+    found = []
+    for entry in file_system.listStatus(location):
+        name = entry.getPath().getName()
+        if "=" in name or not name.startswith(("_", ".")):
+            path = posixpath.join(folder, name)
+            found += data_files(spark, path) if entry.isDirectory() else [path]
+    return found
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a finished file its final path, as the new content of any file that is there."""
+    hadoop = spark._jvm.org.apache.hadoop
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.fs.Options.Rename, 1)
+    overwrite[0] = hadoop.fs.Options.Rename.OVERWRITE
+    context = hadoop.fs.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(hadoop.fs.Path(source), location, overwrite)
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The whole of a small UTF-8 file. A missing one is empty."""
+    return read_text(spark, path) if exists(spark, path) else ""
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The whole of a small UTF-8 file."""
     file_system, location = _locate(spark, path)
@@ -82,10 +117,7 @@ def write_file(
                 part_system, location = _locate(spark, part)
                 with closing(part_system.open(location)) as source:
                     hadoop.io.IOUtils.copyBytes(source, target, _COPY_BUFFER_BYTES, False)
-        overwrite = spark.sparkContext._gateway.new_array(hadoop.fs.Options.Rename, 1)
-        overwrite[0] = hadoop.fs.Options.Rename.OVERWRITE
-        context = hadoop.fs.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
-        context.rename(draft, hadoop.fs.Path(path), overwrite)
+        move(spark, draft.toString(), path)
     finally:
         file_system.delete(draft, False)
 
@@ -93,8 +125,8 @@ def write_file(
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
 
-    Where it is unset, a session on one machine gets a temporary folder. A cluster gets an error,
-    since its executors could not see such a folder.
+    Where it is unset, a session on one machine gets a temporary folder until it ends. A cluster
+    gets an error, since its executors could not see such a folder.
     """
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if folder:
@@ -103,7 +135,10 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="siftline-")).as_uri())
+        temporary = Path(tempfile.mkdtemp(prefix="siftline-")).as_uri()
+        file_system, location = _locate(spark, temporary)
+        file_system.deleteOnExit(location)
+        context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 
@@ -115,12 +150,15 @@ def new_folder(spark: SparkSession, purpose: str, parent: str | None = None) ->
 class WorkFolder:
     """A newly made folder for intermediate tables, inside the shared folder or `parent`.
 
-    As a context manager it is removed when the block ends.
+    As a context manager it is removed when the block ends. Readers of `parent` skip a `hidden` one.
     """
 
-    def __init__(self, spark: SparkSession, parent: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, parent: str | None = None, hidden: bool = False
+    ) -> None:
         self._spark = spark
-        self.path = new_folder(spark, "work", parent)
+        parent, name = posixpath.split(new_folder(spark, "work", parent))
+        self.path = posixpath.join(parent, f"_{name}" if hidden else name)
         self._file_system, self._location = _locate(spark, self.path)
         self._file_system.mkdirs(self._location)
 

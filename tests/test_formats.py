@@ -2,6 +2,7 @@
 
 import csv
 import math
+from dataclasses import replace
 from datetime import date, datetime, timezone
 from decimal import Decimal
 
@@ -121,3 +122,11 @@ def test_repeating_an_increment_does_not_double_it(spark, tmp_path, partition_by
         increment = Increment("run_no", number)
         table = write_increment(rows, str(tmp_path), "csv", partition_by, increment=increment)
     assert_rows(table.read(spark), [(0, 2024, 1), (0, 2024, 2)])
+
+
+def test_a_csv_file_with_one_line_records_is_split(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", "2000")
+    rows = spark.range(1_000, numPartitions=1).withColumn("note", F.lit('a, "b"'))
+    table = replace(write_table(rows, str(tmp_path), "csv"), one_line_records=True)
+    assert table.read(spark).rdd.getNumPartitions() > 4
+    assert_rows(table.read(spark), rows)

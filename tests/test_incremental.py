@@ -5,7 +5,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from siftline import Counts, Job
+from siftline import CorrectionLayout, Counts, Job, merge_into
 from siftline.plans.incremental import IncrementalLoad, Period
 from siftline.sinks.tables import write_table
 from tests.compare import assert_rows
@@ -54,3 +54,20 @@ def test_cut_offs_only_move_forward(load):
     load.commit(load.begin(None))
     with pytest.raises(ValueError, match="closed"):
         load.begin(MARCH)
+
+
+def test_a_restart_on_a_changed_source_holds_each_row_once(spark, load):
+    load.write(load.begin(None))
+    mended = spark.createDataFrame([(3, "2024", MARCH)], load.source.schema)
+    write_table(mended, load.source.path)
+    assert_rows(load.run(None).export.read(spark).select("id", "Year"), [(3, 2024)])
+
+
+def test_a_loaded_table_is_corrected_as_the_readme_shows(spark, load):
+    export = load.run(None).export
+    corrections = load.source.read(spark).where("id = 2").selectExpr(
+        "1 AS correction_id", "'void' AS change_kind", "1 AS submitted_at", "*"
+    )
+    table = load.job.export_of(load.source.read(spark))
+    merge_into(table, corrections, CorrectionLayout(key="id"), load.job)
+    assert_rows(export.read(spark).select("id", "run_no"), [(1, 1), (3, 1)])

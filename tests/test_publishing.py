@@ -106,6 +106,8 @@ def test_a_job_will_not_overwrite_its_own_source(spark, tmp_path):
     source = write_table(samples.payments(spark), str(tmp_path / "pay_parquet" / "raw"))
     with pytest.raises(ValueError, match="destroy the source"):
         run_job(spark, source, Job("pay", tmp_path.as_uri(), "parquet"))
+    with pytest.raises(ValueError, match="destroy the source"):
+        publish(source.read(spark).limit(5), Job("pay", str(tmp_path), "parquet"))
     assert_rows(source.read(spark), samples.ROWS)
 
 
