@@ -13,19 +13,18 @@ from siftline.plans.job import Job
 from siftline.sinks.reports import write_error_report
 from siftline.sinks.tables import Increment
 from siftline.sources.files import FileTable
-from siftline.streaming.runtime import BATCH_COLUMN, Schedule, settled
-from siftline.streaming.state import new_leaders
+from siftline.streaming.runtime import BATCH_COLUMN, Schedule
+from siftline.streaming.state import new_leaders, track_leaders
 
 
 @dataclass(frozen=True)
 class CorrectionStream:
     """Merges a feed of corrections into the partitioned `table` that `job` published.
 
-    The stream's state holds each key's winner so far, voids included, and a batch applies only
-    the corrections that take the lead. An older one that arrives later therefore neither
-    overwrites a newer one nor revives a voided key. Unusable corrections go to a quarantine, once.
-
-    Every batch rewrites the partitions that it touches, so prefer few, large batches.
+    The stream's state holds the rank of each key's winner so far, voids included, and a batch
+    applies only the corrections that take the lead. An older one that arrives later therefore
+    neither overwrites a newer one nor revives a voided key. Unusable corrections go to a
+    quarantine, once. Every batch rewrites the files that hold its keys.
     """
 
     table: FileTable
@@ -40,9 +39,9 @@ class CorrectionStream:
         contest = [named(layout.key), F.when(~is_usable(), named(layout.correction_id))]
 
         def write(batch: DataFrame, number: int) -> None:
-            with settled(batch, stream.sparkSession) as leaders:
+            with new_leaders(batch, stream.sparkSession) as leaders:
                 quarantine = Increment(BATCH_COLUMN, number).folder_in(quarantine_path(job))
                 write_error_report(leaders.where(~is_usable()), quarantine)
                 apply_winners(self.table, leaders.where(is_usable()), layout, job)
 
-        return schedule.start(new_leaders(screened, contest, layout.precedence), write)
+        return schedule.start(track_leaders(screened, contest, layout.precedence), write)

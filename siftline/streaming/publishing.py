@@ -21,8 +21,8 @@ from siftline.plans.job import Job
 from siftline.plans.publishing import Publication
 from siftline.sinks.tables import Increment, write_table
 from siftline.sources.files import FileTable
-from siftline.streaming.runtime import BATCH_COLUMN, Schedule, settled
-from siftline.streaming.state import new_distinct_rows, new_leaders
+from siftline.streaming.runtime import BATCH_COLUMN, Schedule
+from siftline.streaming.state import new_leaders, track_leaders
 
 
 def _written_so_far(spark: SparkSession, table: FileTable) -> DataFrame:
@@ -42,11 +42,11 @@ class PublishingStream:
         rules = Rules.for_schema(self.schema, self.job.roles)
 
         def write(batch: DataFrame, number: int) -> None:
-            with settled(batch, stream.sparkSession) as new_rows:
+            with new_leaders(batch, stream.sparkSession, copies) as new_rows:
                 validation = Validation(new_rows, copies, rules)
                 Publication(validation, self.job, Increment(BATCH_COLUMN, number)).write()
 
-        return schedule.start(new_distinct_rows(stream, copies), write)
+        return schedule.start(track_leaders(stream, all_named(stream.columns)), write)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows published so far."""
@@ -70,9 +70,10 @@ class DeduplicatingStream:
         """Start or resume adding first deliveries and dropping later ones."""
 
         def write(batch: DataFrame, number: int) -> None:
-            write_table(batch, Increment(BATCH_COLUMN, number).folder_in(self.path))
+            with new_leaders(batch, stream.sparkSession) as new_rows:
+                write_table(new_rows, Increment(BATCH_COLUMN, number).folder_in(self.path))
 
-        return schedule.start(new_leaders(stream, all_named(as_names(self.key))), write)
+        return schedule.start(track_leaders(stream, all_named(as_names(self.key))), write)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows added so far."""

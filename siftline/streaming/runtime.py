@@ -7,8 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from siftline.storage import WorkFolder
-
 BATCH_COLUMN = "batch_no"
 
 # The state outgrows the heap, so it lives on disk. Counting its rows would cost a read per write.
@@ -40,16 +38,6 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-@contextmanager
-def settled(batch: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """A micro-batch that can be read several times, although its state is updated only once.
-
-    It is served through `spark`, since the batch's own session has adaptive execution off.
-    """
-    with WorkFolder(spark) as work:
-        yield work.store(batch)
-
-
 @dataclass(frozen=True)
 class Schedule:
     """When a stream runs, and where it keeps its progress.

@@ -1,17 +1,21 @@
-"""What a stream remembers across batches: the rows it has seen, and each key's best row.
+"""What a stream remembers across batches: a digest and the best rank of each key it has seen.
 
-Both are streaming aggregations, to be written in update mode. Unlike `dropDuplicates`, an
+The state is a streaming aggregation, to be written in update mode. Unlike `dropDuplicates`, an
 aggregation collapses a batch's copies before the shuffle, so a flood of one message cannot swamp
-one task. There is no watermark, because a copy must be recognised however late it comes; the state
-therefore grows with the number of different keys.
+one task. Rows travel beside the state and never through it, so an entry has a fixed size. There is
+no watermark, because a copy must be recognised however late it comes; the state therefore grows
+with the number of different keys.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftline.functions.columns import whole_row
+from siftline.functions.digests import digest
+from siftline.storage import WorkFolder
 
 
 def batch_stamp() -> Column:
@@ -27,39 +31,49 @@ def is_first_seen(stamp: str) -> Column:
     return F.min(stamp) == F.max(stamp)
 
 
-def new_distinct_rows(stream: DataFrame, copies: str) -> DataFrame:
-    """Each distinct row in the batch that first brings it, with its `copies` in that batch."""
-    return (
-        stream.select(whole_row(stream.columns).alias("row"), batch_stamp().alias("stamp"))
-        .groupBy("row")
-        .agg(F.count("*").alias("count"), is_first_seen("stamp").alias("is_new"))
-        .where("is_new")
-        .select("row.*", F.col("count").alias(copies))
-    )
-
-
-def new_leaders(
+def track_leaders(
     stream: DataFrame, key: Sequence[Column], precedence: Sequence[Column] = ()
 ) -> DataFrame:
-    """Each row that outranks all earlier ones of its key, in the batch that brings it.
-
-    A tie goes to the earlier batch. Without `precedence` that leaves each key's first arrival.
-    """
-    keys = [f"key{index}" for index in range(len(key))]
+    """A stream for `new_leaders`: every row, and a notice for each key whose best rank is new."""
     stamped = stream.select(
-        *[column.alias(name) for column, name in zip(key, keys)],
+        digest(stream, key).alias("key"),
         F.struct(*precedence or [F.lit(0)]).alias("rank"),
         whole_row(stream.columns).alias("row"),
         batch_stamp().alias("stamp"),
     )
     # The best rank is new only if every row that has it came in the current batch.
-    earliest, latest = F.struct("rank", -F.col("stamp")), F.struct("rank", "stamp")
-    return (
-        stamped.groupBy(*keys)
-        .agg(
-            F.max_by(F.struct("row", "stamp"), earliest).alias("leader"),
-            F.max(latest)["stamp"].alias("last_seen"),
-        )
-        .where((F.col("leader.stamp") == batch_stamp()) & (F.col("last_seen") == batch_stamp()))
-        .select("leader.row.*")
+    earliest = -F.max(F.struct("rank", (-F.col("stamp")).alias("stamp")))["stamp"]
+    latest = F.max(F.struct("rank", "stamp"))["stamp"]
+    notices = (
+        stamped.groupBy("key")
+        .agg(earliest.alias("earliest"), latest.alias("latest"))
+        .where((F.col("earliest") == batch_stamp()) & (F.col("latest") == batch_stamp()))
     )
+    return stamped.drop("stamp").unionByName(notices.select("key"), allowMissingColumns=True)
+
+
+@contextmanager
+def new_leaders(
+    batch: DataFrame, spark: SparkSession, copies: str | None = None
+) -> Iterator[DataFrame]:
+    """The rows of a batch of `track_leaders` that outrank all earlier ones of their key.
+
+    A tie goes to the earlier batch, so without a precedence these are the first arrivals. `copies`
+    names a column for the number of rows that the key has in this batch.
+
+    The result can be read several times, although the state is updated only once. It is served
+    through `spark`, since the batch's own session has adaptive execution off.
+    """
+    with WorkFolder(spark) as work:
+        is_notice = F.col("row").isNull()
+        contests = (
+            work.store(batch)
+            .groupBy("key")
+            .agg(
+                F.max_by("row", "rank").alias("row"),
+                F.count_if(~is_notice).alias("rows"),
+                F.bool_or(is_notice).alias("leads"),
+            )
+        )
+        counts = [F.col("rows").alias(copies)] if copies else []
+        yield work.store(contests.where("leads").select("row.*", *counts))

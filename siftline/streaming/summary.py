@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from siftline import storage
 from siftline.frames import literal_rows
-from siftline.functions.columns import whole_row
+from siftline.functions.columns import all_named
+from siftline.functions.digests import digest
 from siftline.operators.roles import DEFAULT_ROLES, Roles
 from siftline.operators.rules import Rules
 from siftline.operators.validation import COUNTS_SCHEMA
@@ -37,11 +38,11 @@ class DailySummary:
         """Start or resume counting rows under their own `day`, however late they come."""
         stamped = stream.select(
             self.day.alias("day"),
-            whole_row(stream.columns).alias("row"),
+            digest(stream, all_named(stream.columns)).alias("row"),
             Rules.for_schema(stream.schema, self.roles).broken.alias("broken"),
             batch_stamp().alias("stamp"),
         )
-        # One state entry for each distinct row tells what is new; one for each day counts all rows.
+        # A state entry for each row's digest tells what is new; one for each day counts all rows.
         groups = stamped.groupingSets([["day", "row", "broken"], ["day"]], "day", "row", "broken")
         updated = groups.agg(F.count("*").alias("rows"), is_first_seen("stamp").alias("is_new"))
         is_new, broken = F.col("is_new"), F.col("broken")

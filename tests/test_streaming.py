@@ -1,13 +1,17 @@
 """Streams give the batch result, whatever the batches and wherever they stop."""
 
+import random
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from siftline import FileTable, Job, cleanse, publish
+from siftline.functions.columns import all_named
 from siftline.functions.dates import parse_date
+from siftline.functions.digests import digest
 from siftline.operators.corrections import CorrectionLayout
+from siftline.operators.duplicates import distinct_rows
 from siftline.plans.corrections import quarantine_path
 from siftline.streaming.corrections import CorrectionStream
 from siftline.streaming.publishing import DeduplicatingStream, PublishingStream
@@ -99,3 +103,35 @@ def test_a_late_older_correction_changes_nothing(spark, tmp_path, deliver):
     )
     quarantine = FileTable(quarantine_path(job), "csv").read(spark)
     assert_rows(quarantine.select("correction_id"), [("9",)])
+
+
+def test_streamed_corrections_keep_the_rows_of_an_empty_partition_value(spark, tmp_path, deliver):
+    job = Job("pay", str(tmp_path / "out"), "parquet", "currency")
+    table = publish(samples.payments(spark, [payment(1, currency="eur"), payment(2)]), job).export
+    merger = CorrectionStream(table, CorrectionLayout("transaction_id"), job)
+    deliver(merger, samples.corrections(spark, [replacement(1, 1, payment(9, currency="usd"))]))
+    assert_rows(table.read(spark).select("transaction_id"), [(1,), (2,), (9,)])
+
+
+@pytest.mark.parametrize("summarise", [False, True])
+def test_state_does_not_grow_with_the_length_of_texts(spark, tmp_path, deliver, summarise):
+    notes = [random.Random(number).randbytes(10_000).hex() for number in range(100)]
+    rows, path = spark.createDataFrame(zip(notes), "note string"), str(tmp_path / "out")
+    summary = DailySummary(path, F.lit(date(2024, 1, 1)))
+    deliver(summary if summarise else DeduplicatingStream(path, rows.schema, "note"), rows)
+    state = [path for path in (tmp_path / "checkpoint" / "state").rglob("*") if path.is_file()]
+    assert 0 < sum(path.stat().st_size for path in state) < sum(map(len, notes)) / 20
+
+
+def test_digests_are_equal_exactly_where_grouping_finds_rows_equal(spark):
+    values = [
+        (number, text, items, labels)
+        for number in (0.0, -0.0, float("nan"), None)
+        for text in ("", None)
+        for items in ([None, 0.0], [-0.0, None], [0.0, None], None)
+        for labels in ({"a": 1, "b": 2}, {"b": 2, "a": 1}, {})
+    ]
+    rows = spark.createDataFrame(values, "a double, b string, c array<float>, d map<string, int>")
+    digested = rows.withColumn("digest", digest(rows, all_named(rows.columns)))
+    for frame in (rows, digested, digested.select("digest")):
+        assert distinct_rows(frame).count() == 3 * 2 * 3 * 2
