@@ -53,8 +53,11 @@ def _varies(cell: Column) -> Column:
     return (F.min(cell) != F.max(cell)) | F.count(cell).between(1, F.count("*") - 1)
 
 
-def _rows_of_repeated_keys(rows: DataFrame, key: str) -> DataFrame:
-    """A hot key is repeated for certain, so its rows skip the join and its shuffle."""
+def rows_of_repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The rows that share their non-null key with another, found from the key column alone.
+
+    A hot key is repeated for certain, so its rows skip the join and its shuffle.
+    """
     keyed = rows.where(named(key).isNotNull())
     repeated_keys = materialize(repeated_rows(keyed.select(named(key))).select(named(key)))
     is_hot = has_hot_key(keyed, key, find_hot_keys(keyed, key))
@@ -69,7 +72,7 @@ def conflicting_keys(rows: DataFrame, key: str, roles: Roles = DEFAULT_ROLES) ->
     occur once are ruled out from the key column alone, before whole rows are compared.
     """
     copies = unused_name(COPIES, rows.columns)
-    versions = count_copies(_rows_of_repeated_keys(rows, key), copies)
+    versions = count_copies(rows_of_repeated_keys(rows, key), copies)
     differing = [F.when(_varies(named(name)), name) for name in rows.columns if name != key]
     return (
         versions.groupBy(named(key))

@@ -4,17 +4,17 @@ import json
 from collections.abc import Iterator
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftline.frames import literal_rows
+from siftline.functions.digests import canonical
 from siftline.storage import WorkFolder
 
 ColumnSet = tuple[int, ...]
 
 _SMALLEST_SAMPLE_ROWS = 1_000
 _SAMPLE_GROWTH = 16
-_FEW_ROWS = 2_000_000
 _SETS_PER_SCAN = 512
 
 
@@ -42,10 +42,9 @@ def _name(position: int) -> str:
 
 def _table_and_samples(rows: DataFrame, work: WorkFolder) -> Iterator[DataFrame]:
     """The table, then ever smaller samples, each drawn from the one before."""
-    size, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    size = rows.count()
     while True:
-        # Each row is tested many times over, so even a table that fits one split is worth sharing.
-        yield rows.repartition(cores) if size < _FEW_ROWS else rows
+        yield rows
         size //= _SAMPLE_GROWTH
         if size < _SMALLEST_SAMPLE_ROWS:
             return
@@ -81,18 +80,44 @@ def _next_sets(ruled_out: set[ColumnSet], width: int, max_size: int) -> set[Colu
 
 
 def _sets_with_repeats(rows: DataFrame, sets: list[ColumnSet]) -> set[ColumnSet]:
-    """Those of the sets in which two rows agree, all tested by one aggregation."""
-    listed = F.from_json(F.lit(json.dumps(sets)), "array<array<int>>")
+    """Those of the sets in which two rows agree.
+
+    Only a set's number and a hash are shuffled for each row, and a set without a repeated hash is
+    a key. For each other set, the rows behind one repeated hash are compared on their values.
+    """
+    hashes = [F.xxhash64(canonical(F.col(field.name), field.dataType)) for field in rows.schema]
+    members = [F.get("members", place) for place in range(max(map(len, sets)))]
+    tests = (
+        rows.withColumn("hashes", F.array(*hashes))
+        .select("*", F.posexplode(_literal(sets, "array<array<int>>")).alias("set_no", "members"))
+        .withColumn("hash", F.xxhash64(*[F.get("hashes", member) for member in members]))
+    )
+    repeated = tests.groupBy("set_no", "hash").count().where(F.col("count") > 1)
+    witnesses = dict(repeated.groupBy("set_no").min("hash").collect())
+    if not witnesses:
+        return set()
+    witness = _literal([witnesses.get(number) for number in range(len(sets))], "array<long>")
+    proven = _with_equal_values(tests.where(F.col("hash") == witness[F.col("set_no")]), sets)
+    if collided := list(witnesses.keys() - proven):
+        proven |= _with_equal_values(tests.where(F.col("set_no").isin(collided)), sets)
+    return {sets[number] for number in proven}
+
+
+def _with_equal_values(tests: DataFrame, sets: list[ColumnSet]) -> set[int]:
+    """The numbers of the sets in whose columns two of these rows have the same values."""
     masked = [
         F.when(F.array_contains("members", position), F.col(_name(position)))
         for position in sorted(set().union(*sets))
     ]
     repeating = (
-        rows.select("*", F.posexplode(listed).alias("set_no", "members"))
-        .groupBy(F.struct("set_no", *masked).alias("values"))
+        tests.groupBy(F.struct("set_no", *masked).alias("values"))
         .count()
         .where(F.col("count") > 1)
         .select("values.set_no")
         .distinct()
     )
-    return {sets[row.set_no] for row in repeating.collect()}
+    return {row.set_no for row in repeating.collect()}
+
+
+def _literal(values: list, array_type: str) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), array_type)

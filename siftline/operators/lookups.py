@@ -1,36 +1,31 @@
 """Checking a table's values against master tables."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftline.frames import side_by_side
-from siftline.functions.columns import all_named, any_of
-from siftline.operators.skew import find_hot_keys, spread_join
+from siftline.functions.columns import all_named, any_of, unused_name, whole_row
+from siftline.operators.skew import spread_join
+from siftline.storage import materialize, snapshot
 
 
-def unmatched_rows(
-    rows: DataFrame, masters: Mapping[str, DataFrame], alike: DataFrame | None = None
-) -> DataFrame:
+def unmatched_rows(rows: DataFrame, masters: Mapping[str, DataFrame]) -> DataFrame:
     """The rows that at least one master table lacks a match for, with a flag for each master.
 
-    Masters are made distinct, so several matches never multiply a row, and their nulls match
-    nothing. Spark broadcasts those it finds small; against the others, hot keys are spread out.
+    Only the different combinations of keys are looked up. The rows themselves meet just the
+    combinations that failed, in one join, which needs no shuffle while these are few. Masters are
+    made distinct, so several matches never multiply a row, and nulls match nothing.
 
     Args:
         masters: For each flag to add, the known keys, in columns named like those of `rows`.
-        alike: A frame with the same keys that is cheaper to read, for finding the hot ones.
     """
-    keyed = rows if alike is None else alike
-    searches = [partial(find_hot_keys, keyed, master.columns) for master in masters.values()]
-    flagged = rows
-    for (flag, master), hot_keys in zip(masters.items(), side_by_side(rows.sparkSession, searches)):
-        known = master.distinct().withColumn(flag, F.lit(False))
-        flagged = spread_join(flagged, known, master.columns, "left", hot_keys)
-    return (
-        flagged.fillna(True, list(masters))
-        .where(any_of(all_named(masters)))
-        .select(*all_named([*rows.columns, *masters]))
-    )
+    names = list(dict.fromkeys(name for master in masters.values() for name in master.columns))
+    keys = unused_name("keys", [*rows.columns, *masters])
+    with snapshot(rows.select(*all_named(names)).distinct()) as flagged:
+        for flag, master in masters.items():
+            known = master.distinct().withColumn(flag, F.lit(False))
+            flagged = spread_join(flagged, known, master.columns, "left")
+        failed = flagged.fillna(True, list(masters)).where(any_of(all_named(masters)))
+        failed = materialize(failed.select(whole_row(names).alias(keys), *all_named(masters)))
+    return spread_join(rows.withColumn(keys, whole_row(names)), failed, keys).drop(keys)

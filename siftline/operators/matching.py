@@ -19,6 +19,7 @@ from siftline.operators.skew import find_hot_keys, spread_join
 from siftline.storage import WorkFolder
 
 CROWDED_NAMES = 100
+_BUCKET_RECORDS = 256
 
 
 def near_pairs(
@@ -41,7 +42,8 @@ def near_pairs(
         "block", "name", F.col("name").alias("other"), F.lit(0).alias("distance")
     )
     candidates = union_all(_candidates(names, max_edits, crowded_names, work))
-    return _with_ids(_measure(candidates, max_edits).distinct().unionByName(repeated), records)
+    name_pairs = _measure(candidates, max_edits).distinct().unionByName(repeated)
+    return _with_ids(name_pairs, records, names, work)
 
 
 def _candidates(
@@ -114,15 +116,42 @@ def _measure(candidates: DataFrame, edits: int) -> DataFrame:
     )
 
 
-def _with_ids(name_pairs: DataFrame, records: DataFrame) -> DataFrame:
-    """Turn pairs of names into the pairs of the records that bear them."""
-    key = ["block", "name"]
-    hot = find_hot_keys(records, key)
-    half = spread_join(records, name_pairs, key, "inner", hot).select(
-        F.col("id").alias("first_id"), "block", F.col("other").alias("name"), "distance"
+def _with_ids(
+    name_pairs: DataFrame, records: DataFrame, names: DataFrame, work: WorkFolder
+) -> DataFrame:
+    """Turn pairs of names into the pairs of the records that bear them.
+
+    A name's records are dealt into buckets by their exact count. Each two buckets form a tile with
+    a bounded number of pairs, and the tiles are spread over all tasks before they are unfolded.
+    """
+    name, other = ["block", "name"], ["block", "other"]
+    crowds = work.store(
+        names.where(F.col("count") > _BUCKET_RECORDS).select(
+            *name, F.ceil(F.col("count") / _BUCKET_RECORDS).alias("buckets")
+        )
     )
+    bucket_count = F.coalesce("buckets", F.lit(1))
+    buckets = work.store(
+        spread_join(records, crowds, name, "left")
+        .groupBy(*name, F.pmod(F.xxhash64("id"), bucket_count).alias("bucket"))
+        .agg(F.collect_list("id").alias("ids"))
+    )
+
+    def with_buckets(pairs: DataFrame, side: list[str], bucket: str, ids: str) -> DataFrame:
+        return (
+            pairs.join(crowds.toDF(*side, "buckets"), side, "left")
+            .withColumn(bucket, F.explode(F.sequence(F.lit(0), bucket_count - 1)))
+            .drop("buckets")
+            .join(buckets.toDF(*side, bucket, ids), [*side, bucket])
+        )
+
+    tiles = with_buckets(with_buckets(name_pairs, name, "row", "ids"), other, "column", "other_ids")
+    # The number is given, since adaptive execution would judge the tiles by their small size.
+    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        spread_join(half, records, key, "inner", hot)
+        tiles.repartition(tasks, *name, "other", "row", "column")
+        .withColumn("first_id", F.explode("ids"))
+        .withColumn("id", F.explode("other_ids"))
         .where((F.col("distance") > 0) | (F.col("first_id") < F.col("id")))
         .select(
             F.least("first_id", "id").alias("id_a"),

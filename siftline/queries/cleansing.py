@@ -13,7 +13,7 @@ from siftline.operators.cleansing import (
     trim_texts,
     uppercase_branches,
 )
-from siftline.operators.duplicates import repeated_rows
+from siftline.operators.duplicates import repeated_rows, rows_of_repeated_keys
 from siftline.operators.roles import DEFAULT_ROLES, Roles
 from siftline.operators.validation import validate
 from siftline.queries import sql, tables
@@ -167,8 +167,12 @@ CLEANSING_CHANGES_SQL = f"WITH valid AS {sql.VALID_TRANSACTIONS} " + sql.union(
 
 
 def duplicates_after_cleansing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows published more than once because they differed only in what cleansing removes."""
-    valid = validate(tables.read(spark, data_dir, tables.TRANSACTIONS)).valid
+    """The rows published more than once because they differed only in what cleansing removes.
+
+    Cleansing leaves the id alone, so only the rows of repeated ids are compared.
+    """
+    transactions = tables.read(spark, data_dir, tables.TRANSACTIONS)
+    valid = validate(rows_of_repeated_keys(transactions, "transaction_id")).valid
     return repeated_rows(cleanse(valid))
 
 

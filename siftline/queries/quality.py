@@ -7,10 +7,10 @@ from siftline.frames import union_all
 from siftline.functions.dates import month_start, utc_day
 from siftline.functions.text import trimmed_or_null, upper_trimmed
 from siftline.operators import monitoring, rejections
-from siftline.operators.duplicates import conflicting_keys
+from siftline.operators.duplicates import conflicting_keys, distinct_rows
 from siftline.operators.lookups import unmatched_rows
 from siftline.operators.rules import INVALID_DATES, INVALID_NUMERIC, Rules
-from siftline.operators.validation import Validation, validate
+from siftline.operators.validation import Validation, passing_rows, validate
 from siftline.queries import sql, tables
 
 _TEXT_HEAVY_TABLES = (tables.TRANSACTIONS, tables.LOANS)
@@ -198,7 +198,9 @@ def unknown_references(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     raw = tables.read(spark, data_dir, tables.TRANSACTIONS)
     keys = ["transaction_id", "account_id", customer, branch]
-    return unmatched_rows(validate(raw).valid.select(keys), masters, alike=raw.select(keys))
+    valid = passing_rows(raw, Rules.for_schema(raw.schema))
+    unmatched = unmatched_rows(valid.select(*keys, F.struct("*").alias("raw")), masters)
+    return distinct_rows(unmatched).drop("raw")
 
 
 UNKNOWN_REFERENCES_SQL = f"""

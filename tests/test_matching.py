@@ -12,6 +12,7 @@ from siftline.operators.keys import minimal_keys
 from siftline.operators.matching import near_pairs
 from siftline.queries import profiling, tables
 from tests.compare import assert_rows
+from tests.plans import shuffled_bytes
 
 
 @cache
@@ -113,3 +114,23 @@ def test_one_repeat_that_no_sample_holds_still_rules_a_key_out(spark):
 
 def test_a_table_with_repeated_rows_has_no_key(spark):
     assert minimal_keys(spark.createDataFrame([(1, None)] * 2, "a int, b int")).isEmpty()
+
+
+def test_the_pairs_of_one_crowd_are_spread_over_all_tasks(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf("spark.sql.shuffle.partitions", "8")
+    crowd = spark.range(4_000, numPartitions=1).selectExpr("id", "0 AS block", "'ANN LEE' AS name")
+    sizes = dict(near_pairs(crowd).groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(sizes) == 4_000 * 3_999 // 2 and max(sizes) < sum(sizes) / 4
+
+
+def test_keys_are_found_without_shuffling_their_values(spark):
+    long_text = "array_join(transform(sequence(1, 30), n -> sha2(concat(id, '-', n), 256)), '')"
+    rows = spark.range(2_000).selectExpr("id % 2 AS parity", f"{long_text} AS note")
+    moved = shuffled_bytes(spark, lambda: assert_rows(minimal_keys(rows), [("note", 1)]))
+    assert 0 < moved < 2_000 * 30 * 64 / 20
+
+
+def test_values_with_equal_hashes_do_not_hide_a_key(spark):
+    rows = spark.createDataFrame([([None, 1], 0), ([1, None], 0)], "items array<int>, zero int")
+    assert_rows(minimal_keys(rows), [("items", 1)])

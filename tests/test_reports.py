@@ -3,6 +3,7 @@
 from datetime import date, timedelta
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from siftline import validate
@@ -15,10 +16,10 @@ from siftline.operators.lookups import unmatched_rows
 from siftline.operators.profiling import compare_roles, profile_columns
 from siftline.operators.rollups import calendar_totals
 from siftline.operators.rules import INVALID_DATES, Rules
-from siftline.queries import quality, rules
+from siftline.queries import cleansing, quality, rules, tables
 from tests import samples
 from tests.compare import assert_rows
-from tests.plans import physical_plan
+from tests.plans import physical_plan, shuffled_bytes
 from tests.samples import payment
 
 
@@ -136,3 +137,61 @@ def test_a_single_rule_reads_only_its_own_columns_and_shuffles_nothing(spark, sm
     plan = physical_plan(rules.rule_invalid_numeric(spark, small_dir))
     assert "ReadSchema: struct<transaction_id:bigint,amount:string>" in plan
     assert "Exchange" not in plan
+
+
+@pytest.mark.parametrize(
+    "query", [quality.unknown_references, cleansing.duplicates_after_cleansing]
+)
+def test_selective_reports_shuffle_a_fraction_of_the_table(spark, medium_dir, query):
+    valid = validate(tables.read(spark, medium_dir, tables.TRANSACTIONS)).valid
+    moved = shuffled_bytes(spark, lambda: query(spark, medium_dir).collect())
+    assert moved < shuffled_bytes(spark, valid.collect) / 3
+
+
+def test_bad_dates_by_shape_and_by_frequency(spark):
+    days = ["03/05/2024", "1/2/24", "n/a", "n/a", "n/a", "2024-03-05", None]
+    rows = samples.payments(spark, [payment(1, day=day) for day in days])
+    cells = rejections.failing_cells(rows, Rules.for_schema(rows.schema).only(INVALID_DATES))
+    assert_rows(
+        rejections.value_shapes(cells).drop("column_name"),
+        [("9/9/9", 2, 2, "03/05/2024"), ("a/a", 3, 1, "n/a")],
+    )
+    assert_rows(rejections.frequent_values(cells, one_in=4), [("transaction_date", "n/a", 5, 3)])
+    assert rejections.frequent_values(cells, one_in=5).count() == 3
+
+
+def test_examples_are_the_rows_of_the_largest_keys_of_each_reason(spark):
+    rows = [payment(number, amount="?") for number in (1, 2, 3)]
+    rows += [payment(3, amount="!"), payment(1, day="?"), payment(9)]
+    invalid = validate(samples.payments(spark, rows)).invalid
+    examples = rejections.examples_per_reason(invalid, "transaction_id", examples=2)
+    assert_rows(
+        examples.select("reason_rows", "example_no", "transaction_id", "amount"),
+        [(4, 1, 3, "?"), (4, 1, 3, "!"), (4, 2, 2, "?"), (1, 1, 1, "1")],
+    )
+
+
+def test_reject_rates_count_distinct_rows_in_each_group(spark):
+    rows = [payment(1), payment(1), payment(2), payment(3), payment(4, amount="?")]
+    validation = validate(samples.payments(spark, [*rows, payment(5, branch=None)]))
+    assert_rows(
+        monitoring.reject_rates(validation, F.col("branch_name")),
+        [("west", 5, 3, 1, 1, 0.25), (None, 1, 0, 1, 0, 1.0)],
+    )
+
+
+def test_cleansing_changes_count_what_is_altered_emptied_and_merged(spark):
+    rows = spark.createDataFrame(zip(["USD", " USD", "usd", "eur", "", None]), "currency string")
+    assert_rows(cleansing_changes(rows), [("currency", 6, 3, 2, 5, 2)])
+
+
+def test_roles_by_name_are_held_against_the_majority_of_values(spark):
+    rows = [("ann", "2024-01-02", "1.5"), ("bob", "2024-3", "x"), (None, "2024", None)]
+    assert_rows(
+        compare_roles(spark.createDataFrame(rows, "updated_by string, born string, price string")),
+        [
+            ("updated_by", 2, 0, 0, "date", "text", False),
+            ("born", 3, 1, 2, "text", "date", False),
+            ("price", 2, 1, 0, "number", "text", False),
+        ],
+    )
