@@ -32,9 +32,16 @@ def double_text(value: Column) -> Column:
     """A double in the fewest digits that identify it, such as `21.07` or `1.23456789E7`.
 
     Java before version 19 prints surplus digits for some very large and very small values
-    (`2e23` as `1.9999999999999998E23`), so those are shortened here.
+    (`2e23` as `1.9999999999999998E23`), so those are shortened here. Its digits are not exact
+    either, so both neighbours with 16 digits are tried, not only the one they round to.
     """
-    attempts = [F.format_string(f"%.{decimals}e", value) for decimals in (14, 15, 16)]
+    fifteen, sixteen, seventeen = (F.format_string(f"%.{n}e", value) for n in (14, 15, 16))
+    mantissa = F.substring_index(seventeen, "e", 1).try_cast("decimal(18, 16)")
+    neighbours = [
+        F.concat(rounded(mantissa, 15), F.lit("e"), F.substring_index(seventeen, "e", -1))
+        for rounded in (F.floor, F.ceil)
+    ]
+    attempts = [fifteen, sixteen, *neighbours, seventeen]
     shortest = F.coalesce(*[F.when(text.try_cast("double") == value, text) for text in attempts])
     tidied = F.regexp_replace(shortest, r"(\.\d+?)0*e\+?(-?)0*(\d+)$", "$1E$2$3")
     is_ordinary = F.abs(value).between(1e-3, 1e15) | (value == 0)

@@ -1,6 +1,7 @@
 """The cleansing steps and their options."""
 
 import math
+import random
 from datetime import date, datetime, timezone
 from decimal import Decimal
 
@@ -79,3 +80,13 @@ def test_cleansing_twice_equals_cleansing_once(spark, small_dir):
 def test_cleansing_neither_shuffles_nor_leaves_the_jvm(spark, small_dir):
     plan = physical_plan(cleanse(tables.read(spark, small_dir, tables.LOANS)))
     assert "Exchange" not in plan and "Python" not in plan
+
+
+def test_doubles_get_no_more_digits_than_python_gives_them(spark):
+    draw = random.Random(0)
+    values = [draw.uniform(1, 10) * 10.0 ** draw.randint(-30, 30) for _ in range(30_000)]
+    values += [4.960720902955028e18, *(2.0**power for power in range(-1_000, 1_000))]
+    rows = spark.createDataFrame(zip(values, values), "value double, amount double")
+    for value, text in cleanse(rows).collect():
+        digits = [len(Decimal(form).normalize().as_tuple().digits) for form in (text, repr(value))]
+        assert float(text) == value and digits[0] == digits[1]
