@@ -22,7 +22,7 @@ from siftline.sources.files import FileTable
 PASSWORD_VARIABLE = "SIFTLINE_PASSWORD"
 
 _ROLE_NAMES = [role.name for role in fields(Roles)]
-_SERVER_OPTIONS = ("host", "port", "database", "encrypt")
+_SERVER_OPTIONS = ("host", "port", "database", "encrypt", "trust_certificate", "connect_timeout")
 
 
 def _job_options() -> argparse.ArgumentParser:
@@ -51,7 +51,11 @@ def _database_options() -> argparse.ArgumentParser:
     options.add_argument("table", help="table, schema.table or a query in parentheses")
     options.add_argument("--user", help=f"the password is taken from ${PASSWORD_VARIABLE}")
     options.add_argument("--ranges", type=int, default=DEFAULT_RANGES, help="connections to use")
-    options.add_argument("--split-column", help="the integer column to split the table by")
+    options.add_argument("--split-column", help="an integer column that is never updated")
+    options.add_argument("--live", action="store_true", help="the table changes while it is read")
+    options.add_argument(
+        "--option", action="append", default=[], metavar="NAME=VALUE", help="a further JDBC option"
+    )
     return options
 
 
@@ -64,13 +68,19 @@ def build_parser() -> argparse.ArgumentParser:
     files = sources.add_parser("files", parents=[job], help="a file or a folder of files")
     files.add_argument("path")
     files.add_argument("--source-format", choices=FORMATS, default="parquet")
+    files.add_argument(
+        "--one-line-records", action="store_true", help="split CSV: no value holds a line break"
+    )
 
     for kind in DATABASE_KINDS:
         server = sources.add_parser(kind, parents=[database, job], help=f"a {kind} table")
         server.add_argument("--host", default="localhost")
         server.add_argument("--port", type=int, default=argparse.SUPPRESS)
         server.add_argument("--database", required=True)
-    sources.choices["sqlserver"].add_argument("--no-encrypt", dest="encrypt", action="store_false")
+        server.add_argument("--connect-timeout", type=int, default=argparse.SUPPRESS, metavar="S")
+    sql_server = sources.choices["sqlserver"]
+    sql_server.add_argument("--no-encrypt", dest="encrypt", action="store_false")
+    sql_server.add_argument("--trust-certificate", action="store_true", help="even if self-signed")
 
     other = sources.add_parser("jdbc", parents=[database, job], help="a table in another database")
     other.add_argument("--url", required=True)
@@ -82,8 +92,14 @@ def build_parser() -> argparse.ArgumentParser:
 def source_from(arguments: argparse.Namespace) -> Source:
     """The table that the parsed arguments name."""
     if arguments.kind == "files":
-        return FileTable(arguments.path, arguments.source_format)
-    login = {"user": arguments.user, "password": os.environ.get(PASSWORD_VARIABLE)}
+        return FileTable(
+            arguments.path, arguments.source_format, one_line_records=arguments.one_line_records
+        )
+    login = {
+        "user": arguments.user,
+        "password": os.environ.get(PASSWORD_VARIABLE),
+        "options": dict(option.split("=", 1) for option in arguments.option),
+    }
     if arguments.kind == "jdbc":
         connection = Connection(
             arguments.url, arguments.jdbc_class, name_quote=arguments.name_quote, **login
@@ -91,7 +107,9 @@ def source_from(arguments: argparse.Namespace) -> Source:
     else:
         server = {name: value for name, value in vars(arguments).items() if name in _SERVER_OPTIONS}
         connection = connection_to(arguments.kind, **server, **login)
-    return DatabaseTable(connection, arguments.table, arguments.ranges, arguments.split_column)
+    return DatabaseTable(
+        connection, arguments.table, arguments.ranges, arguments.split_column, arguments.live
+    )
 
 
 def main(argv: Sequence[str] | None = None) -> None:

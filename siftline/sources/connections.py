@@ -9,6 +9,8 @@ from urllib.parse import quote
 # Without a fetch size, PostgreSQL buffers a whole result in the reading task.
 FETCH_ROWS = 10_000
 
+POSTGRES_CONNECT_SECONDS = 10
+
 
 @dataclass(frozen=True)
 class Connection:
@@ -43,21 +45,47 @@ class Connection:
         return mark + column.replace(mark, mark * 2) + mark
 
 
-def postgres(host: str, database: str, user: str, password: str, port: int = 5432) -> Connection:
-    """A PostgreSQL database."""
+def postgres(
+    host: str,
+    database: str,
+    user: str,
+    password: str,
+    port: int = 5432,
+    *,
+    connect_timeout: int = POSTGRES_CONNECT_SECONDS,
+    options: Mapping[str, str] | None = None,
+) -> Connection:
+    """A PostgreSQL database. Connecting fails after `connect_timeout` seconds."""
     url = f"jdbc:postgresql://{host}:{port}/{quote(database, safe='')}"
-    return Connection(url, "org.postgresql.Driver", user, password)
+    timeouts = dict.fromkeys(("connectTimeout", "loginTimeout"), str(connect_timeout))
+    return Connection(url, "org.postgresql.Driver", user, password, {**timeouts, **(options or {})})
 
 
 def sql_server(
-    host: str, database: str, user: str, password: str, port: int = 1433, encrypt: bool = True
+    host: str,
+    database: str,
+    user: str,
+    password: str,
+    port: int = 1433,
+    encrypt: bool = True,
+    *,
+    trust_certificate: bool = False,
+    connect_timeout: int | None = None,
+    options: Mapping[str, str] | None = None,
 ) -> Connection:
-    """A SQL Server database. `encrypt=False` is for servers without a trusted certificate."""
+    """A SQL Server database.
+
+    `trust_certificate` accepts a self-signed certificate and stays encrypted, whereas
+    `encrypt=False` protects only the login. `connect_timeout` is in seconds.
+    """
     if not re.fullmatch(r"\w+", database):
         database = "{" + database.replace("}", "}}") + "}"
-    security = "encrypt=true" if encrypt else "encrypt=false;trustServerCertificate=true"
-    url = f"jdbc:sqlserver://{host}:{port};databaseName={database};{security}"
-    return Connection(url, "com.microsoft.sqlserver.jdbc.SQLServerDriver", user, password)
+    url = f"jdbc:sqlserver://{host}:{port};databaseName={database};encrypt={str(encrypt).lower()}"
+    if trust_certificate or not encrypt:
+        url += ";trustServerCertificate=true"
+    timeouts = {} if connect_timeout is None else {"loginTimeout": str(connect_timeout)}
+    jdbc_class = "com.microsoft.sqlserver.jdbc.SQLServerDriver"
+    return Connection(url, jdbc_class, user, password, {**timeouts, **(options or {})})
 
 
 DATABASE_KINDS = {"postgres": postgres, "sqlserver": sql_server}

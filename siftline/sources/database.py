@@ -27,15 +27,19 @@ class DatabaseTable:
     Attributes:
         name: `table`, `schema.table` or a query in parentheses. It goes to the database as it is
             written, so it must come from someone who may run SQL there.
-        ranges: The most connections to use. They share no transaction, so use 1 on a table whose
-            split column may be updated during the extraction.
-        split_column: The integer column to split by. By default it is chosen from the schema.
+        ranges: The most connections to use. They share no transaction.
+        split_column: The integer column to split by, whose values must not change during the
+            extraction. By default it is chosen from the schema. A query is only split if this is
+            given, since the database runs it again for each range.
+        live: The table is written to during the extraction. A row whose split value was updated
+            could be read twice or never, so no column is chosen by default.
     """
 
     connection: Connection
     name: str
     ranges: int = DEFAULT_RANGES
     split_column: str | None = None
+    live: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every row once. A bad connection or table name fails here, before any row is read.
@@ -57,7 +61,8 @@ class DatabaseTable:
 
     def _split_column_in(self, schema: StructType) -> str | None:
         if self.split_column is None:
-            return choose_split_column(schema)
+            is_query = self.name.lstrip().startswith("(")
+            return None if self.live or is_query else choose_split_column(schema)
         (column,) = resolve_names(self.split_column, schema.names)
         if not isinstance(schema[column].dataType, IntegralType):
             raise ValueError(f"The split column {column} must hold integers")

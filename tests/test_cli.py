@@ -42,3 +42,14 @@ def test_database_arguments(monkeypatch, command, url):
     assert (table.name, table.ranges) == ("core.pay", 3)
     assert url in table.connection.url
     assert (table.connection.user, table.connection.password) == ("loader", "not-a-real-password")
+
+
+def test_connection_and_csv_options():
+    def source(command):
+        return cli.source_from(cli.build_parser().parse_args([*command.split(), "--count-only"]))
+
+    options = "--live --trust-certificate --connect-timeout 3 --option applicationName=a=b"
+    table = source(f"sqlserver core.pay --database bank {options}")
+    assert table.live and table.connection.url.endswith("encrypt=true;trustServerCertificate=true")
+    assert table.connection.options == {"loginTimeout": "3", "applicationName": "a=b"}
+    assert source("files pay.csv --source-format csv --one-line-records").one_line_records

@@ -3,6 +3,8 @@
 import logging
 import uuid
 from dataclasses import replace
+from datetime import date, datetime, timezone
+from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -48,6 +50,15 @@ def test_sql_server_encrypts_unless_told_not_to():
     assert plain.url.endswith("1500;databaseName={a;b}}};encrypt=false;trustServerCertificate=true")
 
 
+def test_timeouts_options_and_a_self_signed_certificate():
+    assert postgres("db.example", "bank", **LOGIN).properties()["connectTimeout"] == "10"
+    settings = {"connect_timeout": 3, "options": {"fetchsize": "5"}, **LOGIN}
+    trusting = sql_server("db.example", "bank", trust_certificate=True, **settings)
+    assert trusting.url.endswith("encrypt=true;trustServerCertificate=true")
+    for connection in (trusting, postgres("db.example", "bank", **settings)):
+        assert {"loginTimeout": "3", "fetchsize": "5"}.items() <= connection.properties().items()
+
+
 def test_unknown_kind_of_database_is_refused():
     with pytest.raises(ValueError, match="postgres, sqlserver"):
         connection_to("other")
@@ -127,3 +138,31 @@ def test_rows_inserted_during_a_run_are_in_none_of_its_outputs(spark, database,
         run = publication.write()
     assert run.counts == Counts(14, 4, 8, 2)
     assert (run.export.read(spark).count(), run.error_report.read(spark).count()) == (4, 8)
+
+
+def test_live_tables_and_queries_are_split_only_by_a_named_column(spark, database):
+    table = replace(insert(samples.payments(spark), database), ranges=2)
+    for source in (replace(table, live=True), replace(table, name="(SELECT * FROM bank.payments)")):
+        assert source.read(spark).rdd.getNumPartitions() == 1
+        split = replace(source, split_column="transaction_id")
+        assert split.read(spark).rdd.getNumPartitions() == 2
+
+
+def test_every_column_type_survives_the_database(spark, database):
+    values = {
+        "boolean": True,
+        "int": -(2**31),
+        "bigint": 2**63 - 1,
+        "float": 1.5,
+        "double": 0.1 + 0.2,
+        "decimal(14,2)": Decimal("-123456789012.34"),
+        "date": date(2024, 2, 29),
+        "timestamp": datetime(2024, 3, 31, 2, 30, 0, 123_456, timezone.utc),
+        "binary": b"\x00\xff",
+        "string": ' "ß🙂"\r\n' * 10_000,
+    }
+    schema = ", ".join(f"column{number} {kind}" for number, kind in enumerate(values))
+    rows = spark.createDataFrame([tuple(values.values()), (None,) * len(values)], schema)
+    extracted = insert(rows, database).read(spark)
+    assert extracted.dtypes == rows.dtypes
+    assert_rows(extracted, rows)
