@@ -2,24 +2,35 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftline.functions.contacts import email_key, phone_key
 from siftline.functions.dates import parse_date
+from siftline.functions.numbers import sum_or_zero
 from siftline.functions.text import trimmed_or_null
 from siftline.operators.clusters import cluster_records
+from siftline.operators.golden_records import newest_values, without_placeholders
 from siftline.operators.matching import near_pairs
 from siftline.queries import sql, tables
+from siftline.sinks.tables import write_table
 
 _UNKNOWN_BIRTH_DATE = date(1900, 1, 1)
 
 
+def _known_birth_date() -> Column:
+    return F.nullif(parse_date(F.col("birth_date")), F.lit(_UNKNOWN_BIRTH_DATE))
+
+
+def _contacts() -> dict[str, Column]:
+    return {"email": email_key(F.col("email")), "phone": phone_key(F.col("phone"))}
+
+
 def near_duplicate_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of customer records with the same birthday and names at most two edits apart."""
     records = tables.read(spark, data_dir, tables.HOLDERS).select(
         F.col("holder_id").alias("id"),
-        F.nullif(parse_date(F.col("birth_date")), F.lit(_UNKNOWN_BIRTH_DATE)).alias("block"),
+        _known_birth_date().alias("block"),
         F.upper(trimmed_or_null(F.col("full_name"))).alias("name"),
     )
     pairs = near_pairs(records, max_edits=2)
@@ -46,8 +57,8 @@ NEAR_HOLDER_PAIRS_SQL = f"""
 
 def holder_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer record's cluster: all records reached through shared emails and phones."""
-    contacts = [email_key(F.col("email")), phone_key(F.col("phone"))]
-    return cluster_records(tables.read(spark, data_dir, tables.HOLDERS), "holder_id", contacts)
+    holders = tables.read(spark, data_dir, tables.HOLDERS)
+    return cluster_records(holders, "holder_id", list(_contacts().values()))
 
 
 HOLDER_CLUSTERS_SQL = f"""
@@ -68,3 +79,62 @@ HOLDER_CLUSTERS_SQL = f"""
         UNION
         SELECT holder_id, other FROM reached JOIN links ON one = member)
     SELECT holder_id, min(member) AS cluster_id, count(*) AS cluster_size FROM reached GROUP BY 1"""
+
+
+def holder_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish one record for each person, with the newest usable value of every field.
+
+    Beside this master lies a cross-reference from each `holder_id` to its `cluster_id`.
+    """
+    job = tables.new_job(spark, "customer_master", output_format="parquet")
+    clusters = holder_duplicate_clusters(spark, data_dir).drop("cluster_size")
+    cross_reference = write_table(clusters, job.report_path("cross_reference")).read(spark)
+
+    holders = tables.read(spark, data_dir, tables.HOLDERS)
+    for column, contact in _contacts().items():
+        holders = without_placeholders(holders, column, contact)
+    texts = ("customer_id", "full_name", "email", "phone", "street_address")
+    fields = {name: trimmed_or_null(F.col(name)) for name in texts} | {
+        "home_branch": F.upper(trimmed_or_null(F.col("home_branch"))),
+        "birth_date": _known_birth_date(),
+    }
+    accounts = tables.read(spark, data_dir, tables.ACCOUNTS)
+    held = accounts.groupBy(F.col("customer_key").alias("holder_id")).count()
+    master = (
+        holders.join(cross_reference, "holder_id")
+        .join(held, "holder_id", "left")
+        .groupBy("cluster_id")
+        .agg(
+            F.count("*").alias("cluster_size"),
+            *newest_values(fields, ["updated_at", "holder_id"]),
+            sum_or_zero("count").alias("account_count"),
+        )
+    )
+    return write_table(master, job.export_path).read(spark)
+
+
+def _newest_sql(value: str) -> str:
+    newest_first = "updated_at DESC NULLS LAST, holder_id DESC"
+    return f"first({value} ORDER BY {newest_first}) FILTER (CAST({value} AS VARCHAR) <> '')"
+
+
+GOLDEN_RECORDS_SQL = f"""
+    WITH members AS (
+        SELECT *, regexp_replace(phone, '[^0-9]', '', 'g') AS digits,
+            translate({sql.trimmed("email")},
+                'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS address,
+            nullif({sql.date("birth_date")}, DATE '1900-01-01') AS born,
+            (SELECT count(*) FROM accounts WHERE customer_key = holder_id) AS held
+        FROM account_holders JOIN ({HOLDER_CLUSTERS_SQL}) USING (holder_id)),
+    screened AS (
+        SELECT *, if(count(*) OVER (PARTITION BY address) <= 50, email, NULL) AS own_email,
+            if(digits <> '' AND count(*) OVER (PARTITION BY digits) <= 50, phone, NULL) AS own_phone
+        FROM members)
+    SELECT cluster_id, cluster_size, {_newest_sql(sql.trimmed("customer_id"))} AS customer_id,
+        {_newest_sql(sql.trimmed("full_name"))} AS full_name,
+        {_newest_sql(sql.trimmed("own_email"))} AS email,
+        {_newest_sql(sql.trimmed("own_phone"))} AS phone,
+        {_newest_sql(sql.trimmed("street_address"))} AS street_address,
+        {_newest_sql(sql.upper(sql.trimmed("home_branch")))} AS home_branch,
+        {_newest_sql("born")} AS birth_date, CAST(sum(held) AS BIGINT) AS account_count
+    FROM screened GROUP BY cluster_id, cluster_size"""

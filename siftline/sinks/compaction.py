@@ -1,0 +1,110 @@
+"""Replacing the small files that repeated loads leave in a Parquet table by few large ones."""
+
+import logging
+import posixpath
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from siftline import storage
+from siftline.functions.columns import all_named
+from siftline.sinks.rewrites import COMPACTION_NOTE, finish_stopped_rewrite, with_stored_layout
+from siftline.sinks.tables import replace_partitions, write_table
+from siftline.sources.files import FileTable
+
+TARGET_ROWS = 1_000_000
+
+_NEW_FILE = "_new_file"
+
+_log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Compaction:
+    """Compacts a partitioned table in place, from its files alone and without changing a row.
+
+    A subfolder is left untouched if none of its files is empty or has over `target_rows` rows, and
+    it has no more files than its rows would fill by half. The others get as few files as will do,
+    of equal size, unless they have no rows at all. Only one writer at a time may work on a table.
+
+    Spark's overwrite removes a subfolder just before it moves the new one in. The rows concerned
+    are therefore copied first, and a run that stopped later on is completed from that copy.
+    """
+
+    spark: SparkSession
+    table: FileTable
+    target_rows: int = TARGET_ROWS
+
+    def run(self) -> None:
+        """Compact the subfolders that miss the target. A second run finds nothing to do."""
+        if self.table.format != "parquet" or not self.table.partition_by or not self.table.schema:
+            raise ValueError(f"{self.table.path} must be partitioned Parquet with a known schema")
+        if pending := storage.read_note(self.spark, self._note):
+            copy = posixpath.join(self.table.path, pending)
+            self._commit(copy)
+            _log.warning("Completed a stopped compaction; %s is no longer needed", copy)
+        finish_stopped_rewrite(self.spark, self.table)
+
+        work = storage.WorkFolder(self.spark, self.table.path, hidden=True)
+        try:
+            if self.stage(work.path):
+                storage.write_file(self.spark, self._note, posixpath.basename(work.path))
+                self._commit(work.path)
+        finally:
+            if not storage.read_note(self.spark, self._note):
+                work.remove()
+
+    def stage(self, folder: str) -> bool:
+        """Copy the rows to compact, each with its future file; return whether there are any."""
+        table = with_stored_layout(self.spark, self.table)
+        rows = table.read(self.spark).select(
+            F.struct("*").alias("row"), "_metadata.file_path", "_metadata.row_index"
+        )
+        with storage.snapshot(self._files_to_replace(rows)) as files:
+            if files.isEmpty():
+                return False
+            position = F.col("rows_before") + F.col("row_index")
+            new_file = F.call_function("div", position * F.col("new_files"), F.col("folder_rows"))
+            planned = rows.join(files, "file_path").select("row.*", new_file.alias(_NEW_FILE))
+            write_table(planned, folder, "parquet", table.partition_by)
+        return True
+
+    def _files_to_replace(self, rows: DataFrame) -> DataFrame:
+        """The files of the subfolders that miss the target, and where their rows stand there."""
+        listed = self.spark.read.load(self.table.path, "binaryFile", recursiveFileLookup=True)
+        folder = Window.partitionBy(F.regexp_replace("file_path", "/[^/]*$", ""))
+        size = F.zeroifnull("count")
+        folder_rows = F.sum(size).over(folder)
+        misses_target = (
+            (F.count("*").over(folder) > F.ceil(2 * folder_rows / self.target_rows))
+            | (F.max(size).over(folder) > self.target_rows)
+            | (F.min(size).over(folder) == 0)
+        )
+        return (
+            listed.select("_metadata.file_path")
+            .join(rows.groupBy("file_path").count(), "file_path", "left")
+            .select(
+                "file_path",
+                folder_rows.alias("folder_rows"),
+                F.ceil(folder_rows / self.target_rows).alias("new_files"),
+                (F.sum(size).over(folder.orderBy("file_path")) - size).alias("rows_before"),
+                misses_target.alias("misses_target"),
+            )
+            .where(F.col("misses_target") & (F.col("folder_rows") > 0))
+        )
+
+    def _commit(self, folder: str) -> None:
+        declared = self.table
+        schema = declared.schema[:].add(_NEW_FILE, "long")
+        copy = FileTable(folder, "parquet", schema, declared.partition_by)
+        copy = with_stored_layout(self.spark, copy)
+        files = all_named([*copy.partition_by, _NEW_FILE])
+        rows = copy.read(self.spark).repartition(*files).sortWithinPartitions(*files)
+        target = FileTable(declared.path, "parquet", partition_by=copy.partition_by)
+        replace_partitions(rows.drop(_NEW_FILE), target, maxRecordsPerFile=str(self.target_rows))
+        storage.write_file(self.spark, self._note, "")
+
+    @property
+    def _note(self) -> str:
+        return posixpath.join(self.table.path, COMPACTION_NOTE)

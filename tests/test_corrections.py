@@ -1,17 +1,15 @@
 """Merging corrections into a stored table, and working off an error report."""
 
-import shutil
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
-from siftline import Job, publish, validate
+from siftline import History, Job, publish, storage, validate
 from siftline.operators.corrections import CorrectionLayout
 from siftline.plans.corrections import merge_into, replay_report
 from siftline.plans.publishing import Publication
-from siftline.sinks import rewrites
-from siftline.sinks.tables import Increment
+from siftline.sinks.tables import Increment, write_table
 from tests import samples
 from tests.compare import assert_rows
 from tests.samples import payment, replacement, void
@@ -65,22 +63,75 @@ def test_merge_rewrites_only_the_partitions_concerned(spark, tmp_path, output_fo
     )
 
 
-def test_a_merge_that_dies_between_two_renames_loses_nothing(spark, job, monkeypatch):
+@pytest.mark.parametrize("moves_done", [0, 1, 3])
+def test_a_merge_that_dies_inside_a_rename_loses_nothing(spark, job, monkeypatch, moves_done):
     table = publish(samples.payments(spark, PUBLISHED), job).export
-    corrections = samples.corrections(spark, CORRECTIONS)
+    corrections, move, moved = samples.corrections(spark, CORRECTIONS), storage.move, []
 
-    def die_with_a_partition_gone(*_):
-        shutil.rmtree(Path(table.path, "Year=2023"))
-        raise OSError("stopped")
+    def die_with_a_file_gone(spark, source, target):
+        if target.endswith(".parquet"):
+            if len(moved) == moves_done:
+                Path(target.removeprefix("file:")).unlink(missing_ok=True)
+                raise OSError("stopped")
+            moved.append(target)
+        move(spark, source, target)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(rewrites, "replace_partitions", die_with_a_partition_gone)
+        patch.setattr(storage, "move", die_with_a_file_gone)
         merge_into(table, corrections, LAYOUT, job)
 
     merge_into(table, corrections, LAYOUT, job)
     assert_rows(essentials(spark, table), MERGED)
 
 
+def test_one_void_rewrites_only_the_file_that_holds_its_key(spark, job):
+    rows = job.cleanse(samples.payments(spark, map(payment, range(12))))
+    table = write_table(rows, job.export_path, "parquet", "Year", options={"maxRecordsPerFile": 3})
+
+    def contents():
+        return {(path, path.read_bytes()) for path in Path(table.path).glob("Year=*/*.parquet")}
+
+    before = contents()
+    merge_into(table, samples.corrections(spark, [void(1, 1, 7)]), LAYOUT, job)
+    assert len(before) == len(contents()) == 4 and len(contents() - before) == 1
+    assert_rows(table.read(spark), rows.where("transaction_id != 7"))
+
+
+def test_rows_under_an_empty_partition_value_stay(spark, tmp_path):
+    job = Job("pay", str(tmp_path), "parquet", "currency")
+    rows = [payment(number, currency=code) for number, code in enumerate(["usd", "eur", "USD"])]
+    table = publish(samples.payments(spark, rows), job).export
+    changes = [replacement(n, 1, payment(n, currency="usd", amount="2")) for n in (1, 9)]
+    merge_into(table, samples.corrections(spark, changes), LAYOUT, job)
+    assert_rows(essentials(spark, table).drop("Year"), [(0, "1"), (1, "2"), (2, "1"), (9, "2")])
+
+
+def test_late_and_repeated_loads_take_their_place_in_the_history(spark, job, tmp_path):
+    published = job.cleanse(samples.payments(spark, PUBLISHED[:3]))
+    late, early = (samples.corrections(spark, CORRECTIONS[start::2]) for start in (0, 1))
+    history = History.start(published, late, LAYOUT, job, str(tmp_path / "history"))
+    for load_no, load in enumerate([late, early.union(late)]):
+        quarantine = history.add(load, load_no)
+    versions = history.table.read(spark).select(
+        "transaction_id", "version_no", "correction_id", "valid_to", "is_current", "amount"
+    )
+    assert_rows(
+        versions,
+        [
+            (1, 0, None, None, True, "1"),
+            (2, 0, None, None, False, "1"),
+            (2, 1, 12, 4, False, None),
+            (2, 2, 11, 5, False, None),
+            (2, 3, 10, None, True, "2"),
+            (3, 0, None, 1, False, "1"),
+            (3, 1, 13, 1, False, "1"),
+            (3, 2, 14, None, False, None),
+            (5, 1, 15, None, True, "5"),
+        ],
+    )
+    assert_rows(quarantine.read(spark).select("correction_id"), [(16,), (17,)])
+
+
 def test_a_table_can_be_emptied_and_filled_again(spark, tmp_path):
     job = Job("pay", str(tmp_path), "parquet", ["currency", "branch_name"])
     rows = [payment(1, currency="usd", branch="it's 50%"), payment(2, branch="007")]
