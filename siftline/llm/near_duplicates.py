@@ -171,9 +171,9 @@ class _InvertedJoin:
         )
 
     def _with_anchors(self, prefixes: DataFrame) -> DataFrame:
-        """The nodes that can collide often enough, with their `lists` and their `anchor`.
+        """The nodes that can collide often enough, with their `postings` and their `anchor`.
 
-        A list's `head` is its most central node, the one with the fewest postings of its own.
+        A list's head is its most central node, the one with the fewest postings of its own.
         """
         entries = prefixes.select("node", "lone", F.explode("prefix").alias("posting"))
         heads = self._store(
@@ -187,7 +187,7 @@ class _InvertedJoin:
             .repartition("node")
             .groupBy("node")
             .agg(
-                F.collect_list(F.struct("posting", "head")).alias("lists"),
+                F.collect_list("posting").alias("postings"),
                 F.mode("head", deterministic=True).alias("anchor"),
             )
             .where(F.size("lists") >= self._similarity.prefix_collisions)
@@ -205,15 +205,20 @@ class _InvertedJoin:
     def _merged_seats(self, cells: DataFrame) -> DataFrame:
         """Merge the prefix lists, and seat a node in each tile where it collides often enough.
 
-        A cell's `label` is the anchor that all of its members are linked to, if any. In the lists
-        which that anchor heads the cell is settled, and two settled cells are never paired.
+        A cell's `label` is the anchor that all of its members are linked to, if any. The cells with
+        a list's commonest label are settled there, and the join never brings two of them together.
         """
-        lists = self._store(
-            cells.select("node", "cell", "label", F.inline("lists"))
-            .withColumn("settled", F.col("label").eqNullSafe(F.col("head")))
-            .groupBy("posting", "cell", "label", "settled")
+        entries = self._store(
+            cells.select("node", "cell", "label", F.explode("postings").alias("posting"))
+            .groupBy("posting", "cell", "label")
             .agg(F.collect_list("node").alias("members"))
         )
+        commonest = entries.groupBy("posting").agg(F.mode("label", True).alias("commonest"))
+        lists = self._store(
+            spread_join(entries, commonest, "posting")
+            .withColumn("settled", F.coalesce(F.col("label") == F.col("commonest"), F.lit(False)))
+            .drop("commonest")
+        )
         one, other = F.col("one.cell"), F.col("other.cell")
         connected = F.coalesce(F.col("one.label") == F.col("other.label"), F.lit(False))
         collisions = (
