@@ -18,20 +18,23 @@ from siftline.storage import WorkFolder
 
 RIDGE = 0.01
 
-# The kinds of characters whose shares describe a text.
+# The kinds of characters by which words are told apart. Each has a bit in `_KIND_BITS`.
 _CHARACTER_KINDS = (
+    string.ascii_lowercase,
     string.ascii_uppercase,
     string.digits,
     ".,;:",
     "!?",
     "#*$%&|<>=+~^_@/\\{}[]",
-    " \t",
     "\n",
 )
-_IS_KIND = np.float64([[chr(byte) in kind for byte in range(256)] for kind in _CHARACTER_KINDS])
+_KIND_BITS = bytes(
+    sum(1 << bit for bit, kind in enumerate(_CHARACTER_KINDS) if chr(byte) in kind)
+    for byte in range(256)
+)
 _TRAITS = len(_CHARACTER_KINDS) + 5
 # Added to denominators, so that a text of a few words does not get extreme shares.
-_SPARE_BYTES, _SPARE_WORDS = 30, 5
+_SPARE_WORDS = 2
 _MAX_DEVIATIONS = 4.0
 
 
@@ -107,22 +110,27 @@ def _traits(docs: DataFrame) -> Column:
 
 
 def _measure_traits(texts: pa.Array) -> pa.Array:
-    """The roots of the shares of each kind of character, and of five kinds of word."""
+    """The roots of the shares of a text's words that have each trait.
+
+    A word may lack small letters, hold or precede a character of each other kind, be very short or
+    very long, or repeat its neighbour, an earlier word, or an earlier run of three.
+    """
     words = find_words(texts)
     lengths, trigrams = words.ends - words.starts, ngram_hashes(words.hashes, 3)
+    kinds = np.frombuffer(words.data.tobytes().translate(_KIND_BITS), np.uint8)
+    marks = np.bitwise_or.reduceat(kinds, words.starts) ^ 1
+    bits_of_mark = (np.arange(256) >> np.arange(len(_CHARACTER_KINDS))[:, None]) & 1
     shares = np.zeros((len(texts), _TRAITS), np.float32)
-    spans = zip(shares, pairwise(words.text_offsets.tolist()), pairwise(words.word_offsets))
-    for row, (start, stop), (first, end) in spans:
+    for row, (first, end) in zip(shares, pairwise(words.word_offsets)):
         hashes, runs = words.hashes[first:end], trigrams[first : max(end - 2, first)]
-        characters = _IS_KIND @ np.bincount(words.data[start : stop - 1], minlength=256)
-        row[: len(characters)] = characters / (stop - start + _SPARE_BYTES)
-        word_counts = [
+        counts = [
+            *(bits_of_mark @ np.bincount(marks[first:end], minlength=256)),
             np.count_nonzero(lengths[first:end] <= 3),
             np.count_nonzero(lengths[first:end] > 20),
             np.count_nonzero(hashes[1:] == hashes[:-1]),
             len(hashes) - len(sorted_distinct(hashes)),
             len(runs) - len(sorted_distinct(runs)),
         ]
-        row[len(characters) :] = np.divide(word_counts, end - first + _SPARE_WORDS)
+        row[:] = np.divide(counts, end - first + _SPARE_WORDS)
     offsets = np.arange(len(texts) + 1, dtype=np.int32) * _TRAITS
     return pa.ListArray.from_arrays(offsets, np.sqrt(shares).ravel())
