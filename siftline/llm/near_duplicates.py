@@ -190,7 +190,7 @@ class _InvertedJoin:
                 F.collect_list("posting").alias("postings"),
                 F.mode("head", deterministic=True).alias("anchor"),
             )
-            .where(F.size("lists") >= self._similarity.prefix_collisions)
+            .where(F.size("postings") >= self._similarity.prefix_collisions)
         )
 
     def _cells(self, nodes: DataFrame, kinship: list[str]) -> DataFrame:
