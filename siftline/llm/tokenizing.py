@@ -50,7 +50,10 @@ class DocumentEncoder:
     ) -> "DocumentEncoder":
         """Read a tokenizer file from `folder`, by default that named by `TOKENIZER_DIR`."""
         definition = Path(folder or os.environ["TOKENIZER_DIR"], name).read_text("utf-8")
-        largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
+        parsed = json.loads(definition)
+        vocabulary = parsed["model"]["vocab"]
+        ids = vocabulary.values() if isinstance(vocabulary, dict) else range(len(vocabulary))
+        largest_id = max(end_id, *ids, *(token["id"] for token in parsed["added_tokens"]))
         return cls(spark.sparkContext.broadcast(definition), end_id, largest_id + 1)
 
     @property
