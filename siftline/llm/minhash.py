@@ -102,11 +102,8 @@ def confirmed_links(similarity: Similarity, tile: pa.RecordBatch) -> list[np.nda
 
     Pairs above the match threshold are confirmed on the full shingle sets of their `text`.
     """
-    one, other = _matching_pairs(similarity, tile)
-    sizes = tile["n_shingles"].to_numpy()
-    shared = _intersections(shingle_sets(tile["text"], similarity.shingle_words), one, other)
-    is_link = 100 * shared >= similarity.min_percent * (sizes[one] + sizes[other] - shared)
-    one, other = one[is_link], other[is_link]
+    sets = shingle_sets(tile["text"], similarity.shingle_words)
+    one, other = _similar_pairs(sets, *_matching_pairs(similarity, tile), similarity.min_percent)
 
     roots = np.arange(len(tile))
     while (roots[one] != roots[other]).any():
@@ -134,14 +131,23 @@ def _matching_pairs(similarity: Similarity, tile: pa.RecordBatch) -> tuple[np.nd
     return one[possible], other[possible]
 
 
-def _intersections(sets: list[np.ndarray], one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The size of the intersection of each pair of sets, none of which is empty."""
-    distinct, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+def _similar_pairs(
+    sets: list[np.ndarray], one: np.ndarray, other: np.ndarray, min_percent: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Those of some pairs of non-empty sets whose intersection is large enough.
+
+    A shingle that only one of the sets has lies in no intersection. Counting these rules out most
+    pairs in a crowd of near misses before any two sets are compared.
+    """
+    _, numbers, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     offsets = np.cumsum([0, *map(len, sets)])
-    shared = np.zeros(len(one), np.int64)
-    for row in np.unique(other):
-        is_member = np.zeros(len(distinct), np.int32)
+    together = np.diff(offsets)[one] + np.diff(offsets)[other]
+    sharable = np.add.reduceat(holders.take(numbers) > 1, offsets[:-1], dtype=np.int64)
+    shared = np.minimum(sharable[one], sharable[other])
+    for row in np.unique(other[100 * shared >= min_percent * (together - shared)]):
+        is_member = np.zeros(len(holders), np.int32)
         is_member[numbers[offsets[row] : offsets[row + 1]]] = 1
         pairs = other == row
         shared[pairs] = np.add.reduceat(is_member.take(numbers), offsets[:-1])[one[pairs]]
-    return shared
+    is_link = 100 * shared >= min_percent * (together - shared)
+    return one[is_link], other[is_link]

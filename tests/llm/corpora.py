@@ -20,8 +20,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "ONE",
-    "Élan   élan  naïve \u0085 日本語。 😀😀  \n\n end ",
-    "nul\x00inside it's <|endoftext|> can't,'ll é ́x 12,5%!! ΟΔΟΣ. İ",
+    "Élan \u00a0 élan\u2003 naïve \u0085 日本語。 😀😀  \n\n end ",
+    "nul\x00inside it's <|endoftext|> can't,'ll e\u0301 \u0301x 12,5%!! ΟΔΟΣ. İ",
     "x" * 3000,
 ]
 

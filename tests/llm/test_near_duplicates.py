@@ -68,6 +68,19 @@ def test_crowds_chains_and_exact_ties_over_many_small_cells(spark, set_conf):
     assert_rows(found.drop("row_key"), brute_force(rows, 2))
 
 
+@pytest.mark.parametrize("most_edits", [4, 8, 12])
+def test_one_tile_is_reduced_to_its_components(most_edits):
+    draw, similarity = random.Random(most_edits), Similarity(shingle_words=2)
+    copies = (edited(made_up_words(0, 100), draw.randint(2, most_edits), draw) for _ in range(150))
+    texts = pa.array(map(" ".join, copies))
+    tile = pa.RecordBatch.from_struct_array(minhash.sketch(similarity, texts))
+    for name, values in {"text": texts, "side": [0] * 150, "node": range(150)}.items():
+        tile = tile.append_column(name, pa.array(values))
+    components = dict(zip(*minhash.confirmed_links(similarity, tile)[1:]))
+    expected = brute_force(enumerate(texts.to_pylist()), 2)
+    assert [components.get(node, node) for node in range(150)] == [row[2] for row in expected]
+
+
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     first, second = prose(1), prose(2)
     rows = [(None, first), (4, first), (4, first), (7, first + " more"), (7, second), (None, None)]

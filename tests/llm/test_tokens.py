@@ -32,7 +32,7 @@ from tests.llm.corpora import (
 )
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
-FRAGMENTS = [*" \n\t.,!#'sS1aé́ \u0085 　\x1c”😀", "'ll", "<|endoftext|>", "word"]
+FRAGMENTS = [*" \n\t.,!#'sS1aé\u0301\u00a0\u0085\u2003\u3000\x1c”😀", "'ll", "<|endoftext|>", "word"]
 
 
 @cache
