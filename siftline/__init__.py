@@ -4,6 +4,7 @@ from siftline.operators.cleansing import cleanse
 from siftline.operators.corrections import CorrectionLayout
 from siftline.operators.roles import Roles
 from siftline.operators.validation import Counts, Validation, validate
+from siftline.plans.compaction import Compaction
 from siftline.plans.corrections import merge_into
 from siftline.plans.flattening import MessageLayout, publish_flat
 from siftline.plans.history import History
@@ -11,7 +12,6 @@ from siftline.plans.incremental import IncrementalLoad
 from siftline.plans.job import Job
 from siftline.plans.publishing import Run, publish, run_job
 from siftline.plans.requests import Request, run_requests
-from siftline.sinks.compaction import Compaction
 from siftline.sources.connections import Connection, postgres, sql_server
 from siftline.sources.database import DatabaseTable
 from siftline.sources.files import FileTable

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from siftline import Compaction
-from siftline.sinks import compaction
+from siftline.plans import compaction
 from siftline.sinks.rewrites import replace_keys
 from siftline.sinks.tables import write_table
 from tests.compare import assert_rows

@@ -1,11 +1,12 @@
 """Loading by cut-off, across restarts."""
 
 from datetime import datetime, timezone
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from siftline import CorrectionLayout, Counts, Job, merge_into
+from siftline import Counts, Job
 from siftline.plans.incremental import IncrementalLoad, Period
 from siftline.sinks.tables import write_table
 from tests.compare import assert_rows
@@ -63,11 +64,20 @@ def test_a_restart_on_a_changed_source_holds_each_row_once(spark, load):
     assert_rows(load.run(None).export.read(spark).select("id", "Year"), [(3, 2024)])
 
 
-def test_a_loaded_table_is_corrected_as_the_readme_shows(spark, load):
-    export = load.run(None).export
-    corrections = load.source.read(spark).where("id = 2").selectExpr(
-        "1 AS correction_id", "'void' AS change_kind", "1 AS submitted_at", "*"
-    )
-    table = load.job.export_of(load.source.read(spark))
-    merge_into(table, corrections, CorrectionLayout(key="id"), load.job)
-    assert_rows(export.read(spark).select("id", "run_no"), [(1, 1), (3, 1)])
+def test_the_readme_example_loads_corrects_and_streams(spark, load, tmp_path):
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    (example,) = [block for block in readme.split("```") if "IncrementalLoad(" in block]
+    raw = load.source.read(spark).toDF("transaction_id", "value_date", "created_at")
+    void = ["1 AS correction_id", "'void' AS change_kind", "1 AS submitted_at", "*"]
+    names = {
+        "spark": spark,
+        "source": write_table(raw, str(tmp_path / "source")),
+        "job": load.job,
+        "last_midnight": MARCH,
+        "corrections": raw.where("transaction_id = 2").selectExpr(*void),
+    }
+    (tmp_path / "inbox").mkdir()
+    exec(example.removeprefix("python").replace("hdfs://", str(tmp_path)), names)
+    (stream,) = spark.streams.active
+    stream.stop()
+    assert_rows(spark.read.load(load.job.export_path).select("transaction_id", "run_no"), [(1, 1)])
