@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from siftline.frames import releasing_shuffles
 from siftline.functions.columns import unused_name
 from siftline.llm import minhash
-from siftline.llm.corpus import ROW_KEY, row_key, text_or_empty
+from siftline.llm.corpus import ROW_KEY, let, row_key, text_or_empty
 from siftline.llm.minhash import Similarity
 from siftline.llm.workers import map_groups, map_values
 from siftline.operators.clusters import connected_components
@@ -234,13 +234,13 @@ class _InvertedJoin:
             .otherwise(F.array("one.members"))
         )
         tile = F.xxhash64(F.least(one, other), F.greatest(one, other))
+        # A tile's side gathers at most one cell's nodes, once for each posting of their prefixes.
+        merged = F.flatten(F.collect_list("members"))
         return (
             collisions.select(tile.alias("tile"), F.posexplode(sides).alias("side", "members"))
-            .select("tile", "side", F.explode("members").alias("node"))
-            .groupBy("tile", "side", "node")
-            .count()
-            .where(F.col("count") >= self._similarity.prefix_collisions)
-            .drop("count")
+            .groupBy("tile", "side")
+            .agg(_repeated(merged, self._similarity.prefix_collisions).alias("nodes"))
+            .select("tile", "side", F.explode("nodes").alias("node"))
         )
 
     def _compare(self, seats: DataFrame, contents: DataFrame) -> DataFrame:
@@ -259,6 +259,15 @@ class _InvertedJoin:
         )
 
 
+def _repeated(values: Column, times: int) -> Column:
+    """The different values that an array holds at least so many times."""
+
+    def with_equal_predecessors(ordered: Column) -> Column:
+        return F.filter(ordered, lambda value, at: value == F.get(ordered, at - times + 1))
+
+    return F.array_distinct(let(F.sort_array(values), with_equal_predecessors))
+
+
 def _anchor_seats(cells: DataFrame) -> DataFrame:
     """A tile for each cell, with its members on one side and their anchor on the other."""
 
