@@ -7,9 +7,9 @@ pairs with enough collisions are confirmed on their full sets. Three things keep
 - **Prefixes.** A pair above the match threshold collides several times among the rarest postings
   of both. Only these short lists are merged. The long ones are skipped, and probed afterwards on
   the signatures of the nodes that remain (DivideSkip; Li, Lu and Lu, 2008).
-- **Anchors.** Each node first meets the central node that heads most of its lists. Nodes linked
-  to the same anchor are connected already, so the merge skips them for each other. A group of
-  close copies therefore costs one comparison for each member, however large it is.
+- **Anchors.** A node's anchor is the central node that heads most of its lists. The members of a
+  crowd meet their anchor first. Those linked to it are connected already, so the merge skips them
+  for each other, and a group of close copies costs one comparison for each member.
 - **Cells.** Lists are merged over *cells* of a bounded number of related nodes. Two cells that
   collide form a *tile*, which one task compares and reduces to a spanning forest. No row is ever
   made for a pair, and no list is cut short.
@@ -134,20 +134,23 @@ class _InvertedJoin:
             .dropDuplicates(["node"])
         )
 
-        followers = probes.where(F.col("node") != F.col("anchor"))
-        cells = self._cells(followers.select("node", "anchor", "n_shingles"), ["anchor"])
-        anchored = self._store(
-            self._compare(_anchor_seats(cells), contents).where(F.col("side") == 0).select("node")
+        followers = self._store(self._linked_to_anchors(probes, contents))
+        labelled = probes.join(followers, "node", "left").select(
+            "node", "postings", "n_shingles", "label", F.coalesce("label", "region").alias("kin")
         )
-        label = F.when(F.col("linked") | (F.col("node") == F.col("anchor")), F.col("anchor"))
-        labelled = probes.join(anchored.withColumn("linked", F.lit(True)), "node", "left").select(
-            *listed.columns, "n_shingles", label.alias("label")
-        )
-        cells = self._cells(labelled, ["anchor", "label"])
-        others = self._compare(self._merged_seats(cells), contents).drop("side")
-        links = others.union(cells.select("node", "label"))
+        seats = self._merged_seats(self._cells(labelled, ["kin", "label"]))
+        links = self._compare(seats, contents).drop("side").union(followers)
         return links.where(F.col("node") != F.col("neighbour"))
 
+    def _linked_to_anchors(self, probes: DataFrame, contents: DataFrame) -> DataFrame:
+        """Each `node` of a crowd that is similar to its anchor, with that anchor as its `label`."""
+        nodes = probes.select("node", "anchor", "n_shingles")
+        crowds = nodes.groupBy("anchor").count().where(F.col("count") > self._cell_nodes // 8)
+        members = spread_join(nodes, self._store(crowds), "anchor", "left_semi")
+        cells = self._cells(members, ["anchor"])
+        linked = self._compare(_anchor_seats(cells), contents).where(F.col("side") == 0)
+        return cells.join(linked, "node").select("node", F.col("anchor").alias("label"))
+
     def _prefixes(self, nodes: DataFrame) -> DataFrame:
         """Each node's count of `lone` postings, and the shared ones that complete its `prefix`."""
         similarity = self._similarity
@@ -171,16 +174,17 @@ class _InvertedJoin:
         )
 
     def _with_anchors(self, prefixes: DataFrame) -> DataFrame:
-        """The nodes that can collide often enough, with their `postings` and their `anchor`.
+        """The nodes that can collide often enough, with their `postings`, `anchor` and `region`.
 
-        A list's head is its most central node, the one with the fewest postings of its own.
+        A list's head is its most central node, the one with the fewest postings of its own. The
+        head of a node's longest list names its region, within which nodes are likely to collide.
         """
         entries = prefixes.select("node", "lone", F.explode("prefix").alias("posting"))
         heads = self._store(
             entries.groupBy("posting")
             .agg(F.count("*").alias("length"), F.min(F.struct("lone", "node")).alias("best"))
             .where(F.col("length") > 1)
-            .select("posting", F.col("best.node").alias("head"))
+            .select("posting", "length", F.col("best.node").alias("head"))
         )
         return (
             spread_join(entries.drop("lone"), heads, "posting")
@@ -189,6 +193,7 @@ class _InvertedJoin:
             .agg(
                 F.collect_list("posting").alias("postings"),
                 F.mode("head", deterministic=True).alias("anchor"),
+                F.max(F.struct("length", "head"))["head"].alias("region"),
             )
             .where(F.size("postings") >= self._similarity.prefix_collisions)
         )
@@ -198,7 +203,7 @@ class _InvertedJoin:
         size_class = F.pow(4, F.ceil(F.log(4.0, "n_shingles")))
         fitting = F.least(F.floor(_CELL_SHINGLES / size_class), F.lit(self._cell_nodes))
         sized = nodes.withColumn("capacity", F.greatest(fitting, F.lit(1)))
-        stored = self._store(sort_and_mark(sized, [*kinship, "capacity", "node"], "mark"))
+        stored = self._store(sort_and_mark(sized, [*kinship, "n_shingles", "node"], "mark"))
         run = F.call_function("div", row_number_from(stored, "mark"), F.col("capacity"))
         return stored.withColumn("cell", F.xxhash64(*kinship, "capacity", run))
 
@@ -207,11 +212,16 @@ class _InvertedJoin:
 
         A cell's `label` is the anchor that all of its members are linked to, if any. The cells with
         a list's commonest label are settled there, and the join never brings two of them together.
+        Nor does it pair members whose sets differ too much in size to be similar.
         """
         entries = self._store(
-            cells.select("node", "cell", "label", F.explode("postings").alias("posting"))
+            cells.withColumn("posting", F.explode("postings"))
             .groupBy("posting", "cell", "label")
-            .agg(F.collect_list("node").alias("members"))
+            .agg(
+                F.collect_list("node").alias("members"),
+                (self._similarity.min_percent * F.min("n_shingles")).alias("needs"),
+                (100 * F.max("n_shingles")).alias("offers"),
+            )
         )
         commonest = entries.groupBy("posting").agg(F.mode("label", True).alias("commonest"))
         lists = self._store(
@@ -227,6 +237,7 @@ class _InvertedJoin:
             .join(lists.alias("other"), "posting")
             .where(~connected & (F.col("other.settled") | (one <= other)))
             .where((one != other) | (F.size("one.members") > 1))
+            .where("one.offers >= other.needs AND other.offers >= one.needs")
         )
         sides = (
             F.when(one < other, F.array("one.members", "other.members"))
