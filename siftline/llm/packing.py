@@ -4,10 +4,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftline.llm.buffers import cut, flatten, mix
+from siftline.llm.corpus import let
 from siftline.llm.hilbert import hilbert_keys
 from siftline.llm.tokenizing import SLICE_BYTES, DocumentEncoder, encodable_text
 from siftline.llm.workers import map_values
@@ -99,23 +100,28 @@ def _encode_and_locate(encoder: DocumentEncoder, seed: int, texts: pa.Array) ->
 
 
 def _cut_into_pieces(placed: DataFrame, sequence_length: int, id_bytes: int) -> DataFrame:
-    """Cut each document, whose ids begin at position `first` of all ids, where sequences end."""
+    """Cut each document, whose ids begin at position `first` of all ids, where sequences end.
+
+    Pieces are cut before they become rows, so that none of these carries the whole document.
+    """
     first, end = F.col("first"), F.col("first") + F.col("doc_tokens")
     touched = [F.call_function("div", place, F.lit(sequence_length)) for place in (first, end - 1)]
-    sequence_start = F.col("sequence_id") * sequence_length
-    piece_start = F.greatest(first, sequence_start)
-    start = piece_start - first
-    length = F.least(end, sequence_start + sequence_length) - piece_start
-    return placed.withColumn("sequence_id", F.explode(F.sequence(*touched))).select(
-        "doc_id",
-        "curve_key",
-        "doc_tokens",
-        start.alias("start"),
-        length.alias("length"),
-        "sequence_id",
-        (piece_start - sequence_start).alias("offset"),
-        F.substring("ids", start * id_bytes + 1, length * id_bytes).alias("ids"),
-    )
+
+    def piece(ids: Column, sequence_id: Column) -> Column:
+        sequence_start = sequence_id * sequence_length
+        piece_start = F.greatest(first, sequence_start)
+        start = piece_start - first
+        length = F.least(end, sequence_start + sequence_length) - piece_start
+        return F.struct(
+            start.alias("start"),
+            length.alias("length"),
+            sequence_id.alias("sequence_id"),
+            (piece_start - sequence_start).alias("offset"),
+            F.substring(ids, start * id_bytes + 1, length * id_bytes).alias("ids"),
+        )
+
+    pieces = let(F.col("ids"), lambda ids: F.transform(F.sequence(*touched), partial(piece, ids)))
+    return placed.select("doc_id", "curve_key", "doc_tokens", F.inline(pieces))
 
 
 def _widen(id_type: np.dtype, pieces: pa.Array) -> pa.Array:

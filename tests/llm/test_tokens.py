@@ -110,6 +110,12 @@ def test_odd_rows_come_back_from_their_sequences(spark):
     assert sorted(part.tolist() for part in documents) == expected
 
 
+def test_a_huge_document_is_not_copied_for_each_of_its_pieces(spark):
+    docs = frame(spark, [(1, "word " * 999_999)])
+    pieces = pack_documents(docs, DocumentEncoder.load(spark, WORDS, 1), sequence_length=20)
+    assert pieces.selectExpr("count(*)", "sum(length(ids))").first() == (50_000, 4_000_000)
+
+
 def test_documents_on_one_topic_are_packed_side_by_side(spark):
     draw, topics = np.random.default_rng(1), [made_up_words(topic, 12) for topic in range(5)]
     docs = frame(spark, [(i, " ".join(draw.choice(topics[i % 5], 300))) for i in range(200)])
