@@ -18,8 +18,9 @@ from siftline.storage import materialize, snapshot
 WINDOW_WORDS = 10
 BROADCAST_BYTES = 64 << 20
 
-# Words are runs of ASCII letters, digits and all that lies beyond ASCII.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Words are runs of ASCII letters, digits and all that lies beyond ASCII. The other characters are
+# listed one by one, since Java then looks them up in a table instead of testing range after range.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 _OPENING_BUCKETS = 1 << 16
 _ENTRY_BYTES = 64
