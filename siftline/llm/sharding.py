@@ -59,10 +59,12 @@ class ShardTree:
             F.array(*[_coordinate(docs, name) for name in self.dimensions]).alias("coordinates"),
             F.xxhash64(text_or_empty()).alias("digest"),
         )
+        # As a plain constant, the root's number would turn the first join into a nested loop.
+        root = F.inline(F.array(F.struct(F.lit(0), F.lit(self.shards)))).alias("shard", "span")
         return (
             points.join(F.broadcast(self.large_groups), "digest", "left")
             .withColumn("copy", F.when(F.col("group_bytes").isNotNull(), F.col("doc_id")))
-            .withColumns({"shard": F.lit(0), "span": F.lit(self.shards)})
+            .select("*", root)
             .drop("doc_id", "group_bytes")
         )
 

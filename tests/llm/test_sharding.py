@@ -1,5 +1,6 @@
 """The k-d tree and the shards written by it."""
 
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -9,6 +10,7 @@ from siftline.llm.queries import sharded_documents
 from siftline.llm.sharding import build_shard_tree, write_shards
 from tests.compare import assert_rows
 from tests.llm.corpora import frame, odd_documents, prose, table_rows, with_clashing_columns
+from tests.plans import physical_plan
 
 
 def assert_gapless_slots(rows):
@@ -37,6 +39,7 @@ def test_a_grid_is_cut_into_squares_along_the_widest_side(spark):
     docs = frame(spark, grid, "doc_id long, text string, x int, y double")
     tree = build_shard_tree(docs, ["x", "y"], target_bytes=64)
     assert tree.shards == 4
+    assert not re.search("NestedLoop|Exchange (hash|range)", physical_plan(tree.assign(docs)))
     for row in tree.assign(docs).collect():
         assert row.shard == 2 * (row.x >= 4) + (row.y >= 4000)
 
