@@ -10,18 +10,15 @@ from pyspark.sql.types import NumericType
 
 from siftline.functions.columns import named, type_of, unused_name, whole_row
 from siftline.llm.corpus import text_or_empty
-from siftline.operators.ordering import (
-    row_number_from,
-    sort_and_mark,
-    total_before,
-    with_weight_before,
-)
+from siftline.operators.ordering import row_number_from, total_before, with_weight_before
 from siftline.storage import materialize
 
 # The tree is broadcast. It has a cut and at most `_GROUPS_PER_SHARD` large groups for each shard.
 MAX_SHARDS = 1 << 20
 _GROUPS_PER_SHARD = 16
 
+FILE_BYTES = 128 << 20
+
 
 def document_size() -> Column:
     """The bytes that a document takes in a shard: its text in UTF-8 and one separator."""
@@ -30,7 +27,7 @@ def document_size() -> Column:
 
 @dataclass(frozen=True)
 class ShardTree:
-    """A k-d tree whose leaves are the shards.
+    """A k-d tree whose leaves are the shards, of about `shard_bytes` each.
 
     A node is known by its first `shard`. Each of the `levels` lists, for its inner nodes, the
     `axis` among the `dimensions` and the `cut`: the smallest key that belongs to the upper half.
@@ -38,6 +35,7 @@ class ShardTree:
     """
 
     shards: int
+    shard_bytes: float
     dimensions: tuple[str, ...]
     large_groups: DataFrame
     levels: tuple[DataFrame, ...] = ()
@@ -104,7 +102,7 @@ def build_shard_tree(
         raise ValueError(f"{shards} shards are not between 1 and {MAX_SHARDS}")
     shard_bytes = total / shards
     large_groups = groups.where(F.col("group_bytes") > int(shard_bytes / _GROUPS_PER_SHARD))
-    tree = ShardTree(shards, tuple(dimensions), large_groups)
+    tree = ShardTree(shards, shard_bytes, tuple(dimensions), large_groups)
 
     points = materialize(
         tree._at_root(docs, document_size().alias("size"))
@@ -130,16 +128,26 @@ def build_shard_tree(
     return replace(tree, levels=tuple(levels))
 
 
-def write_shards(docs: DataFrame, tree: ShardTree, folder: str) -> DataFrame:
+def write_shards(
+    docs: DataFrame, tree: ShardTree, folder: str, file_bytes: int = FILE_BYTES
+) -> DataFrame:
     """Write documents to `<folder>/shard=<n>/` as Parquet, with one shuffle, and read them back.
 
     The folder must not exist. Each document comes back with its `shard` and its `slot` there,
-    which counts from 0 in the order of the ids, nulls first.
+    which counts from 0 in the order of a hash of id and text. One task writes each file of at
+    most about `file_bytes` of text, even in a shard that holds all the long documents.
     """
     assigned = tree.assign(docs).drop("slot")
     mark = unused_name("position", assigned.columns)
-    ordered = sort_and_mark(assigned, ["shard", "doc_id", F.xxhash64("text")], mark)
-    ordered.write.partitionBy("shard").parquet(folder)
+    parts = max(math.ceil(tree.shard_bytes / file_bytes), 1)
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 32)
+    task = F.col("shard") * parts + F.shiftright(draw * parts, 32)
+    ordered = (
+        assigned.repartitionById(tree.shards * parts, task.cast("int"))
+        .sortWithinPartitions("shard", draw, "doc_id")
+        .withColumn(mark, F.monotonically_increasing_id())
+    )
+    ordered.write.partitionBy("shard").parquet(folder, compression="zstd")
     stored = docs.sparkSession.read.schema(ordered.schema).parquet(folder)
     slot = row_number_from(stored, mark) - total_before(stored, F.col("shard"), F.lit(1))
     return stored.withColumn("slot", slot).drop(mark)

@@ -44,11 +44,15 @@ def test_a_grid_is_cut_into_squares_along_the_widest_side(spark):
         assert row.shard == 2 * (row.x >= 4) + (row.y >= 4000)
 
 
-def test_a_hot_group_of_copies_is_spread_over_an_odd_number_of_shards(spark):
+def test_a_hot_group_of_copies_is_spread_over_an_odd_number_of_shards(spark, tmp_path):
     rows = [(i, prose(i if i % 2 else 0, 10), "hot") for i in range(400)]
     docs = frame(spark, rows, "doc_id long, text string, source string")
+    tree = build_shard_tree(docs, ["source"], shards=5)
+    written = write_shards(docs, tree, f"{tmp_path}/shards", file_bytes=2_000)
+    assert len(written.inputFiles()) == 5 * 3
+    assert_gapless_slots(written.collect())
     sizes = Counter()
-    for row in build_shard_tree(docs, ["source"], shards=5).assign(docs).collect():
+    for row in written.collect():
         sizes[row.shard] += len(row.text) + 1
     assert all(abs(sizes[shard] - sizes.total() / 5) <= 100 for shard in range(5))
 
