@@ -29,6 +29,7 @@ _PENDING_NOTE = "_pending_rewrite"
 COMPACTION_NOTE = "_pending_compaction"
 
 _FILE_TAG = "rewritten_file"
+_MOVES_AT_ONCE = 8
 
 _log = logging.getLogger(__name__)
 
@@ -168,9 +169,11 @@ def _stage_blanks(
 
 
 def _move_into_place(spark: SparkSession, table: FileTable, moves: dict[str, str]) -> None:
-    for source, target in moves.items():
+    def move(source: str, target: str) -> None:
         if storage.exists(spark, table.path + source):
             storage.move(spark, table.path + source, table.path + target)
+
+    side_by_side(spark, [partial(move, *paths) for paths in moves.items()], _MOVES_AT_ONCE)
     storage.write_file(spark, posixpath.join(table.path, _PENDING_NOTE), "")
 
 

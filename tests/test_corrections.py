@@ -70,7 +70,7 @@ def test_a_merge_that_dies_inside_a_rename_loses_nothing(spark, job, monkeypatch
 
     def die_with_a_file_gone(spark, source, target):
         if target.endswith(".parquet"):
-            if len(moved) == moves_done:
+            if len(moved) >= moves_done:
                 Path(target.removeprefix("file:")).unlink(missing_ok=True)
                 raise OSError("stopped")
             moved.append(target)
