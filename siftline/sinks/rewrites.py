@@ -31,21 +31,30 @@ COMPACTION_NOTE = "_pending_compaction"
 _FILE_TAG = "rewritten_file"
 _MOVES_AT_ONCE = 8
 
+# The most key bytes that are broadcast to one group of files, and what an entry adds to its key.
+_GROUP_KEY_BYTES = 16 << 20
+_ENTRY_BYTES = 32
+
+# Smaller groups would leave the cluster idle, so a file with more than its share is shuffled.
+_MIN_GROUP_FILES = 4
+
 _log = logging.getLogger(__name__)
 
 
 class _TouchedFile(NamedTuple):
     path: str
-    tag: str
+    tag: int
     partition: tuple[Any, ...]
+    key_bytes: int
 
 
 def replace_keys(table: FileTable, key: str, keys: DataFrame, new_rows: DataFrame) -> None:
     """Delete the table's rows that have one of the distinct `keys`, and insert `new_rows`.
 
-    One scan of the key column, limited to the range of the keys, finds the files that hold them.
-    Each of these is written once more without those rows and then takes the old file's name. New
-    rows go into new files, and get null for a partition column they lack, such as `run_no`.
+    The key column alone, limited to the range of the keys, tells which files hold them. Each of
+    these is written once more without those rows and then takes the old file's name; a large one
+    may come out in several pieces. New rows go into new files, and get null for a partition column
+    they lack, such as `run_no`.
 
     All files are staged and listed in a note before the first one is moved, and the next call
     completes a list that was cut short. No stop can therefore lose rows, and if `keys` covers the
@@ -59,15 +68,17 @@ def replace_keys(table: FileTable, key: str, keys: DataFrame, new_rows: DataFram
     unset = [name for name in table.partition_by if name not in new_rows.columns]
     new_rows = new_rows.withColumns({n: F.lit(None).cast(table.schema[n].dataType) for n in unset})
 
-    touched = _files_holding(table, key, keys)
-    work = storage.WorkFolder(spark, posixpath.join(table.path, _STAGING_FOLDER))
-    stagings = [
-        partial(_stage_remainders, table, key, keys, touched, posixpath.join(work.path, "kept")),
-        partial(_stage_additions, table, new_rows, posixpath.join(work.path, "added")),
-    ]
-    remainders, additions = side_by_side(spark, stagings)
+    with storage.snapshot(_locate_keys(table, key, keys)) as hits:
+        touched = _files_holding(table, key, hits)
+        work = storage.WorkFolder(spark, posixpath.join(table.path, _STAGING_FOLDER))
+        inside = partial(posixpath.join, work.path)
+        stagings = [
+            partial(_stage_remainders, table, key, hits, touched, inside("kept")),
+            partial(_stage_additions, table, new_rows, inside("added")),
+        ]
+        remainders, additions = side_by_side(spark, stagings)
     emptied = [file for file in touched if file.path not in remainders]
-    blanks = _stage_blanks(spark, table, emptied, posixpath.join(work.path, "blank"))
+    blanks = _stage_blanks(spark, table, emptied, inside("blank"))
 
     moves = {
         source.removeprefix(table.path): target.removeprefix(table.path)
@@ -112,38 +123,87 @@ def _as_stored(spark: SparkSession, table: FileTable) -> DataFrame:
 
 
 def _file_tag() -> Column:
-    return F.sha2("_metadata.file_path", 256).alias(_FILE_TAG)
+    return F.xxhash64("_metadata.file_path").alias(_FILE_TAG)
 
 
-def _files_holding(table: FileTable, key: str, keys: DataFrame) -> list[_TouchedFile]:
-    """One entry is collected for each such file, so no more than Spark's own listing holds.
+def _rows_in_range(table: FileTable, key: str, keys: DataFrame) -> DataFrame:
+    low, high = keys.agg(F.min(named(key)), F.max(named(key))).first()
+    return table.read(keys.sparkSession).where(named(key).between(low, high))
+
 
-    Looking for hot keys would take a second scan, so splitting them is left to adaptive execution.
+def _locate_keys(table: FileTable, key: str, keys: DataFrame) -> DataFrame:
+    """Each of the keys that the table has, once with the tag of every file that holds it.
+
+    Looking for hot keys would take a further scan, so splitting them is left to adaptive execution.
     """
-    low, high = keys.agg(F.min(named(key)), F.max(named(key))).first()
-    file = F.struct("_metadata.file_path", _file_tag(), whole_row(table.partition_by))
-    in_range = table.read(keys.sparkSession).where(named(key).between(low, high))
-    held = in_range.select(named(key).alias("key"), file.alias("file"))
-    hits = held.join(keys.toDF("key"), "key", "left_semi")
-    files = hits.select("file.*").distinct().collect()
-    return [_TouchedFile(unquote(uri), tag, tuple(partition)) for uri, tag, partition in files]
+    held = _rows_in_range(table, key, keys).select(named(key), _file_tag())
+    return spread_join(held, keys, key, "left_semi", hot_keys={}).distinct()
+
+
+def _files_holding(table: FileTable, key: str, hits: DataFrame) -> list[_TouchedFile]:
+    """One entry is collected for each such file, so no more than Spark's own listing holds."""
+    entry_bytes = F.octet_length(named(key).cast("string")) + _ENTRY_BYTES
+    sizes = hits.groupBy(_FILE_TAG).agg(F.sum(entry_bytes))
+    file = "_metadata.file_path", _file_tag(), whole_row(table.partition_by).alias("partition")
+    files = _rows_in_range(table, key, hits).select(*file).distinct().join(sizes, _FILE_TAG)
+    touched = [_TouchedFile(unquote(uri), tag, *rest) for tag, uri, *rest in files.collect()]
+    if len({file.tag for file in touched}) < len(touched):
+        raise RuntimeError(f"The paths of two files of {table.path} hash alike; rename one")
+    return touched
+
+
+def _broadcast_groups(files: list[_TouchedFile]) -> list[list[_TouchedFile]]:
+    """The files in groups whose keys are few enough to be broadcast."""
+    groups, room = [], 0
+    for file in files:
+        if file.key_bytes > room:
+            groups.append([])
+            room = _GROUP_KEY_BYTES
+        groups[-1].append(file)
+        room -= file.key_bytes
+    return groups
 
 
 def _stage_remainders(
-    table: FileTable, key: str, keys: DataFrame, touched: list[_TouchedFile], folder: str
+    table: FileTable, key: str, hits: DataFrame, touched: list[_TouchedFile], folder: str
 ) -> dict[str, str]:
-    """For each touched file in which some rows stay, a staged file of these rows."""
-    if not touched:
-        return {}
-    spark = keys.sparkSession
-    rows = table.read_files(spark, [file.path for file in touched])
-    tagged = rows.select("*", _file_tag())
-    staying = spread_join(tagged, keys, key, "left_anti", find_hot_keys(rows, key))
-    stored = staying.select(*all_named(tagged.columns)).drop(*table.partition_by)
-    one_file_each = stored.repartition(len(touched), _FILE_TAG)
-    write_table(one_file_each, folder, table.format, _FILE_TAG, options={"maxRecordsPerFile": "0"})
-    by_folder = {posixpath.join(folder, f"{_FILE_TAG}={file.tag}"): file.path for file in touched}
-    return {by_folder[posixpath.dirname(new)]: new for new in storage.data_files(spark, folder)}
+    """The staged files of the rows that stay in the touched files, by their future paths.
+
+    A group of files is sent the keys that it holds, so the task that reads a row also writes it.
+    Only the files that lose too many keys for that are joined through a shuffle.
+    """
+    spark, limit = hits.sparkSession, _GROUP_KEY_BYTES // _MIN_GROUP_FILES
+
+    def stage(files: list[_TouchedFile], shuffle: bool) -> dict[str, str]:
+        rows = table.read_files(spark, [file.path for file in files])
+        tagged = rows.select("*", _file_tag())
+        keys = hits.where(F.col(_FILE_TAG).isin([file.tag for file in files])).drop(_FILE_TAG)
+        if shuffle:
+            staying = spread_join(tagged, keys, key, "left_anti", find_hot_keys(rows, key))
+        else:
+            staying = tagged.join(F.broadcast(keys), key, "left_anti")
+        stored = staying.select(*all_named(tagged.columns)).drop(*table.partition_by)
+        path, options = posixpath.join(folder, str(files[0].tag)), {"maxRecordsPerFile": "0"}
+        write_table(stored, path, table.format, _FILE_TAG, options=options, rebalance=shuffle)
+        return _name_pieces(files, storage.data_files(spark, path))
+
+    groups = _broadcast_groups([file for file in touched if file.key_bytes <= limit])
+    stagings = [partial(stage, files, shuffle=False) for files in groups]
+    if crowded := [file for file in touched if file.key_bytes > limit]:
+        stagings.append(partial(stage, crowded, shuffle=True))
+    return dict(move for staged in side_by_side(spark, stagings) for move in staged.items())
+
+
+def _name_pieces(files: list[_TouchedFile], pieces: list[str]) -> dict[str, str]:
+    """Staged pieces by their future paths: a file's first takes its name, others lie beside it."""
+    by_folder = {f"{_FILE_TAG}={file.tag}": file for file in files}
+    staged = {}
+    for piece in pieces:
+        *_, folder, name = piece.split("/")
+        file = by_folder[folder]
+        beside = posixpath.join(posixpath.dirname(file.path), f"piece{file.tag}-{name}")
+        staged[beside if file.path in staged else file.path] = piece
+    return staged
 
 
 def _stage_additions(table: FileTable, new_rows: DataFrame, folder: str) -> dict[str, str]:
@@ -159,7 +219,7 @@ def _stage_blanks(
     spark: SparkSession, table: FileTable, emptied: list[_TouchedFile], folder: str
 ) -> dict[str, str]:
     """A staged file without rows for each file that loses all of its own."""
-    blanks = {file.path: posixpath.join(folder, file.tag) for file in emptied}
+    blanks = {file.path: posixpath.join(folder, str(file.tag)) for file in emptied}
     if blanks:
         write_no_rows(spark, table, folder)
         model = storage.data_files(spark, folder)

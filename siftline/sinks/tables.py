@@ -64,12 +64,14 @@ def partition_columns(partition_by: str | Sequence[str], columns: Sequence[str])
     return names
 
 
-def _lay_out(rows: DataFrame, partitions: tuple[str, ...], tally: Tally | None) -> DataFrame:
+def _lay_out(
+    rows: DataFrame, partitions: tuple[str, ...], tally: Tally | None, rebalance: bool = True
+) -> DataFrame:
     """Rebalance rows for a finely partitioned write: small partitions gather, large ones split.
 
     Every task would otherwise leave a tiny file in every subfolder.
     """
-    if not _COARSE_COLUMNS.issuperset(partitions):
+    if rebalance and not _COARSE_COLUMNS.issuperset(partitions):
         rows = rows.hint("rebalance", *all_named(partitions))
     return rows if tally is None else tally.watch(rows)
 
@@ -94,10 +96,14 @@ def write_table(
     *,
     tally: Tally | None = None,
     options: Mapping[str, str] | None = None,
+    rebalance: bool = True,
 ) -> FileTable:
-    """Replace the whole folder at `path` with the rows; the result reads them back."""
+    """Replace the whole folder at `path` with the rows; the result reads them back.
+
+    Turn `rebalance` off if the rows of each subfolder already lie together, to spare a shuffle.
+    """
     partitions = partition_columns(partition_by, rows.columns)
-    rows = _lay_out(rows, partitions, tally)
+    rows = _lay_out(rows, partitions, tally, rebalance)
     table = FileTable(path, output_format, rows.schema, partitions)
     _save(rows, table, {"partitionOverwriteMode": "static", **(options or {})})
     return table

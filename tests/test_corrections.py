@@ -4,14 +4,17 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from siftline import History, Job, publish, storage, validate
 from siftline.operators.corrections import CorrectionLayout
 from siftline.plans.corrections import merge_into, replay_report
 from siftline.plans.publishing import Publication
+from siftline.sinks import rewrites
 from siftline.sinks.tables import Increment, write_table
 from tests import samples
 from tests.compare import assert_rows
+from tests.plans import shuffled_bytes
 from tests.samples import payment, replacement, void
 
 LAYOUT = CorrectionLayout("transaction_id")
@@ -97,6 +100,52 @@ def test_one_void_rewrites_only_the_file_that_holds_its_key(spark, job):
     assert_rows(table.read(spark), rows.where("transaction_id != 7"))
 
 
+def noted_rows(spark, count, tasks):
+    note = F.sha2(F.col("id").cast("string"), 512)
+    return spark.range(count, numPartitions=tasks).withColumns({"note": note, "Year": F.lit(2024)})
+
+
+@pytest.fixture
+def small_tasks(set_conf):
+    """Have Spark treat a few thousand rows as it would a large table."""
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    set_conf("spark.sql.files.maxPartitionBytes", "180k")
+
+
+def test_the_rows_that_stay_are_not_shuffled(spark, job, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = noted_rows(spark, 20_000, tasks=4)
+    table = write_table(rows, job.export_path, "parquet", "Year")
+    stored_bytes = sum(path.stat().st_size for path in Path(table.path).rglob("*.parquet"))
+
+    def void_some():
+        rewrites.replace_keys(table, "id", rows.where("id % 100 = 0"), rows.limit(0))
+
+    assert shuffled_bytes(spark, void_some) < stored_bytes / 5
+    assert_rows(table.read(spark), rows.where("id % 100 != 0"))
+
+
+@pytest.mark.parametrize("output_format", ["parquet", "avro"])
+def test_files_too_large_for_one_task_keep_their_other_rows(spark, job, small_tasks, output_format):
+    rows = noted_rows(spark, 4_000, tasks=2)
+    table = write_table(rows, job.export_path, output_format, "Year")
+    rewrites.replace_keys(table, "id", rows.where("id % 100 = 0"), rows.limit(0))
+    assert table.read(spark).count() == 3_960
+    assert_rows(table.read(spark), rows.where("id % 100 != 0"))
+
+
+def test_more_keys_than_one_broadcast_holds_are_all_replaced(spark, job, small_tasks, monkeypatch):
+    monkeypatch.setattr(rewrites, "_GROUP_KEY_BYTES", 800)
+    rows = noted_rows(spark, 5_000, tasks=10)
+    table = write_table(rows, job.export_path, "parquet", "Year")
+    is_changed = F.expr("id % 100 = 0 OR id < 500 OR (id < 1000 AND id % 2 = 0)")
+    changed = rows.where(is_changed).withColumn("note", F.lit("changed"))
+    rewrites.replace_keys(table, "id", changed, changed)
+    assert_rows(table.read(spark), rows.where(~is_changed).union(changed))
+
+
 def test_rows_under_an_empty_partition_value_stay(spark, tmp_path):
     job = Job("pay", str(tmp_path), "parquet", "currency")
     rows = [payment(number, currency=code) for number, code in enumerate(["usd", "eur", "USD"])]
