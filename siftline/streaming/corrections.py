@@ -13,6 +13,7 @@ from siftline.plans.job import Job
 from siftline.sinks.reports import write_error_report
 from siftline.sinks.tables import Increment
 from siftline.sources.files import FileTable
+from siftline.storage import snapshot
 from siftline.streaming.runtime import BATCH_COLUMN, Schedule
 from siftline.streaming.state import new_leaders, track_leaders
 
@@ -39,7 +40,7 @@ class CorrectionStream:
         contest = [named(layout.key), F.when(~is_usable(), named(layout.correction_id))]
 
         def write(batch: DataFrame, number: int) -> None:
-            with new_leaders(batch, stream.sparkSession) as leaders:
+            with new_leaders(batch, stream.sparkSession) as found, snapshot(found.all) as leaders:
                 quarantine = Increment(BATCH_COLUMN, number).folder_in(quarantine_path(job))
                 write_error_report(leaders.where(~is_usable()), quarantine)
                 apply_winners(self.table, leaders.where(is_usable()), layout, job)

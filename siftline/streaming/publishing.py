@@ -43,6 +43,7 @@ class PublishingStream:
 
         def write(batch: DataFrame, number: int) -> None:
             with new_leaders(batch, stream.sparkSession, copies) as new_rows:
+                # Copies share their verdict, so each output picks its rows with `Leaders.where`.
                 validation = Validation(new_rows, copies, rules)
                 Publication(validation, self.job, Increment(BATCH_COLUMN, number)).write()
 
@@ -71,7 +72,7 @@ class DeduplicatingStream:
 
         def write(batch: DataFrame, number: int) -> None:
             with new_leaders(batch, stream.sparkSession) as new_rows:
-                write_table(new_rows, Increment(BATCH_COLUMN, number).folder_in(self.path))
+                write_table(new_rows.all, Increment(BATCH_COLUMN, number).folder_in(self.path))
 
         return schedule.start(track_leaders(stream, all_named(as_names(self.key))), write)
 

@@ -9,11 +9,12 @@ with the number of different keys.
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftline.functions.columns import whole_row
+from siftline.functions.columns import unused_name, whole_row
 from siftline.functions.digests import digest
 from siftline.storage import WorkFolder
 
@@ -34,7 +35,10 @@ def is_first_seen(stamp: str) -> Column:
 def track_leaders(
     stream: DataFrame, key: Sequence[Column], precedence: Sequence[Column] = ()
 ) -> DataFrame:
-    """A stream for `new_leaders`: every row, and a notice for each key whose best rank is new."""
+    """A stream for `new_leaders`: every row, and a notice for each key that keeps its old leader.
+
+    Only redelivered and outranked keys get a notice, so a feed of new rows needs none.
+    """
     stamped = stream.select(
         digest(stream, key).alias("key"),
         F.struct(*precedence or [F.lit(0)]).alias("rank"),
@@ -47,15 +51,48 @@ def track_leaders(
     notices = (
         stamped.groupBy("key")
         .agg(earliest.alias("earliest"), latest.alias("latest"))
-        .where((F.col("earliest") == batch_stamp()) & (F.col("latest") == batch_stamp()))
+        .where((F.col("earliest") != batch_stamp()) | (F.col("latest") != batch_stamp()))
     )
     return stamped.drop("stamp").unionByName(notices.select("key"), allowMissingColumns=True)
 
 
+@dataclass(frozen=True, eq=False)
+class Leaders:
+    """Lazy views of the new leaders in a stored batch. Each costs one scan and one shuffle."""
+
+    batch: DataFrame
+    copies: str | None
+
+    @property
+    def all(self) -> DataFrame:
+        """The leader of each key that has a new one."""
+        return self._among(self.batch)
+
+    def where(self, condition: Column) -> DataFrame:
+        """The leaders that meet a condition on which all rows of a key agree.
+
+        Spark cannot know that they agree, so filtering `all` would shuffle the other rows too.
+        """
+        entry = unused_name("entry", self.batch.select("row.*").columns)
+        flat = self.batch.select("row.*", whole_row(self.batch.columns).alias(entry))
+        wanted = flat.where(F.col(entry)["row"].isNull() | condition)
+        return self._among(wanted.select(f"{entry}.*"))
+
+    def _among(self, entries: DataFrame) -> DataFrame:
+        is_notice = F.col("row").isNull()
+        contests = entries.groupBy("key").agg(
+            F.max_by("row", "rank").alias("row"),
+            F.count_if(~is_notice).alias("rows"),
+            F.bool_and(~is_notice).alias("leads"),
+        )
+        counts = [F.col("rows").alias(self.copies)] if self.copies else []
+        return contests.where("leads").select("row.*", *counts)
+
+
 @contextmanager
 def new_leaders(
     batch: DataFrame, spark: SparkSession, copies: str | None = None
-) -> Iterator[DataFrame]:
+) -> Iterator[Leaders]:
     """The rows of a batch of `track_leaders` that outrank all earlier ones of their key.
 
     A tie goes to the earlier batch, so without a precedence these are the first arrivals. `copies`
@@ -65,15 +102,4 @@ def new_leaders(
     through `spark`, since the batch's own session has adaptive execution off.
     """
     with WorkFolder(spark) as work:
-        is_notice = F.col("row").isNull()
-        contests = (
-            work.store(batch)
-            .groupBy("key")
-            .agg(
-                F.max_by("row", "rank").alias("row"),
-                F.count_if(~is_notice).alias("rows"),
-                F.bool_or(is_notice).alias("leads"),
-            )
-        )
-        counts = [F.col("rows").alias(copies)] if copies else []
-        yield work.store(contests.where("leads").select("row.*", *counts))
+        yield Leaders(work.store(batch), copies)

@@ -32,3 +32,19 @@ def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
     before = so_far()
     action()
     return so_far() - before
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that an action reads from files, from the session's own task metrics."""
+    context, gateway = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
+    no_quantiles = gateway.new_array(gateway.jvm.double, 0)
+
+    def by_stage() -> dict[int, int]:
+        context.listenerBus().waitUntilEmpty()
+        listed = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        stages = map(listed.apply, range(listed.size()))
+        return {stage.stageId(): stage.inputRecords() for stage in stages}
+
+    before = by_stage()
+    action()
+    return sum(rows for stage, rows in by_stage().items() if stage not in before)

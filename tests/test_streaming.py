@@ -19,6 +19,7 @@ from siftline.streaming.runtime import Schedule
 from siftline.streaming.summary import DailySummary
 from tests import samples
 from tests.compare import assert_rows
+from tests.plans import rows_read, shuffled_bytes
 from tests.samples import payment, replacement, void
 
 
@@ -56,6 +57,44 @@ def test_published_stream_equals_the_batch_job(spark, tmp_path, deliver):
     assert_rows(publisher.read_quarantine(spark), samples.ANNOTATED)
 
 
+def test_a_published_batch_is_stored_once_and_without_notices(spark, tmp_path, deliver):
+    rows = samples.payments(spark, map(payment, range(500)))
+    publisher = PublishingStream(Job("pay", str(tmp_path / "out"), "parquet"), rows.schema)
+    # One pass each for the state, the stored batch, the export and the quarantine.
+    assert 500 <= rows_read(spark, lambda: deliver(publisher, rows)) <= 4 * 500
+    assert_rows(publisher.read(spark), cleanse(rows))
+
+
+def test_columns_may_have_the_names_that_the_state_uses(spark, tmp_path, deliver):
+    valid, invalid = ("k", 1, "r", "e"), (None,) * 4
+    rows = spark.createDataFrame([valid, invalid] * 2, ["key", "rank", "row", "entry"])
+    publisher = PublishingStream(Job("pay", str(tmp_path / "out"), "parquet"), rows.schema)
+    for delivery in (rows, rows.limit(0), rows):
+        deliver(publisher, delivery)
+    assert_rows(publisher.read(spark), [valid])
+    assert_rows(publisher.read_quarantine(spark), [(*invalid, "Null values")])
+
+
+def test_null_keys_empty_batches_and_whole_redeliveries_add_no_row(spark, tmp_path, deliver):
+    def messages(rows):
+        return spark.createDataFrame(rows, "ref string, note string")
+
+    odd = [(None, None), ("", ""), ("a", None)]
+    table = DeduplicatingStream(str(tmp_path / "out"), messages([]).schema, "ref")
+    deliver(table, messages(odd * 2))
+    deliver(table, messages([]))
+    deliver(table, messages(odd), stop_early=True)
+    deliver(table, messages([(None, "later"), ("b", None)]))
+    assert_rows(table.read(spark), [*odd, ("b", None)])
+
+
+def test_a_flood_of_one_row_collapses_before_the_shuffle(spark, tmp_path, deliver):
+    rows = spark.range(100_000, numPartitions=2).select(F.lit("again").alias("note"))
+    table = DeduplicatingStream(str(tmp_path / "out"), rows.schema, "note")
+    assert shuffled_bytes(spark, lambda: deliver(table, rows)) < 2_000
+    assert_rows(table.read(spark), [("again",)])
+
+
 def test_only_the_first_delivery_of_a_key_is_kept(spark, tmp_path, deliver):
     def messages(*rows):
         return spark.createDataFrame(rows, "ref string, route array<string>")
