@@ -4,6 +4,7 @@ import json
 import logging
 import posixpath
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import replace
 from functools import partial
 from typing import Any, NamedTuple
@@ -44,7 +45,6 @@ _log = logging.getLogger(__name__)
 class _TouchedFile(NamedTuple):
     path: str
     tag: int
-    partition: tuple[Any, ...]
     key_bytes: int
 
 
@@ -79,6 +79,7 @@ def replace_keys(table: FileTable, key: str, keys: DataFrame, new_rows: DataFram
         remainders, additions = side_by_side(spark, stagings)
     emptied = [file for file in touched if file.path not in remainders]
     blanks = _stage_blanks(spark, table, emptied, inside("blank"))
+    vacated = _partitions_without_rows(spark, table, emptied, additions)
 
     moves = {
         source.removeprefix(table.path): target.removeprefix(table.path)
@@ -87,7 +88,7 @@ def replace_keys(table: FileTable, key: str, keys: DataFrame, new_rows: DataFram
     storage.write_file(spark, posixpath.join(table.path, _PENDING_NOTE), json.dumps(moves))
     _move_into_place(spark, table, moves)
     work.remove()
-    for partition in _partitions_without_rows(spark, emptied):
+    for partition in vacated:
         _overwrite_with_no_rows(spark, table, partition)
 
 
@@ -141,11 +142,14 @@ def _locate_keys(table: FileTable, key: str, keys: DataFrame) -> DataFrame:
 
 
 def _files_holding(table: FileTable, key: str, hits: DataFrame) -> list[_TouchedFile]:
-    """One entry is collected for each such file, so no more than Spark's own listing holds."""
+    """One entry is collected for each such file, so no more than Spark's own listing holds.
+
+    The paths come from that listing: `binaryFile` opens no file unless its content is selected.
+    """
     entry_bytes = F.octet_length(named(key).cast("string")) + _ENTRY_BYTES
     sizes = hits.groupBy(_FILE_TAG).agg(F.sum(entry_bytes))
-    file = "_metadata.file_path", _file_tag(), whole_row(table.partition_by).alias("partition")
-    files = _rows_in_range(table, key, hits).select(*file).distinct().join(sizes, _FILE_TAG)
+    listing = hits.sparkSession.read.load(table.path, "binaryFile", recursiveFileLookup=True)
+    files = listing.select("_metadata.file_path", _file_tag()).join(sizes, _FILE_TAG)
     touched = [_TouchedFile(unquote(uri), tag, *rest) for tag, uri, *rest in files.collect()]
     if len({file.tag for file in touched}) < len(touched):
         raise RuntimeError(f"The paths of two files of {table.path} hash alike; rename one")
@@ -238,16 +242,21 @@ def _move_into_place(spark: SparkSession, table: FileTable, moves: dict[str, str
 
 
 def _partitions_without_rows(
-    spark: SparkSession, emptied: list[_TouchedFile]
+    spark: SparkSession, table: FileTable, emptied: list[_TouchedFile], added: Iterable[str]
 ) -> list[tuple[Any, ...]]:
-    by_folder = defaultdict(list)
+    """The partitions that are about to lose all rows and get none, read from one file of each."""
+    by_folder, refilled = defaultdict(list), set(map(posixpath.dirname, added))
     for file in emptied:
         by_folder[posixpath.dirname(file.path)].append(file)
-    return [
-        files[0].partition
+    paths = [
+        files[0].path
         for folder, files in by_folder.items()
-        if len(files) == len(storage.data_files(spark, folder))
+        if folder not in refilled and len(files) == len(storage.data_files(spark, folder))
     ]
+    if not paths:
+        return []
+    partitions = table.read_files(spark, paths).select(whole_row(table.partition_by)).distinct()
+    return [partition for (partition,) in partitions.collect()]
 
 
 def _overwrite_with_no_rows(

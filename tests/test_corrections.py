@@ -14,7 +14,7 @@ from siftline.sinks import rewrites
 from siftline.sinks.tables import Increment, write_table
 from tests import samples
 from tests.compare import assert_rows
-from tests.plans import shuffled_bytes
+from tests.plans import rows_read, shuffled_bytes
 from tests.samples import payment, replacement, void
 
 LAYOUT = CorrectionLayout("transaction_id")
@@ -127,6 +127,29 @@ def test_the_rows_that_stay_are_not_shuffled(spark, job, set_conf):
     assert_rows(table.read(spark), rows.where("id % 100 != 0"))
 
 
+def test_a_rewrite_reads_the_table_once_to_find_keys_and_once_to_copy(spark, job):
+    rows = noted_rows(spark, 5_000, tasks=4)
+    table = write_table(rows, job.export_path, "parquet", "Year")
+    keys = spark.createDataFrame([(0,), (4_999,)], "id long")
+    read = rows_read(spark, lambda: rewrites.replace_keys(table, "id", keys, rows.limit(0)))
+    assert 5_000 <= read < 2 * 5_000
+    assert_rows(table.read(spark), rows.where("id NOT IN (0, 4999)"))
+
+
+def test_null_keys_stay_and_only_a_partition_left_without_rows_goes(spark, tmp_path):
+    def frame(*rows):
+        return spark.createDataFrame(list(rows), "id long, path string")
+
+    stored = frame((None, "a b"), (1, "a b"), (1, "a b"), (1, "100%"), (2, "c+d"), (3, None))
+    table = write_table(stored, str(tmp_path / "odd name"), "parquet", "path")
+    rewrites.replace_keys(table, "id", frame(), frame())
+    assert_rows(table.read(spark), stored)
+
+    rewrites.replace_keys(table, "id", stored.select("id").distinct(), frame((2, "c+d")))
+    assert_rows(table.read(spark), [(None, "a b"), (2, "c+d")])
+    assert {folder.name for folder in Path(table.path).glob("path=*")} == {"path=a b", "path=c+d"}
+
+
 @pytest.mark.parametrize("output_format", ["parquet", "avro"])
 def test_files_too_large_for_one_task_keep_their_other_rows(spark, job, small_tasks, output_format):
     rows = noted_rows(spark, 4_000, tasks=2)
