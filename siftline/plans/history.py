transaction_history: take a key's old versions from the rewrite

Symptom: Each load read the stored history five times and shuffled all of it, to change a few percent of its rows.
Evidence: On 1.8M transactions the query read 21,699,298 rows and shuffled 525 MB. The two loads shuffled 136 and 142 MB to fetch 26,894 and 47,547 old versions that the rewrite then read again; looking for hot keys repeated a scan and a join.
Fix: replace_keys can hand the rows it deletes to a function that makes the new ones, and History.add uses that in place of its own join with the table. The hot keys of the new versions are looked for in their stored rows, before the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1240 -> 1174 s, shuffle 2.02 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 3.14 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 529 -> 596 MB; at 6 GB of input CPU 5853 -> 4989 s, shuffle 37.09 -> 16.30 GB, spill 0.00 -> 0.00 GB, read 27.92 -> 18.81 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 865 -> 865 MB; with hot keys, at 1 GB of input CPU 1246 -> 1228 s, shuffle 2.08 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 3.18 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 563 -> 596 MB.

@@ -13,7 +13,7 @@ from siftline.operators.corrections import (
     screen_corrections,
 )
 from siftline.operators.ordering import numbered
-from siftline.operators.skew import spread_join
+from siftline.operators.skew import find_hot_keys, spread_join
 from siftline.plans.corrections import quarantine_path
 from siftline.plans.job import Job
 from siftline.sinks.reports import write_error_report
@@ -71,10 +71,12 @@ class History:
         with WorkFolder(spark) as work:
             arrived = work.store(self._as_versions(screened.where(is_usable())))
             keys = work.store(arrived.select(named(layout.key)).distinct())
-            known = work.store(spread_join(self.table.read(spark), keys, layout.key, "left_semi"))
-            earlier = known.where(~layout.is_kind(ORIGINAL)).select(*all_named(arrived.columns))
-            changes = work.store(earlier.union(arrived).dropDuplicates([layout.correction_id]))
-            versions = self._in_sequence(known.where(layout.is_kind(ORIGINAL)), changes)
+
+            def versions(known: DataFrame) -> DataFrame:
+                earlier = known.where(~layout.is_kind(ORIGINAL)).select(*all_named(arrived.columns))
+                changes = work.store(earlier.union(arrived).dropDuplicates([layout.correction_id]))
+                return self._in_sequence(known.where(layout.is_kind(ORIGINAL)), changes)
+
             replace_keys(self.table, layout.key, keys, versions)
         quarantine = Increment("load_no", load_no).folder_in(quarantine_path(self.job))
         return write_error_report(screened.where(~is_usable()).distinct(), quarantine)
@@ -104,7 +106,8 @@ class History:
             F.col("valid_from").alias("valid_to"),
             F.lit(False).alias("is_current"),
         )
-        corrected = spread_join(placed.join(successors, [key, "_place"], "left"), firsts, key)
+        dated = placed.join(successors, [key, "_place"], "left")
+        corrected = spread_join(dated, firsts, key, hot_keys=find_hot_keys(placed, key))
         corrected = corrected.withColumns(
             {
                 "version_no": (place - F.col("_first._place") + 1).cast("int"),

@@ -4,7 +4,7 @@ import json
 import logging
 import posixpath
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import replace
 from functools import partial
 from typing import Any, NamedTuple
@@ -48,7 +48,12 @@ class _TouchedFile(NamedTuple):
     key_bytes: int
 
 
-def replace_keys(table: FileTable, key: str, keys: DataFrame, new_rows: DataFrame) -> None:
+def replace_keys(
+    table: FileTable,
+    key: str,
+    keys: DataFrame,
+    new_rows: DataFrame | Callable[[DataFrame], DataFrame],
+) -> None:
     """Delete the table's rows that have one of the distinct `keys`, and insert `new_rows`.
 
     The key column alone, limited to the range of the keys, tells which files hold them. Each of
@@ -56,6 +61,9 @@ def replace_keys(table: FileTable, key: str, keys: DataFrame, new_rows: DataFram
     may come out in several pieces. New rows go into new files, and get null for a partition column
     they lack, such as `run_no`.
 
+    If the new rows derive from the deleted ones, pass the function that makes them. The rewrite
+    then sets the deleted rows aside for it, so they need no scan of their own.
+
     All files are staged and listed in a note before the first one is moved, and the next call
     completes a list that was cut short. No stop can therefore lose rows, and if `keys` covers the
     new rows, repeating a call changes nothing. Only one caller at a time may rewrite a table.
@@ -64,19 +72,21 @@ def replace_keys(table: FileTable, key: str, keys: DataFrame, new_rows: DataFram
         raise ValueError(f"{table.path} must be partitioned and have its schema to be rewritten")
     spark, keys = keys.sparkSession, keys.select(named(key))
     finish_stopped_rewrite(spark, table)
-    table = with_stored_layout(spark, table)
-    unset = [name for name in table.partition_by if name not in new_rows.columns]
-    new_rows = new_rows.withColumns({n: F.lit(None).cast(table.schema[n].dataType) for n in unset})
+    declared, table = table, with_stored_layout(spark, table)
 
     with storage.snapshot(_locate_keys(table, key, keys)) as hits:
         touched = _files_holding(table, key, hits)
         work = storage.WorkFolder(spark, posixpath.join(table.path, _STAGING_FOLDER))
         inside = partial(posixpath.join, work.path)
-        stagings = [
-            partial(_stage_remainders, table, key, hits, touched, inside("kept")),
-            partial(_stage_additions, table, new_rows, inside("added")),
-        ]
-        remainders, additions = side_by_side(spark, stagings)
+        keep = partial(_stage_remainders, table, key, hits, touched, inside("kept"))
+        add = partial(_stage_additions, table, folder=inside("added"))
+        if isinstance(new_rows, DataFrame):
+            remainders, additions = side_by_side(spark, [keep, partial(add, new_rows)])
+        else:
+            deleted = replace(declared, path=inside("deleted"))
+            storage.make_folder(spark, deleted.path)
+            remainders = keep(aside=deleted.path)
+            additions = add(new_rows(deleted.read(spark)))
     emptied = [file for file in touched if file.path not in remainders]
     blanks = _stage_blanks(spark, table, emptied, inside("blank"))
     vacated = _partitions_without_rows(spark, table, emptied, additions)
@@ -124,7 +134,8 @@ def _as_stored(spark: SparkSession, table: FileTable) -> DataFrame:
 
 
 def _file_tag() -> Column:
-    return F.xxhash64("_metadata.file_path").alias(_FILE_TAG)
+    """A file's tag is never negative, which leaves its complement free for its deleted rows."""
+    return F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 1).alias(_FILE_TAG)
 
 
 def _rows_in_range(table: FileTable, key: str, keys: DataFrame) -> DataFrame:
@@ -169,12 +180,19 @@ def _broadcast_groups(files: list[_TouchedFile]) -> list[list[_TouchedFile]]:
 
 
 def _stage_remainders(
-    table: FileTable, key: str, hits: DataFrame, touched: list[_TouchedFile], folder: str
+    table: FileTable,
+    key: str,
+    hits: DataFrame,
+    touched: list[_TouchedFile],
+    folder: str,
+    aside: str | None = None,
 ) -> dict[str, str]:
     """The staged files of the rows that stay in the touched files, by their future paths.
 
     A group of files is sent the keys that it holds, so the task that reads a row also writes it.
     Only the files that lose too many keys for that are joined through a shuffle.
+
+    With `aside`, the same pass leaves the deleted rows in that folder, laid out like the table.
     """
     spark, limit = hits.sparkSession, _GROUP_KEY_BYTES // _MIN_GROUP_FILES
 
@@ -182,13 +200,20 @@ def _stage_remainders(
         rows = table.read_files(spark, [file.path for file in files])
         tagged = rows.select("*", _file_tag())
         keys = hits.where(F.col(_FILE_TAG).isin([file.tag for file in files])).drop(_FILE_TAG)
+        keys, how = (keys.distinct(), "left") if aside else (keys, "left_anti")
         if shuffle:
-            staying = spread_join(tagged, keys, key, "left_anti", find_hot_keys(rows, key))
+            joined = spread_join(tagged, keys, key, how, find_hot_keys(rows, key))
         else:
-            staying = tagged.join(F.broadcast(keys), key, "left_anti")
-        stored = staying.select(*all_named(tagged.columns)).drop(*table.partition_by)
+            joined = tagged.join(F.broadcast(keys), key, how)
+        if aside:
+            is_deleted = keys[quoted(key)].isNotNull()
+            tag = F.when(is_deleted, F.bitwise_not(_FILE_TAG)).otherwise(F.col(_FILE_TAG))
+            joined = joined.withColumn(_FILE_TAG, tag)
+        stored = joined.select(*all_named(tagged.columns)).drop(*table.partition_by)
         path, options = posixpath.join(folder, str(files[0].tag)), {"maxRecordsPerFile": "0"}
         write_table(stored, path, table.format, _FILE_TAG, options=options, rebalance=shuffle)
+        if aside:
+            _move_deleted_rows(spark, table, files, path, aside)
         return _name_pieces(files, storage.data_files(spark, path))
 
     groups = _broadcast_groups([file for file in touched if file.key_bytes <= limit])
@@ -210,8 +235,22 @@ def _name_pieces(files: list[_TouchedFile], pieces: list[str]) -> dict[str, str]
     return staged
 
 
+def _move_deleted_rows(
+    spark: SparkSession, table: FileTable, files: list[_TouchedFile], folder: str, aside: str
+) -> None:
+    """Put the staged pieces of deleted rows into subfolders that give them their partitions."""
+    mirrored = [f._replace(path=aside + f.path.removeprefix(table.path), tag=~f.tag) for f in files]
+    negative = posixpath.join(folder, f"{_FILE_TAG}=-")
+    pieces = [piece for piece in storage.data_files(spark, folder) if piece.startswith(negative)]
+    staged = _name_pieces(mirrored, pieces)
+    moves = [partial(storage.move, spark, piece, path) for path, piece in staged.items()]
+    side_by_side(spark, moves, _MOVES_AT_ONCE)
+
+
 def _stage_additions(table: FileTable, new_rows: DataFrame, folder: str) -> dict[str, str]:
     """The staged files of the new rows, by their future paths."""
+    unset = [name for name in table.partition_by if name not in new_rows.columns]
+    new_rows = new_rows.withColumns({n: F.lit(None).cast(table.schema[n].dataType) for n in unset})
     rows = new_rows.select(*all_named(table.schema.names))
     gathered = rows.hint("rebalance", *all_named(table.partition_by))
     write_table(gathered, folder, table.format, table.partition_by)

@@ -169,6 +169,33 @@ def test_more_keys_than_one_broadcast_holds_are_all_replaced(spark, job, small_t
     assert_rows(table.read(spark), rows.where(~is_changed).union(changed))
 
 
+@pytest.mark.parametrize("output_format", ["parquet", "csv", "avro"])
+def test_new_rows_can_derive_from_deleted_ones(spark, job, small_tasks, monkeypatch, output_format):
+    monkeypatch.setattr(rewrites, "_GROUP_KEY_BYTES", 800)
+    # One id lies in every file, and one partition has no value.
+    rows = noted_rows(spark, 5_000, tasks=10).withColumns(
+        {"id": F.expr("if(id % 50 = 1, 0, id)"), "Year": F.expr("if(id < 4000, 2024, NULL)")}
+    )
+    table = write_table(rows, job.export_path, output_format, "Year")
+    is_changed = F.expr("id % 100 = 0 OR id < 500 OR (id < 1000 AND id % 2 = 0)")
+
+    def shout(deleted):
+        return deleted.withColumn("note", F.upper("note"))
+
+    rewrites.replace_keys(table, "id", rows.where(is_changed).select("id").distinct(), shout)
+    assert_rows(table.read(spark), rows.where(~is_changed).union(shout(rows.where(is_changed))))
+
+
+def test_the_deleted_rows_of_a_hot_key_are_handed_over_once(spark, job, monkeypatch):
+    monkeypatch.setattr(rewrites, "_GROUP_KEY_BYTES", 80)
+    key, columns = "pay.id", ["`pay.id`", "note", "Year"]
+    rows = noted_rows(spark, 60_000, tasks=2).withColumn(key, F.expr("if(id % 3 = 0, id, 0)"))
+    table = write_table(rows.select(columns), job.export_path, "parquet", "Year")
+    assert rewrites.find_hot_keys(table.read(spark), key)
+    rewrites.replace_keys(table, key, rows.where("id IN (0, 3)"), lambda gone: gone.union(gone))
+    assert table.read(spark).count() == 60_000 + 40_002
+
+
 def test_rows_under_an_empty_partition_value_stay(spark, tmp_path):
     job = Job("pay", str(tmp_path), "parquet", "currency")
     rows = [payment(number, currency=code) for number, code in enumerate(["usd", "eur", "USD"])]
@@ -204,6 +231,46 @@ def test_late_and_repeated_loads_take_their_place_in_the_history(spark, job, tmp
     assert_rows(quarantine.read(spark).select("correction_id"), [(16,), (17,)])
 
 
+def test_a_load_reads_the_history_twice_and_shuffles_only_its_keys(spark, job, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = noted_rows(spark, 20_000, tasks=1)
+    load = spark.createDataFrame(
+        [(1, "void", 1, 0, None, None), (2, "void", 1, 19_999, None, None)],
+        "correction_id int, change_kind string, submitted_at int, id long, note string, Year int",
+    )
+    history = History.start(rows, load, CorrectionLayout("id"), job, job.export_path)
+    stored_bytes = sum(path.stat().st_size for path in Path(job.export_path).rglob("*.parquet"))
+    assert 20_000 <= rows_read(spark, lambda: history.add(load, 0)) < 3 * 20_000
+    assert shuffled_bytes(spark, lambda: history.add(load, 0)) < stored_bytes / 5
+    assert history.table.read(spark).where("is_current").count() == 19_998
+
+
+def test_odd_loads_leave_null_keys_and_equal_originals_in_the_history(spark, job):
+    published = job.cleanse(samples.payments(spark, [payment(None), payment(1), payment(1)]))
+    loads = [[], [void(1, 1, None)], [void(2, 1, 7)], [void(3, None, 1), void(4, 1, None)] * 2]
+    history = History.start(published, samples.corrections(spark, []), LAYOUT, job, job.export_path)
+    for load_no, load in enumerate(loads):
+        history.add(samples.corrections(spark, load), load_no)
+    assert_rows(
+        history.table.read(spark).select("transaction_id", "version_no", "is_current"),
+        [(None, 0, True), (1, 0, False), (1, 0, False), (1, 1, False), (7, 1, False)],
+    )
+
+
+def test_a_stop_while_deriving_new_rows_leaves_the_table_as_it_was(spark, job):
+    rows = noted_rows(spark, 10, tasks=1)
+    table = write_table(rows, job.export_path, "parquet", "Year")
+
+    def stop(deleted):
+        raise OSError("stopped")
+
+    with pytest.raises(OSError, match="stopped"):
+        rewrites.replace_keys(table, "id", rows.where("id < 5"), stop)
+    assert_rows(table.read(spark), rows)
+    rewrites.replace_keys(table, "id", rows.where("id < 5"), lambda gone: gone.where("id > 0"))
+    assert_rows(table.read(spark), rows.where("id > 0"))
+
+
 def test_a_table_can_be_emptied_and_filled_again(spark, tmp_path):
     job = Job("pay", str(tmp_path), "parquet", ["currency", "branch_name"])
     rows = [payment(1, currency="usd", branch="it's 50%"), payment(2, branch="007")]
